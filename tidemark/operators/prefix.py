@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_max(df: DataFrame, order_col: str, value_col: str, out_col: str, keys=(), chunk: int = 1 << 14) -> DataFrame:
-    """Add ``out_col``: max of ``value_col`` over rows with ``order_col`` <= this row's, per ``keys``.
-
-    NULL values are ignored; the result is NULL until a non-NULL value has been seen.
-    ``order_col`` must be an integer column (ticks, seconds).
+def running_max(
+    df: DataFrame, order_col: str, value_col: str, out_col: str, keys=(), chunk: int = 1 << 14, inclusive: bool = True
+) -> DataFrame:
+    """Add ``out_col``: max of ``value_col`` over rows up to this one in ``order_col`` order, per ``keys``.
+
+    With ``inclusive`` false only strictly earlier rows count (``order_col`` must then be
+    unique per key). NULL values are ignored; the result is NULL until a non-NULL value has
+    been seen. ``order_col`` must be an integer column (ticks, offsets, seconds).
     """
     keys = list(keys)
     with_chunk = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)).cast("bigint"))
     totals = with_chunk.groupBy(*keys, "_chunk").agg(F.max(value_col).alias("_chunk_max"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.withColumn("_carry", F.max("_chunk_max").over(before)).drop("_chunk_max")
-    within = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    upto = 0 if inclusive else -1
+    within = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upto)
     return (
         with_chunk.join(carry, on=[*keys, "_chunk"], how="left")
         .withColumn(out_col, F.greatest(F.max(value_col).over(within), F.col("_carry")))

@@ -51,8 +51,25 @@ def _timeout_end(start: Column) -> Column:
     return F.when(F.col("_to") > 0, start + F.col("_to")).otherwise(F.lit(_FAR))
 
 
+def tick_summary(
+    rows: DataFrame, *, part_col: str = "log_partition", tick_col: str = "tick", time_ms_col: str = "event_ms"
+) -> DataFrame:
+    """Per (partition, tick) holding rows: greatest event time (``max_ms``) and row count.
+
+    This is the only pass over the rows that the watermark needs. The result is at most one
+    row per partition and tick, and it is written to the checkpoint folder so that the
+    several steps reading it never rescan or re-decode the source.
+    """
+    from tidemark.session import materialize
+
+    summary = rows.groupBy(F.col(part_col).alias(part_col), F.col(tick_col).cast("bigint").alias("tick")).agg(
+        F.max(time_ms_col).alias("max_ms"), F.count(F.lit(1)).alias("rows")
+    )
+    return materialize(summary)
+
+
 def tick_watermarks(
-    events: DataFrame,
+    summary: DataFrame,
     partitions: DataFrame,
     *,
     delay_ms: int,
@@ -60,16 +77,14 @@ def tick_watermarks(
     query_ticks: DataFrame | None = None,
     first_tick=None,
     part_col: str = "log_partition",
-    tick_col: str = "tick",
-    time_ms_col: str = "event_ms",
 ) -> DataFrame:
     """Watermark per requested tick.
 
-    ``events`` has ``part_col``, ``tick_col`` and ``time_ms_col`` (event time in epoch ms;
-    NULL rows are ignored). ``partitions`` lists the declared partitions in ``part_col``.
-    ``idle_ticks`` is one timeout or a list of timeouts (in ticks, 0 = never idle); a list
-    adds an ``idle_ticks`` column and computes all variants in one pass. ``query_ticks``
-    (column ``tick``) defaults to the ticks of ``events``.
+    ``summary`` comes from :func:`tick_summary` (``part_col, tick, max_ms``; ticks whose rows
+    all lack an event time have NULL ``max_ms`` and are not input). ``partitions`` lists the
+    declared partitions in ``part_col``. ``idle_ticks`` is one timeout or a list of timeouts
+    (in ticks, 0 = never idle); a list adds an ``idle_ticks`` column and computes all
+    variants in one pass. ``query_ticks`` (column ``tick``) defaults to the input ticks.
 
     Returns ``[idle_ticks,] tick, min_ms, watermark_ms, active_partitions`` where ``min_ms``
     is ``m_k`` and ``watermark_ms`` is ``W_k``. Ticks before the first input tick get NULL.
@@ -77,9 +92,9 @@ def tick_watermarks(
     timeouts = [idle_ticks] if isinstance(idle_ticks, int) else list(idle_ticks)
     sweep = not isinstance(idle_ticks, int)
 
-    ev = events.select(
-        F.col(part_col).alias("_p"), F.col(tick_col).cast("bigint").alias("tick"), F.col(time_ms_col).alias("_ms")
-    ).where(F.col("_ms").isNotNull() & F.col("tick").isNotNull())
+    ev = summary.select(F.col(part_col).alias("_p"), "tick", F.col("max_ms").alias("_mx")).where(
+        F.col("_mx").isNotNull() & F.col("tick").isNotNull()
+    )
     declared = partitions.select(F.col(part_col).alias("_p")).distinct()
     if query_ticks is None:
         query_ticks = ev.select("tick")
@@ -89,7 +104,7 @@ def tick_watermarks(
     last = ev.select("tick").unionByName(qt).select(F.max("tick")).scalar()
     to_col = F.explode(F.array(*[F.lit(int(t)) for t in timeouts]))
 
-    cells = ev.join(declared, "_p", "left_semi").groupBy("_p", "tick").agg(F.max("_ms").alias("_mx"))
+    cells = ev.join(declared, "_p", "left_semi")
 
     by_part = Window.partitionBy("_to", "_p").orderBy("tick")
     valued = cells.withColumn("_to", to_col).select(
@@ -167,7 +182,7 @@ def tick_watermarks(
 
 
 def partition_states(
-    events: DataFrame,
+    summary: DataFrame,
     partitions: DataFrame,
     ticks: DataFrame,
     *,
@@ -175,8 +190,6 @@ def partition_states(
     idle_ticks: int,
     first_tick=None,
     part_col: str = "log_partition",
-    tick_col: str = "tick",
-    time_ms_col: str = "event_ms",
 ) -> DataFrame:
     """Each declared partition's own watermark and idle flag at each tick of ``ticks``.
 
@@ -185,17 +198,18 @@ def partition_states(
     the requested ticks, so no pairwise join of ticks and rows is made.
     Returns ``tick, part_col, partition_ms, idle``.
     """
-    ev = events.select(
-        F.col(part_col).alias("_p"), F.col(tick_col).cast("bigint").alias("tick"), F.col(time_ms_col).alias("_ms")
-    ).where(F.col("_ms").isNotNull() & F.col("tick").isNotNull())
+    ev = summary.select(F.col(part_col).alias("_p"), "tick", F.col("max_ms").alias("_mx")).where(
+        F.col("_mx").isNotNull() & F.col("tick").isNotNull()
+    )
     declared = partitions.select(F.col(part_col).alias("_p")).distinct()
     first = _as_col(first_tick) if first_tick is not None else ev.select(F.min("tick")).scalar()
-    cells = ev.join(declared, "_p", "left_semi").groupBy("_p", "tick").agg(F.max("_ms").alias("_mx"))
+    cells = ev.join(declared, "_p", "left_semi")
 
     qt = ticks.select(F.col("tick").cast("bigint").alias("tick")).distinct()
-    # The report is the product of ticks and declared partitions; the partition list is a
-    # small dimension table.
-    grid = qt.crossJoin(declared)
+    # The report has one row per (tick, declared partition). The declared partitions are
+    # topic metadata, so their list is inlined into every tick row.
+    part_list = declared.agg(F.sort_array(F.collect_set("_p")).alias("_all")).scalar()
+    grid = qt.withColumn("_p", F.explode(part_list))
     merged = grid.select("_p", "tick", F.lit(None).cast("bigint").alias("_mx"), F.lit(0).alias("_kind")).unionByName(
         cells.select("_p", "tick", "_mx", F.lit(1).alias("_kind"))
     )
@@ -222,3 +236,48 @@ def partition_states(
 def is_late(time_col: Column, watermark_col: Column) -> Column:
     """Late means at or behind the watermark; NULL on either side is not late."""
     return F.coalesce(time_col <= watermark_col, F.lit(False))
+
+
+
+def release_ticks(rows: DataFrame, watermarks: DataFrame, *, time_ms_col: str, keys=(), out_col: str = "release_tick") -> DataFrame:
+    """First tick whose watermark reaches each row's event time (an event-time sort's release).
+
+    ``watermarks`` holds ``keys, tick, watermark_ms`` for the ticks at which output can be
+    released; the watermark never falls along ticks. A row is released at the first such
+    tick with ``watermark >= time``; NULL when none (the row waits for the final flush).
+    Callers pass only rows that were not late, whose own tick's watermark is below their
+    time, so the found tick always lies after their own tick.
+
+    The watermark steps split the time axis into intervals ``(previous, current]``. These
+    are cut at whole seconds and equi-joined to the rows on their second, so the rows meet
+    only the few intervals of their own second and are never range-joined.
+    """
+    keys = list(keys)
+    steps = (
+        watermarks.where(F.col("watermark_ms").isNotNull())
+        .groupBy(*keys, "watermark_ms")
+        .agg(F.min("tick").alias("_rt"))
+    )
+    lowest = rows.where(F.col(time_ms_col).isNotNull()).groupBy(*keys).agg((F.min(time_ms_col) - 1).alias("_floor"))
+    order = Window.partitionBy(*keys).orderBy("watermark_ms")
+    intervals = (
+        steps.withColumn("_prev", F.lag("watermark_ms", 1).over(order))
+        .join(lowest, keys, "inner") if keys else
+        steps.withColumn("_prev", F.lag("watermark_ms", 1).over(order)).withColumn("_floor", lowest.select("_floor").scalar())
+    )
+    renamed = {k: f"_key_{i}" for i, k in enumerate(keys)}
+    by_second = (
+        intervals.select(
+            *[F.col(k).alias(v) for k, v in renamed.items()],
+            F.coalesce(F.col("_prev"), F.least(F.col("_floor"), F.col("watermark_ms") - 1)).alias("_lo"),
+            F.col("watermark_ms").alias("_hi"),
+            "_rt",
+        )
+        .withColumn("_sec", F.explode(F.sequence(F.floor((F.col("_lo") + 1) / 1000), F.floor(F.col("_hi") / 1000))))
+        .withColumnRenamed("_sec", "_isec")
+    )
+    probe = rows.withColumn("_sec", F.floor(F.col(time_ms_col) / 1000))
+    cond = [F.col("_sec") == F.col("_isec")] + [F.col(k) == F.col(v) for k, v in renamed.items()]
+    cond += [F.col(time_ms_col) > F.col("_lo"), F.col(time_ms_col) <= F.col("_hi")]
+    joined = probe.join(by_second, on=cond, how="left")
+    return joined.withColumn(out_col, F.col("_rt")).drop("_sec", "_isec", "_lo", "_hi", "_rt", *renamed.values())

@@ -114,14 +114,17 @@ def latest_order_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 UPSERT_COLUMNS = ["order_id", "customer_id", "product_id", "price", "event_time", "log_partition", "log_offset"]
-# Version order of an order id: NULL event times rank below all others, then event time, then arrival.
-VERSION_ORDER = [F.col("event_time").isNotNull(), *[F.col(c) for c in EVENT_THEN_ARRIVAL]]
+
+
+def version_order() -> list:
+    """Version order of an order id: NULL event times rank below all others, then event time, then arrival."""
+    return [F.col("event_time").isNotNull(), *[F.col(c) for c in EVENT_THEN_ARRIVAL]]
 
 
 def latest_versions(orders: DataFrame) -> DataFrame:
     """One row per order id: its latest version, plus ``versions`` (all rows of the id)."""
     rows = orders.where(F.col("order_id").isNotNull())
-    rank = F.struct(*VERSION_ORDER)
+    rank = F.struct(*version_order())
     picked = rows.groupBy("order_id").agg(
         F.max_by(F.struct(*UPSERT_COLUMNS), rank).alias("_row"), F.count(F.lit(1)).alias("versions")
     )

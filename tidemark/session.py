@@ -49,12 +49,25 @@ def work_dir(spark: SparkSession, name: str) -> str:
     It lives under the shared folder the cluster names in ``spark.checkpoint.dir``. Only when
     the session names none (a local run) is a private folder created and registered.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = ensure_checkpoint_dir(spark)
+    return os.path.join(base, "tidemark", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, registering a private one only when none is named."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="tidemark-")
         spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    path = os.path.join(base, "tidemark", f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used for small derived tables (per-tick summaries) that several later steps read, so
+    the source log is scanned once; the written copy also survives executor loss.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
