@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.prefix import running_max
+from tidemark.session import materialize
 
 # Marks an active partition that has no watermark yet; below every real epoch value.
 _NO_WATERMARK = -(1 << 62)
@@ -60,8 +61,6 @@ def tick_summary(
     row per partition and tick, and it is written to the checkpoint folder so that the
     several steps reading it never rescan or re-decode the source.
     """
-    from tidemark.session import materialize
-
     summary = rows.groupBy(F.col(part_col).alias(part_col), F.col(tick_col).cast("bigint").alias("tick")).agg(
         F.max(time_ms_col).alias("max_ms"), F.count(F.lit(1)).alias("rows")
     )
@@ -100,8 +99,12 @@ def tick_watermarks(
         query_ticks = ev.select("tick")
     qt = query_ticks.select(F.col("tick").cast("bigint").alias("tick")).distinct()
 
-    first = _as_col(first_tick) if first_tick is not None else ev.select(F.min("tick")).scalar()
-    last = ev.select("tick").unionByName(qt).select(F.max("tick")).scalar()
+    # Two numbers bound the tick range; one small aggregate over the summary reads both.
+    bounds = ev.agg(F.min("tick").alias("f"), F.max("tick").alias("l")).first()
+    q_last = qt.agg(F.max("tick")).first()[0]
+    first = F.lit(int(first_tick) if first_tick is not None else (bounds["f"] if bounds["f"] is not None else 0))
+    last_value = max([v for v in (bounds["l"], q_last) if v is not None], default=0)
+    last = F.lit(int(last_value))
     to_col = F.explode(F.array(*[F.lit(int(t)) for t in timeouts]))
 
     cells = ev.join(declared, "_p", "left_semi")
@@ -130,7 +133,7 @@ def tick_watermarks(
             F.lit(_NO_WATERMARK).cast("bigint").alias("_v"),
         )
     )
-    segments = valued.unionByName(unseen).where(F.col("_s") < F.col("_e"))
+    segments = materialize(valued.unionByName(unseen).where(F.col("_s") < F.col("_e")))
 
     # Dyadic decomposition of each segment [s, e): at level l, with a = ceil(s / 2^l) and
     # b = floor(e / 2^l), block a is canonical when a is odd and block b - 1 when b is odd.

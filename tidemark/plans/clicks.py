@@ -11,7 +11,7 @@ from tidemark.operators.ordering import global_position
 from tidemark.operators.sequence import lag_by_key
 from tidemark.operators.windows import hop, tumble
 from tidemark.plans.common import ARRIVAL, EVENT_THEN_ARRIVAL, ascii_lower, time_bucket
-from tidemark.plans.ingest import CLICK_COLUMNS, click_ingest
+from tidemark.plans.ingest import CLICK_COLUMNS, CLICK_INGEST_SQL, click_ingest
 
 
 def dedup_clicks(clicks: DataFrame) -> DataFrame:
@@ -137,3 +137,95 @@ def user_first_last_click(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_last.url").alias("last_url"),
     )
 
+
+
+# Reference SQL (DuckDB) used by the tests. Views click_log, order_log, log_partitions and
+# offset_commits hold the archives.
+
+
+_ASCII_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_URL_PATH = (
+    "regexp_replace(lower(regexp_replace(regexp_replace(url, '^\\s+|\\s+$', '', 'g'), '\\?.*$', '')), '(.)/$', '\\1')"
+)
+
+DEDUP_CLICKS_CTE = f"""
+clicks AS ({CLICK_INGEST_SQL}),
+keyed AS (
+  SELECT *, row_number() OVER (PARTITION BY {_ASCII_LOWER.format('click_id')}
+                               ORDER BY append_ts, log_partition, log_offset) AS rn,
+         count(*) OVER (PARTITION BY {_ASCII_LOWER.format('click_id')}) AS copies
+  FROM clicks WHERE click_id IS NOT NULL
+),
+dedup AS (
+  SELECT log_partition, log_offset, click_id, user_id, url, event_time, append_ts, copies FROM keyed WHERE rn = 1
+  UNION ALL
+  SELECT log_partition, log_offset, click_id, user_id, url, event_time, append_ts, 1 FROM clicks WHERE click_id IS NULL
+)
+"""
+
+DEDUP_REDELIVERED_CLICKS_SQL = "WITH " + DEDUP_CLICKS_CTE + "SELECT * FROM dedup"
+
+URL_CLICK_COUNTS_TUMBLE_SQL = "WITH " + DEDUP_CLICKS_CTE + f"""
+, p AS (
+  SELECT {_URL_PATH} AS url_path, (epoch_ms(event_time) // 60000) * 60000 AS ws, user_id
+  FROM dedup WHERE url IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT url_path, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end,
+       count(*) AS clicks, count(DISTINCT user_id) AS users
+FROM p GROUP BY url_path, ws
+"""
+
+CLICKS_PER_MINUTE_FROM_SECONDS_SQL = "WITH " + DEDUP_CLICKS_CTE + """
+, s AS (
+  SELECT (epoch_ms(event_time) // 1000) * 1000 + 999 AS wt, count(*) AS n
+  FROM dedup WHERE event_time IS NOT NULL GROUP BY 1
+)
+SELECT epoch_ms((wt // 60000) * 60000) AS window_start, epoch_ms((wt // 60000) * 60000 + 60000) AS window_end,
+       epoch_ms((wt // 60000) * 60000 + 59999) AS window_time, CAST(sum(n) AS BIGINT) AS click_count,
+       CAST(count(*) AS INTEGER) AS busy_seconds, max(n) AS peak_second_count
+FROM s GROUP BY wt // 60000
+"""
+
+USER_CLICK_COUNTS_HOP_SQL = "WITH " + DEDUP_CLICKS_CTE + """
+, h AS (
+  SELECT user_id, unnest(range((epoch_ms(event_time) // 15000) * 15000 - 45000,
+                               (epoch_ms(event_time) // 15000) * 15000 + 1, 15000)) AS ws
+  FROM dedup WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT user_id, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end, count(*) AS clicks
+FROM h GROUP BY user_id, ws
+"""
+
+TOP_URLS_PER_HOUR_SQL = "WITH " + DEDUP_CLICKS_CTE + f"""
+, c AS (
+  SELECT (epoch_ms(event_time) // 3600000) * 3600000 AS hs, {_URL_PATH} AS url_path, count(*) AS clicks
+  FROM dedup WHERE url IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY hs ORDER BY clicks DESC, encode(url_path)) AS url_rank FROM c)
+SELECT epoch_ms(hs) AS hour_start, CAST(url_rank AS INTEGER) AS url_rank, url_path, clicks FROM r WHERE url_rank <= 10
+"""
+
+USER_CLICK_INTERVALS_SQL = "WITH " + DEDUP_CLICKS_CTE + """
+, o AS (
+  SELECT log_partition, log_offset, user_id, event_time,
+         lag(event_time) OVER w AS previous_event_time, row_number() OVER w AS click_seq
+  FROM dedup WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY event_time, append_ts, log_partition, log_offset)
+)
+SELECT log_partition, log_offset, user_id, event_time, previous_event_time,
+       epoch_ms(event_time) - epoch_ms(previous_event_time) AS gap_ms, click_seq
+FROM o
+"""
+
+USER_FIRST_LAST_CLICK_SQL = "WITH " + DEDUP_CLICKS_CTE + """
+, o AS (
+  SELECT user_id, event_time, url,
+         row_number() OVER (PARTITION BY user_id ORDER BY event_time, append_ts, log_partition, log_offset) AS a,
+         row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, append_ts DESC, log_partition DESC, log_offset DESC) AS d,
+         count(*) OVER (PARTITION BY user_id) AS n
+  FROM dedup WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT f.user_id, f.n AS clicks, f.event_time AS first_click_time, f.url AS first_url,
+       l.event_time AS last_click_time, l.url AS last_url
+FROM o f JOIN o l ON f.user_id = l.user_id AND f.a = 1 AND l.d = 1
+"""

@@ -16,7 +16,8 @@ from tidemark.functions.timecols import epoch_ms, tick_of
 from tidemark.operators.ordering import global_position
 from tidemark.operators.watermarks import is_late, release_ticks, tick_summary, tick_watermarks
 from tidemark.plans.common import ARRIVAL, TICK_MS
-from tidemark.plans.ingest import click_ingest
+from tidemark.plans.ingest import CLICK_INGEST_SQL, click_ingest
+from tidemark.session import materialize
 
 JITTER_CHOICES = 6  # 0..5 whole seconds
 
@@ -89,7 +90,7 @@ def copy_lateness(copy: DataFrame, tick: F.Column) -> DataFrame:
     summary = tick_summary(timed)
     parts = summary.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("log_partition"))
     wm = tick_watermarks(summary, parts, delay_ms=COPY_DELAY_MS, idle_ticks=0, query_ticks=summary.select("tick"))
-    joined = timed.join(wm.select("tick", "watermark_ms"), "tick", "left")
+    joined = timed.join(materialize(wm.select("tick", "watermark_ms")), "tick", "left")
     return joined.withColumn("is_late", is_late(F.col("event_ms"), F.col("watermark_ms")))
 
 
@@ -117,7 +118,7 @@ def late_count_first_thousand(spark: SparkSession, tables_dir: str, first_n: int
 
 def lateness_replay_vs_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late share of the jittered copy when replayed from the start versus read live."""
-    copy = jittered_copy_write(spark, tables_dir)
+    copy = materialize(jittered_copy_write(spark, tables_dir).select("out_offset", "record_ts", "arrival_ts"))
     out = []
     for cadence, tick in (("live", live_tick()), ("replay", replay_tick())):
         rows = copy_lateness(copy, tick)
@@ -175,7 +176,7 @@ def pinned_copy_idle_sort(spark: SparkSession, tables_dir: str, timeouts_s=(0, 1
     The copy is read from the start at 25 records a second (tick = one second). The empty
     partition holds the watermark back until it turns idle; with timeout 0 it never does.
     """
-    copy = pinned_copy_write(spark, tables_dir)
+    copy = materialize(pinned_copy_write(spark, tables_dir))
     timed = copy.select(
         F.col("out_partition").cast("bigint").alias("log_partition"),
         "out_offset",
@@ -249,3 +250,122 @@ def write_click_repartition(spark: SparkSession, tables_dir: str, out_dir: str,
         "record_ts", "append_ts",
     )
     return write_log_as_json(records, out_dir)
+
+
+# Reference SQL (DuckDB) used by the tests; views hold the archives.
+_MD5_INT = "CAST(('0x' || substr(md5({}), 1, 8)) AS BIGINT)"
+
+JITTERED_COPY_CTE = "clicks AS (" + CLICK_INGEST_SQL + f"""),
+copy AS (
+  SELECT row_number() OVER (ORDER BY append_ts, log_partition, log_offset) - 1 AS out_offset, user_id, url,
+         epoch_ms(epoch_ms(event_time)
+           + 1000 * ({_MD5_INT.format("CAST(log_partition AS VARCHAR) || ':' || CAST(log_offset AS VARCHAR)")} % 6))
+           AS record_ts,
+         append_ts AS arrival_ts,
+         CAST({_MD5_INT.format("CAST(log_partition AS VARCHAR) || ':' || CAST(log_offset AS VARCHAR)")} % 6 AS INTEGER)
+           AS jitter_s
+  FROM clicks
+)
+"""
+
+JITTERED_COPY_WRITE_SQL = "WITH " + JITTERED_COPY_CTE + "SELECT * FROM copy"
+
+
+def _copy_late_sql(tick: str, where: str = "TRUE") -> str:
+    return f"""
+t_{{n}} AS (SELECT *, {tick} AS tick, epoch_ms(record_ts) AS ems FROM copy WHERE {where}),
+m_{{n}} AS (SELECT tick, max(ems) AS mx FROM t_{{n}} GROUP BY tick),
+w_{{n}} AS (
+  SELECT tick, max(mx) OVER (ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS wm FROM m_{{n}}
+),
+c_{{n}} AS (
+  SELECT CAST(count(*) AS BIGINT) AS total_events, CAST(count(*) FILTER (WHERE ems <= wm) AS BIGINT) AS late_events
+  FROM t_{{n}} JOIN w_{{n}} USING (tick)
+)
+"""
+
+
+_LIVE = "CAST(floor(epoch_ms(arrival_ts) / 200) AS BIGINT)"
+_REPLAY = "out_offset // 2500"
+
+LATE_VS_TOTAL_SQL = "WITH " + JITTERED_COPY_CTE + "," + _copy_late_sql(_LIVE).format(n=0) + "SELECT * FROM c_0"
+
+LATE_COUNT_FIRST_THOUSAND_SQL = (
+    "WITH " + JITTERED_COPY_CTE + "," + _copy_late_sql(_LIVE, "out_offset < 1000").format(n=0)
+    + "SELECT late_events FROM c_0 WHERE late_events > 0"
+)
+
+LATENESS_REPLAY_VS_LIVE_SQL = (
+    "WITH " + JITTERED_COPY_CTE + "," + _copy_late_sql(_LIVE).format(n=0) + "," + _copy_late_sql(_REPLAY).format(n=1)
+    + """
+SELECT 'live' AS cadence, total_events, late_events, 100.0 * late_events / total_events AS late_pct FROM c_0
+UNION ALL
+SELECT 'replay', total_events, late_events, 100.0 * late_events / total_events FROM c_1
+"""
+)
+
+PINNED_COPY_CTE = "clicks AS (" + CLICK_INGEST_SQL + f"""),
+f AS (SELECT * FROM clicks ORDER BY append_ts, log_partition, log_offset LIMIT 500),
+o AS (SELECT *, row_number() OVER (ORDER BY append_ts, log_partition, log_offset) - 1 AS out_offset FROM f),
+pin AS (
+  SELECT CAST({_MD5_INT.format("'{{\"partition_key\":1}}'")} % 2 AS INTEGER) AS out_partition, out_offset,
+         1 AS partition_key, '{{"partition_key":1}}' AS record_key,
+         CAST(json_object('partition_key', 1, 'user_id', user_id, 'url', url) AS VARCHAR) AS record_value,
+         event_time AS record_ts, append_ts AS arrival_ts, log_partition AS src_partition, log_offset AS src_offset
+  FROM o
+)
+"""
+
+PINNED_COPY_WRITE_SQL = "WITH " + PINNED_COPY_CTE + "SELECT * FROM pin"
+
+CLICK_JSON_EXPORT_SQL = "WITH clicks AS (" + CLICK_INGEST_SQL + """)
+SELECT log_partition, log_offset, CAST(user_id AS VARCHAR) AS record_key,
+       CAST(json_object('click_id', click_id, 'user_id', user_id, 'url', url) AS VARCHAR) AS record_value,
+       event_time AS record_ts
+FROM clicks
+"""
+
+CLICK_REPARTITION_BY_USER_SQL = "WITH clicks AS (" + CLICK_INGEST_SQL + f"""),
+k AS (
+  SELECT *, CAST(user_id AS VARCHAR) AS record_key,
+         CAST(coalesce({_MD5_INT.format("CAST(user_id AS VARCHAR)")} % 8, 0) AS INTEGER) AS out_partition
+  FROM clicks
+)
+SELECT log_partition, log_offset, record_key, out_partition,
+       row_number() OVER (PARTITION BY out_partition ORDER BY append_ts, log_partition, log_offset) - 1 AS out_offset,
+       event_time AS record_ts
+FROM k
+"""
+
+PINNED_COPY_IDLE_SORT_SQL = "WITH " + PINNED_COPY_CTE + """,
+r AS (
+  SELECT out_partition AS p, out_offset, record_ts AS event_time, epoch_ms(record_ts) AS ems, out_offset // 25 AS tick
+  FROM pin
+),
+cells AS (SELECT p, tick, max(ems) AS mx FROM r WHERE ems IS NOT NULL GROUP BY p, tick),
+grid AS (SELECT t.tick, p.p, v.T FROM range(0, 20) t(tick), (VALUES (0), (1)) p(p), (VALUES (0), (10)) v(T)),
+state AS (
+  SELECT g.tick, g.p, g.T,
+         (SELECT max(c.mx) FROM cells c WHERE c.p = g.p AND c.tick < g.tick) - 5000 AS pw,
+         CASE WHEN g.T > 0 THEN g.tick - g.T >= 0
+              AND NOT EXISTS (SELECT 1 FROM cells c WHERE c.p = g.p AND c.tick >= g.tick - g.T AND c.tick < g.tick)
+              ELSE FALSE END AS idle
+  FROM grid g
+),
+mk AS (
+  SELECT T, tick,
+         CASE WHEN count(*) FILTER (WHERE NOT idle) = 0 THEN NULL
+              WHEN bool_or(pw IS NULL AND NOT idle) THEN NULL
+              ELSE min(pw) FILTER (WHERE NOT idle) END AS mk
+  FROM state GROUP BY T, tick
+),
+wm AS (SELECT T, tick, max(mk) OVER (PARTITION BY T ORDER BY tick ROWS UNBOUNDED PRECEDING) AS wm FROM mk),
+x AS (
+  SELECT w.T, r.out_offset, r.event_time, r.ems, r.tick, w.wm, coalesce(r.ems <= w.wm, FALSE) AS is_late
+  FROM r JOIN wm w ON r.tick = w.tick WHERE r.ems IS NOT NULL
+)
+SELECT CAST(T AS INTEGER) AS idle_timeout_s, out_offset, event_time, epoch_ms(CAST(wm AS BIGINT)) AS watermark, is_late,
+       CASE WHEN is_late THEN NULL ELSE
+         (SELECT min(w2.tick) FROM wm w2 WHERE w2.T = x.T AND w2.tick >= x.tick AND w2.wm >= x.ems) END AS release_tick
+FROM x
+"""

@@ -18,6 +18,7 @@ from tidemark.operators.prefix import running_count_before
 from tidemark.operators.watermarks import is_late, partition_states, release_ticks, tick_summary, tick_watermarks
 from tidemark.operators.windows import tumble
 from tidemark.plans.common import ARRIVAL, TICK_MS
+from tidemark.session import materialize
 from tidemark.plans.ingest import CLICK_INGEST_SQL, ORDER_INGEST_SQL, click_ingest, order_ingest
 from tidemark.sources.logs import CLICK_TOPIC, ORDER_TOPIC, declared_partitions
 
@@ -40,9 +41,11 @@ def table_rows_with_watermark(
     """Rows of a decoded table with ``tick``, ``watermark_ms`` and ``is_late``."""
     timed = with_ticks(rows)
     summary = tick_summary(timed)
-    wm = tick_watermarks(
-        summary, partitions, delay_ms=delay_ms, idle_ticks=_ticks(idle_timeout_ms), query_ticks=summary.select("tick")
-    ).select("tick", "watermark_ms")
+    wm = materialize(
+        tick_watermarks(
+            summary, partitions, delay_ms=delay_ms, idle_ticks=_ticks(idle_timeout_ms), query_ticks=summary.select("tick")
+        ).select("tick", "watermark_ms")
+    )
     joined = timed.join(wm, "tick", "left")
     return joined.withColumn("is_late", is_late(F.col("event_ms"), F.col("watermark_ms")))
 
@@ -200,7 +203,7 @@ def minimal_watermark_delay(spark: SparkSession, tables_dir: str, max_late_share
     Late counts under delay ``d`` are the rows with ``floor(behind0 / 1000) >= d``; a histogram
     over whole seconds of ``behind0`` and its suffix sums give every candidate's count.
     """
-    rows = _behind_zero_delay(spark, tables_dir)
+    rows = materialize(_behind_zero_delay(spark, tables_dir).select("behind0"))
     total = rows.select(F.count(F.lit(1))).scalar()
     hist = (
         rows.where(F.col("behind0") >= 0)
@@ -233,7 +236,7 @@ def idle_timeout_sweep(spark: SparkSession, tables_dir: str, timeouts_s=tuple(SW
         query_ticks=summary.select("tick"),
     )
     by_tick = wm.groupBy("tick").pivot("idle_ticks", idle_list).agg(F.first("watermark_ms"))
-    by_tick = by_tick.select("tick", *[F.col(str(t)).alias(f"w{i}") for i, t in enumerate(idle_list)])
+    by_tick = materialize(by_tick.select("tick", *[F.col(str(t)).alias(f"w{i}") for i, t in enumerate(idle_list)]))
     # Rows give the late counts, input ticks the ticks without a watermark; one aggregate
     # over both avoids joining two separate results.
     per_row = timed.join(by_tick, "tick", "left").select(
@@ -267,7 +270,8 @@ def click_time_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     Late clicks are dropped; every other click gets its position in event-time order (ties
     by arrival) and the first tick holding input whose watermark reaches its event time.
     """
-    rows = clicks_with_watermark(spark, tables_dir)
+    rows = materialize(clicks_with_watermark(spark, tables_dir).select("log_partition", "log_offset", "user_id", "url", "event_time", "append_ts", "event_ms",
+                                   "tick", "watermark_ms", "is_late"))
     ticks = rows.select("tick", "watermark_ms").distinct()
     kept = rows.where(F.col("event_ms").isNotNull() & ~F.col("is_late"))
     released = release_ticks(kept, ticks, time_ms_col="event_ms")
@@ -368,3 +372,98 @@ ORDER_LATE_VS_TOTAL_SQL = "WITH " + _watermark_sql(
 SELECT CAST(count(*) AS BIGINT) AS total_events, CAST(count(*) FILTER (WHERE r.ems <= w.wm) AS BIGINT) AS late_events
 FROM rows r LEFT JOIN wm w ON r.tick = w.tick
 """
+
+
+def _variant_watermark_sql(variants: list[tuple[int, int]]) -> str:
+    """DuckDB grid statement of the click watermark for several (delay ms, idle ticks) variants."""
+    values = ", ".join(f"({d}, {i})" for d, i in variants)
+    return "WITH rows AS (" + f"""
+  SELECT *, CAST(floor(epoch_ms(append_ts) / {TICK_MS}) AS BIGINT) AS tick, epoch_ms(event_time) AS ems
+  FROM ({CLICK_INGEST_SQL}) d
+),
+v AS (SELECT * FROM (VALUES {values}) v(d, idle)),
+inp AS (SELECT log_partition AS p, tick, ems FROM rows WHERE ems IS NOT NULL),
+parts AS (SELECT DISTINCT log_partition AS p FROM log_partitions WHERE topic = 'web-clicks'),
+b AS (SELECT min(tick) AS f, max(tick) AS l FROM inp),
+cells AS (SELECT p, tick, max(ems) AS mx FROM inp GROUP BY p, tick),
+grid AS (SELECT t.tick, parts.p FROM b, generate_series(b.f, b.l) AS t(tick), parts),
+base AS (SELECT g.tick, g.p, (SELECT max(c.mx) FROM cells c WHERE c.p = g.p AND c.tick < g.tick) AS run FROM grid g),
+state AS (
+  SELECT v.d, v.idle, g.tick, g.p, g.run - v.d AS pw,
+         CASE WHEN v.idle > 0 THEN (g.tick - v.idle >= b.f) AND NOT EXISTS (
+           SELECT 1 FROM cells c WHERE c.p = g.p AND c.tick >= g.tick - v.idle AND c.tick < g.tick) ELSE FALSE END AS idle_now
+  FROM base g, b, v
+),
+mk AS (
+  SELECT d, idle, tick,
+         CASE WHEN count(*) FILTER (WHERE NOT idle_now) = 0 THEN NULL
+              WHEN bool_or(pw IS NULL AND NOT idle_now) THEN NULL
+              ELSE min(pw) FILTER (WHERE NOT idle_now) END AS mk
+  FROM state GROUP BY d, idle, tick
+),
+wm AS (SELECT d, idle, tick, max(mk) OVER (PARTITION BY d, idle ORDER BY tick ROWS UNBOUNDED PRECEDING) AS wm FROM mk)
+"""
+
+
+PARTITION_WATERMARKS_SQL = _click_wm_sql() + """
+SELECT s.tick, s.p AS log_partition, epoch_ms(CAST(s.pw AS BIGINT)) AS partition_watermark, s.idle,
+       (NOT s.idle) AND coalesce(s.pw IS NULL OR s.pw = m.mk, FALSE) AS holds_back
+FROM state s JOIN mk m ON s.tick = m.tick WHERE s.tick IN (SELECT tick FROM inp)
+"""
+
+LATE_SHARE_PER_ARRIVAL_HOUR_SQL = _click_wm_sql() + """
+SELECT date_trunc('hour', r.append_ts) AS arrival_hour, count(*) AS total_events,
+       count(*) FILTER (WHERE r.ems <= w.wm) AS late_events,
+       count(*) FILTER (WHERE r.ems <= w.wm) / count(*) AS late_share,
+       CAST(max(w.wm - r.ems) FILTER (WHERE r.ems <= w.wm) AS BIGINT) AS max_behind_ms
+FROM rows r LEFT JOIN wm w ON r.tick = w.tick GROUP BY 1
+"""
+
+LATENESS_DEPTH_HISTOGRAM_SQL = _click_wm_sql() + """
+, late AS (SELECT w.wm - r.ems AS behind FROM rows r JOIN wm w ON r.tick = w.tick WHERE r.ems <= w.wm),
+bk AS (SELECT * FROM (VALUES ('0-1s', 1, 0, 1000), ('1-5s', 2, 1000, 5000), ('5-60s', 3, 5000, 60000),
+                             ('1-10min', 4, 60000, 600000), ('10min+', 5, 600000, 9223372036854775807))
+       bk(bucket, bucket_order, lo, hi))
+SELECT bucket, CAST(bucket_order AS INTEGER) AS bucket_order,
+       CAST((SELECT count(*) FROM late WHERE behind >= lo AND behind < hi) AS BIGINT) AS late_events
+FROM bk
+"""
+
+WATERMARK_DELAY_SWEEP_SQL = _variant_watermark_sql([(d * 1000, 50) for d in SWEEP_DELAYS_S]) + """
+SELECT CAST(w.d / 1000 AS INTEGER) AS delay_s, count(*) AS total_events,
+       count(*) FILTER (WHERE r.ems <= w.wm) AS late_events, count(*) FILTER (WHERE r.ems <= w.wm) / count(*) AS late_share
+FROM rows r JOIN (SELECT DISTINCT d FROM v) dv ON TRUE
+LEFT JOIN wm w ON w.tick = r.tick AND w.d = dv.d
+GROUP BY dv.d, w.d
+"""
+
+IDLE_TIMEOUT_SWEEP_SQL = _variant_watermark_sql([(DELAY_MS, t * 1000 // TICK_MS) for t in SWEEP_IDLE_TIMEOUTS_S]) + """
+, late AS (
+  SELECT v.idle, count(*) AS total_events, count(*) FILTER (WHERE r.ems <= w.wm) AS late_events
+  FROM rows r JOIN v ON TRUE LEFT JOIN wm w ON w.tick = r.tick AND w.idle = v.idle GROUP BY v.idle
+),
+nt AS (
+  SELECT idle, count(*) FILTER (WHERE wm IS NULL) AS null_ticks FROM wm WHERE tick IN (SELECT tick FROM inp) GROUP BY idle
+)
+SELECT CAST(late.idle * 200 / 1000 AS INTEGER) AS idle_timeout_s, total_events, late_events, null_ticks
+FROM late JOIN nt ON late.idle = nt.idle
+"""
+
+CLICK_TIME_SORT_SQL = _click_wm_sql() + """
+, x AS (
+  SELECT r.*, w.wm FROM rows r LEFT JOIN wm w ON r.tick = w.tick
+),
+ticks AS (SELECT DISTINCT tick, wm FROM x),
+kept AS (SELECT * FROM x WHERE ems IS NOT NULL AND NOT coalesce(ems <= wm, FALSE))
+SELECT row_number() OVER (ORDER BY event_time, append_ts, log_partition, log_offset) - 1 AS position,
+       log_partition, log_offset, user_id, url, event_time,
+       (SELECT min(t.tick) FROM ticks t WHERE t.tick >= kept.tick AND t.wm >= kept.ems) AS release_tick
+FROM kept
+"""
+
+CLICK_COUNTS_WITH_LATE_QUARANTINE_SQL = _click_wm_sql() + """
+SELECT epoch_ms((r.ems // 60000) * 60000) AS window_start, epoch_ms((r.ems // 60000) * 60000 + 60000) AS window_end,
+       count(*) AS clicks
+FROM rows r LEFT JOIN wm w ON r.tick = w.tick
+WHERE r.ems IS NOT NULL AND NOT coalesce(r.ems <= w.wm, FALSE) GROUP BY 1, 2
+"""

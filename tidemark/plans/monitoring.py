@@ -14,7 +14,7 @@ from tidemark.functions.timecols import epoch_ms
 from tidemark.operators.prefix import running_max
 from tidemark.operators.sequence import lag_by_key
 from tidemark.plans.common import ARRIVAL
-from tidemark.plans.ingest import click_ingest
+from tidemark.plans.ingest import CLICK_INGEST_SQL, click_ingest
 from tidemark.sources.logs import CLICK_TOPIC, both_topics, declared_partitions, read_log
 
 
@@ -153,3 +153,86 @@ def event_time_disorder(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.max("_behind"), F.lit(0)).cast("bigint").alias("max_behind_ms"),
         F.count_if(F.col("_behind") > 5000).alias("over_5s"),
     )
+
+
+# Reference SQL (DuckDB) used by the tests; views hold the archives.
+_BOTH = """
+rec AS (
+  SELECT DISTINCT ON (log_partition, log_offset) 'web-clicks' AS topic, * FROM click_log
+  UNION ALL
+  SELECT DISTINCT ON (log_partition, log_offset) 'shop-orders' AS topic, * FROM order_log
+)
+"""
+
+PARTITION_ARRIVAL_RATE_SQL = "WITH " + _BOTH + """
+, s AS (
+  SELECT topic, log_partition, date_trunc('minute', append_ts) AS m, date_trunc('second', append_ts) AS sec,
+         count(*) AS n, sum(coalesce(octet_length(encode(payload)), 0)) AS b
+  FROM rec GROUP BY 1, 2, 3, 4
+)
+SELECT topic, log_partition, m AS arrival_minute, CAST(sum(n) AS BIGINT) AS records,
+       CAST(sum(b) AS BIGINT) AS payload_bytes, max(n) AS peak_per_second
+FROM s GROUP BY 1, 2, 3
+"""
+
+KEY_SKEW_REPORT_SQL = "WITH " + _BOTH + """
+, k AS (SELECT topic, log_partition, record_key, count(*) AS n FROM rec GROUP BY 1, 2, 3),
+t AS (
+  SELECT topic, log_partition, record_key, n,
+         row_number() OVER (PARTITION BY topic, log_partition ORDER BY n DESC, encode(record_key)) AS r
+  FROM k WHERE record_key IS NOT NULL
+),
+a AS (
+  SELECT topic, log_partition, CAST(sum(n) AS BIGINT) AS records,
+         CAST(coalesce(sum(n) FILTER (WHERE record_key IS NULL), 0) AS BIGINT) AS null_keys,
+         count(record_key) AS distinct_keys
+  FROM k GROUP BY 1, 2
+)
+SELECT a.topic, a.log_partition, records, null_keys, distinct_keys, t.record_key AS top_key,
+       coalesce(t.n, 0) AS top_key_records, coalesce(t.n, 0) / records AS top_key_share
+FROM a LEFT JOIN t ON a.topic = t.topic AND a.log_partition = t.log_partition AND t.r = 1
+"""
+
+REDELIVERY_REPORT_SQL = "WITH " + _BOTH + """
+, g AS (
+  SELECT topic, log_partition, log_offset,
+         count(*) OVER w AS copies,
+         row_number() OVER (PARTITION BY topic, record_key, payload, create_ts
+                            ORDER BY append_ts, log_partition, log_offset) AS rn,
+         epoch_ms(max(append_ts) OVER w) - epoch_ms(min(append_ts) OVER w) AS spread_ms
+  FROM rec WINDOW w AS (PARTITION BY topic, record_key, payload, create_ts)
+)
+SELECT topic, log_partition AS first_partition, log_offset AS first_offset, copies, spread_ms
+FROM g WHERE rn = 1 AND copies >= 2
+"""
+
+IDLE_PARTITION_PERIODS_SQL = """
+WITH rec AS (SELECT DISTINCT ON (log_partition, log_offset) log_partition, epoch_ms(append_ts) AS t FROM click_log),
+b AS (SELECT min(t) AS f, max(t) AS l FROM rec),
+parts AS (SELECT DISTINCT log_partition FROM log_partitions WHERE topic = 'web-clicks'),
+seq AS (
+  SELECT log_partition, t FROM rec WHERE log_partition IN (SELECT log_partition FROM parts)
+  UNION SELECT log_partition, f FROM parts, b
+),
+g AS (SELECT log_partition, lag(t) OVER (PARTITION BY log_partition ORDER BY t) AS a, t AS b FROM seq),
+periods AS (
+  SELECT log_partition, a, b, TRUE AS resumed FROM g WHERE a IS NOT NULL AND b - a >= 10000
+  UNION ALL
+  SELECT log_partition, max(t), (SELECT l FROM b), FALSE FROM seq GROUP BY log_partition
+  HAVING (SELECT l FROM b) - max(t) >= 10000
+)
+SELECT log_partition, epoch_ms(a) AS idle_from, epoch_ms(b) AS idle_until, b - a AS idle_ms, resumed FROM periods
+"""
+
+EVENT_TIME_DISORDER_SQL = "WITH clicks AS (" + CLICK_INGEST_SQL + """),
+o AS (
+  SELECT log_partition, epoch_ms(event_time) AS t,
+         max(epoch_ms(event_time)) OVER (PARTITION BY log_partition ORDER BY log_offset
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM clicks WHERE event_time IS NOT NULL
+)
+SELECT log_partition, count(*) AS rows, count(*) FILTER (WHERE t < m) AS out_of_order,
+       CAST(coalesce(max(m - t) FILTER (WHERE t < m), 0) AS BIGINT) AS max_behind_ms,
+       count(*) FILTER (WHERE m - t > 5000) AS over_5s
+FROM o GROUP BY 1
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.sequence import first_by_key, lag_by_key, last_by_key
 from tidemark.operators.windows import cumulate, hop, tumble
 from tidemark.plans.common import EVENT_THEN_ARRIVAL, time_bucket
-from tidemark.plans.ingest import order_ingest
+from tidemark.plans.ingest import ORDER_INGEST_SQL, order_ingest
 
 
 
@@ -178,3 +178,132 @@ def product_revenue_per_minute(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+
+
+# Reference SQL (DuckDB) used by the tests; the view order_log holds the archive.
+ORDERS_CTE = f"orders AS ({ORDER_INGEST_SQL})"
+
+ORDER_WINDOW_TUMBLE_SQL = "WITH " + ORDERS_CTE + """
+SELECT log_partition, log_offset, customer_id, product_id, price, event_time,
+       epoch_ms((epoch_ms(event_time) // 60000) * 60000) AS window_start,
+       epoch_ms((epoch_ms(event_time) // 60000) * 60000 + 60000) AS window_end,
+       epoch_ms((epoch_ms(event_time) // 60000) * 60000 + 59999) AS window_time
+FROM orders WHERE event_time IS NOT NULL
+"""
+
+ORDER_WINDOW_HOP_SQL = "WITH " + ORDERS_CTE + """
+, h AS (
+  SELECT *, unnest(range((epoch_ms(event_time) // 15000) * 15000 - 45000,
+                         (epoch_ms(event_time) // 15000) * 15000 + 1, 15000)) AS ws
+  FROM orders WHERE event_time IS NOT NULL
+)
+SELECT log_partition, log_offset, customer_id, product_id, event_time,
+       epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end, epoch_ms(ws + 59999) AS window_time
+FROM h
+"""
+
+ORDER_WINDOW_CUMULATE_SQL = "WITH " + ORDERS_CTE + """
+, c AS (
+  SELECT *, (epoch_ms(event_time) // 60000) * 60000 AS ws,
+         unnest(range((epoch_ms(event_time) // 15000) * 15000 + 15000,
+                      (epoch_ms(event_time) // 60000) * 60000 + 60001, 15000)) AS we
+  FROM orders WHERE event_time IS NOT NULL
+)
+SELECT log_partition, log_offset, customer_id, product_id, event_time,
+       epoch_ms(ws) AS window_start, epoch_ms(we) AS window_end, epoch_ms(we - 1) AS window_time
+FROM c
+"""
+
+ORDER_COUNTS_5S_UPDATING_SQL = "WITH " + ORDERS_CTE + """
+SELECT epoch_ms((epoch_ms(event_time) // 5000) * 5000) AS window_start, count(*) AS order_count
+FROM orders WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+ORDERS_PER_SECOND_DELTA_SQL = "WITH " + ORDERS_CTE + """
+, s AS (
+  SELECT (epoch_ms(event_time) // 1000) * 1000 + 999 AS wt, count(*) AS n
+  FROM orders WHERE event_time IS NOT NULL GROUP BY 1
+)
+SELECT epoch_ms(wt) AS window_time, n AS order_count, lag(n) OVER (ORDER BY wt) AS previous_count,
+       n - lag(n) OVER (ORDER BY wt) AS diff
+FROM s
+"""
+
+_PRICE_CHANGE = """
+, p AS (
+  SELECT log_partition, log_offset, event_time, product_id, price,
+         lag(price) OVER (PARTITION BY product_id ORDER BY event_time, append_ts, log_partition, log_offset)
+           AS previous_price
+  FROM orders WHERE product_id IS NOT NULL AND event_time IS NOT NULL
+)
+"""
+
+PRODUCT_PRICE_CHANGE_SQL = "WITH " + ORDERS_CTE + _PRICE_CHANGE + """
+SELECT *, price - previous_price AS diff FROM p
+"""
+
+PRODUCT_PRICE_CHANGE_DEFAULT_SQL = "WITH " + ORDERS_CTE + _PRICE_CHANGE + """
+SELECT *, price - coalesce(previous_price, 0) AS diff FROM p
+"""
+
+_CUSTOMER_PICK = """
+, r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY event_time {d}, append_ts {d},
+                                log_partition {d}, log_offset {d}) AS rn
+  FROM orders WHERE customer_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT customer_id, order_id, product_id, price, event_time, log_partition, log_offset, append_ts,
+       event_time AS order_time, CAST(rn AS BIGINT) AS row_num
+FROM r WHERE rn = 1
+"""
+
+FIRST_ORDER_PER_CUSTOMER_SQL = "WITH " + ORDERS_CTE + _CUSTOMER_PICK.format(d="ASC")
+LATEST_ORDER_PER_CUSTOMER_SQL = "WITH " + ORDERS_CTE + _CUSTOMER_PICK.format(d="DESC")
+
+LATEST_VERSIONS_CTE = """
+, v AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_time IS NOT NULL DESC, event_time DESC,
+                                 append_ts DESC, log_partition DESC, log_offset DESC) AS rn,
+         count(*) OVER (PARTITION BY order_id) AS versions
+  FROM orders WHERE order_id IS NOT NULL
+),
+latest AS (
+  SELECT order_id, customer_id, product_id, price, event_time, log_partition, log_offset, versions FROM v WHERE rn = 1
+)
+"""
+
+ORDER_UPSERT_LATEST_SQL = "WITH " + ORDERS_CTE + LATEST_VERSIONS_CTE + "SELECT * FROM latest"
+
+ORDER_CORRECTION_AUDIT_SQL = "WITH " + ORDERS_CTE + """
+, v AS (
+  SELECT order_id, event_time, price,
+         row_number() OVER (PARTITION BY order_id ORDER BY event_time, append_ts, log_partition, log_offset) AS a,
+         row_number() OVER (PARTITION BY order_id ORDER BY event_time DESC, append_ts DESC, log_partition DESC,
+                            log_offset DESC) AS d,
+         count(*) OVER (PARTITION BY order_id) AS versions,
+         count(DISTINCT price) OVER (PARTITION BY order_id) AS prices
+  FROM orders WHERE order_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT f.order_id, f.versions, f.event_time AS first_time, f.price AS first_price,
+       l.event_time AS latest_time, l.price AS latest_price, l.price - f.price AS price_change
+FROM v f JOIN v l ON f.order_id = l.order_id AND f.a = 1 AND l.d = 1
+WHERE f.prices >= 2
+"""
+
+ORDER_REVENUE_CUMULATE_SQL = "WITH " + ORDERS_CTE + LATEST_VERSIONS_CTE + """
+, c AS (
+  SELECT price, (epoch_ms(event_time) // 3600000) * 3600000 AS ws,
+         unnest(range((epoch_ms(event_time) // 600000) * 600000 + 600000,
+                      (epoch_ms(event_time) // 3600000) * 3600000 + 3600001, 600000)) AS we
+  FROM latest WHERE event_time IS NOT NULL
+)
+SELECT epoch_ms(ws) AS window_start, epoch_ms(we) AS window_end, count(*) AS orders, sum(price) AS revenue
+FROM c GROUP BY ws, we
+"""
+
+PRODUCT_REVENUE_PER_MINUTE_SQL = "WITH " + ORDERS_CTE + LATEST_VERSIONS_CTE + """
+SELECT product_id, epoch_ms((epoch_ms(event_time) // 60000) * 60000) AS window_start,
+       epoch_ms((epoch_ms(event_time) // 60000) * 60000 + 60000) AS window_end,
+       count(*) AS orders, sum(price) AS revenue, avg(price) AS avg_price
+FROM latest WHERE event_time IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2, 3
+"""

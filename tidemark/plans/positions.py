@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms
-from tidemark.plans.ingest import clicks_with_flag, decode_clicks
+from tidemark.plans.ingest import CLICK_INGEST_SQL, clicks_with_flag, decode_clicks
 from tidemark.sources.logs import CLICK_TOPIC, TOPIC_TABLES, declared_partitions, read_log, read_table
 
 
@@ -121,3 +121,57 @@ def consumer_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB) used by the tests; views hold the archives.
+SCAN_FROM_LATEST_SQL = "WITH clicks AS (" + CLICK_INGEST_SQL + """),
+rec AS (SELECT DISTINCT ON (log_partition, log_offset) * FROM click_log),
+b AS (SELECT (min(epoch_ms(append_ts)) + max(epoch_ms(append_ts))) // 2 AS s FROM rec),
+st AS (
+  SELECT log_partition, min(log_offset) AS so FROM rec, b WHERE epoch_ms(append_ts) > b.s
+  AND log_partition IN (SELECT log_partition FROM log_partitions WHERE topic = 'web-clicks') GROUP BY 1
+)
+SELECT c.* FROM clicks c JOIN st ON c.log_partition = st.log_partition AND c.log_offset >= st.so
+"""
+
+SCAN_FROM_COMMITTED_OFFSETS_SQL = "WITH clicks AS (" + CLICK_INGEST_SQL + """),
+rec AS (SELECT DISTINCT ON (log_partition, log_offset) * FROM click_log),
+cm AS (
+  SELECT log_partition, committed_offset,
+         row_number() OVER (PARTITION BY log_partition ORDER BY commit_ts DESC, committed_offset DESC) AS rn
+  FROM offset_commits WHERE group_id = 'late-monitor' AND topic = 'web-clicks'
+),
+ro AS (
+  SELECT p.log_partition, coalesce(cm.committed_offset, p.start_offset) AS ro
+  FROM (SELECT DISTINCT log_partition, start_offset FROM log_partitions WHERE topic = 'web-clicks') p
+  LEFT JOIN cm ON cm.log_partition = p.log_partition AND cm.rn = 1
+)
+SELECT r.log_partition, r.log_offset, c.click_id, c.user_id, c.url, r.create_ts AS event_time, r.append_ts,
+       c.log_offset IS NOT NULL AS decodable
+FROM rec r JOIN ro ON r.log_partition = ro.log_partition AND r.log_offset >= ro.ro
+LEFT JOIN clicks c ON c.log_partition = r.log_partition AND c.log_offset = r.log_offset
+"""
+
+CONSUMER_LAG_REPORT_SQL = """
+WITH c AS (
+  SELECT *, max(committed_offset) OVER (PARTITION BY group_id, topic, log_partition ORDER BY commit_ts, committed_offset
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm,
+         row_number() OVER (PARTITION BY group_id, topic, log_partition ORDER BY commit_ts DESC, committed_offset DESC) AS rn
+  FROM offset_commits
+),
+g AS (
+  SELECT group_id, topic, log_partition, max(commit_ts) AS last_commit_ts,
+         max(committed_offset) FILTER (WHERE rn = 1) AS committed_offset,
+         coalesce(bool_or(committed_offset < pm), FALSE) AS went_back
+  FROM c GROUP BY 1, 2, 3
+),
+e AS (
+  SELECT 'web-clicks' AS topic, log_partition, max(log_offset) + 1 AS e FROM click_log GROUP BY 2
+  UNION ALL SELECT 'shop-orders', log_partition, max(log_offset) + 1 FROM order_log GROUP BY 2
+),
+p AS (SELECT DISTINCT topic, log_partition, start_offset FROM log_partitions)
+SELECT g.group_id, g.topic, g.log_partition, last_commit_ts, committed_offset,
+       coalesce(e.e, p.start_offset) AS end_offset, coalesce(e.e, p.start_offset) - committed_offset AS lag, went_back
+FROM g LEFT JOIN e ON g.topic = e.topic AND g.log_partition = e.log_partition
+LEFT JOIN p ON g.topic = p.topic AND g.log_partition = p.log_partition
+"""
