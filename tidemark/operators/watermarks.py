@@ -75,6 +75,8 @@ def tick_watermarks(
     idle_ticks,
     query_ticks: DataFrame | None = None,
     first_tick=None,
+    from_tick=None,
+    carry_ms=None,
     part_col: str = "log_partition",
 ) -> DataFrame:
     """Watermark per requested tick.
@@ -87,6 +89,11 @@ def tick_watermarks(
 
     Returns ``[idle_ticks,] tick, min_ms, watermark_ms, active_partitions`` where ``min_ms``
     is ``m_k`` and ``watermark_ms`` is ``W_k``. Ticks before the first input tick get NULL.
+
+    Incremental use (one micro-batch at a time): ``summary`` holds the batch's cells plus each
+    partition's last earlier cell carrying its running maximum, ``first_tick`` the first
+    input tick of the whole stream, ``from_tick`` the batch's first tick and ``carry_ms`` the
+    watermark reached before it. Only ticks from ``from_tick`` on are evaluated.
     """
     timeouts = [idle_ticks] if isinstance(idle_ticks, int) else list(idle_ticks)
     sweep = not isinstance(idle_ticks, int)
@@ -158,9 +165,10 @@ def tick_watermarks(
     bounds = segments.select("_to", F.col("_s").alias("tick")).unionByName(
         segments.select("_to", F.col("_e").alias("tick"))
     )
+    low = F.greatest(first, F.lit(int(from_tick))) if from_tick is not None else first
     probes = (
         bounds.unionByName(qt.withColumn("_to", to_col))
-        .where((F.col("tick") >= first) & (F.col("tick") <= last))
+        .where((F.col("tick") >= low) & (F.col("tick") <= last))
         .distinct()
     )
     top_level = F.length(F.bin(F.when(F.col("_to") > 0, F.col("_to")).otherwise(last - first + 1))) - 1
@@ -175,6 +183,8 @@ def tick_watermarks(
         "min_ms", F.when(F.col("_m") == F.lit(_NO_WATERMARK), F.lit(None)).otherwise(F.col("_m") - F.lit(delay_ms))
     ).drop("_m")
     progressed = running_max(m, "tick", "min_ms", "watermark_ms", keys=["_to"])
+    if carry_ms is not None:
+        progressed = progressed.withColumn("watermark_ms", F.greatest(F.col("watermark_ms"), F.lit(carry_ms).cast("bigint")))
 
     out = qt.withColumn("_to", to_col).join(progressed, ["_to", "tick"], "left")
     out = out.select(

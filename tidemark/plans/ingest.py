@@ -164,3 +164,56 @@ SELECT log_partition, log_offset,
   create_ts AS event_time, append_ts
 FROM obj
 """
+
+def _validation_sql(table: str, topic: str, fields: list[tuple[str, str]]) -> str:
+    ok = {
+        "string": _SCALAR_JSON,
+        "int": "('BIGINT', 'UBIGINT')",
+        "double": "('BIGINT', 'UBIGINT', 'DOUBLE')",
+    }
+
+    def present(n: str) -> str:
+        return f"(json_type(pj, '$.{n}') IS NOT NULL AND json_type(pj, '$.{n}') <> 'NULL')"
+
+    type_err = " OR ".join(
+        f"({present(n)} AND (json_type(pj, '$.{n}') NOT IN {ok[k]}"
+        + (f" OR TRY_CAST(json_extract(pj, '$.{n}') AS INTEGER) IS NULL" if k == "int" else "")
+        + "))"
+        for n, k in fields
+    )
+    missing = " OR ".join(f"NOT {present(n)}" for n, _ in fields)
+    return f"""
+SELECT '{topic}' AS topic, log_partition, count(*) AS records,
+       count(*) FILTER (WHERE payload IS NULL) AS null_values,
+       count(*) FILTER (WHERE payload IS NOT NULL AND NOT obj) AS not_object,
+       count(*) FILTER (WHERE obj) AS objects,
+       count(*) FILTER (WHERE obj AND ({type_err})) AS with_type_errors,
+       count(*) FILTER (WHERE obj AND ({missing})) AS missing_fields,
+       count(*) FILTER (WHERE create_ts IS NULL) AS null_event_time
+FROM (
+  SELECT *, coalesce(json_type(pj) = 'OBJECT', FALSE) AS obj
+  FROM (
+    SELECT *, CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN payload END AS pj
+    FROM (SELECT DISTINCT ON (log_partition, log_offset) * FROM {table})
+  )
+) GROUP BY log_partition
+"""
+
+
+PAYLOAD_VALIDATION_REPORT_SQL = (
+    "WITH c AS (" + _validation_sql("click_log", "web-clicks", [("click_id", "string"), ("user_id", "int"), ("url", "string")])
+    + "), o AS (" + _validation_sql(
+        "order_log", "shop-orders",
+        [("order_id", "string"), ("customer_id", "int"), ("product_id", "string"), ("price", "double")],
+    ) + """),
+a AS (SELECT * FROM c UNION ALL SELECT * FROM o),
+p AS (SELECT DISTINCT topic, log_partition FROM log_partitions)
+SELECT p.topic, p.log_partition,
+       CAST(coalesce(records, 0) AS BIGINT) AS records, CAST(coalesce(null_values, 0) AS BIGINT) AS null_values,
+       CAST(coalesce(not_object, 0) AS BIGINT) AS not_object, CAST(coalesce(objects, 0) AS BIGINT) AS objects,
+       CAST(coalesce(with_type_errors, 0) AS BIGINT) AS with_type_errors,
+       CAST(coalesce(missing_fields, 0) AS BIGINT) AS missing_fields,
+       CAST(coalesce(null_event_time, 0) AS BIGINT) AS null_event_time
+FROM p LEFT JOIN a ON a.topic = p.topic AND a.log_partition = p.log_partition
+"""
+)

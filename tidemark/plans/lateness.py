@@ -467,3 +467,79 @@ SELECT epoch_ms((r.ems // 60000) * 60000) AS window_start, epoch_ms((r.ems // 60
 FROM rows r LEFT JOIN wm w ON r.tick = w.tick
 WHERE r.ems IS NOT NULL AND NOT coalesce(r.ems <= w.wm, FALSE) GROUP BY 1, 2
 """
+
+
+def on_time_window_counts(spark: SparkSession, tables_dir: str, assign) -> DataFrame:
+    """Final window counts over orders that are not late under the order watermark."""
+    rows = on_time_orders(spark, tables_dir).select("event_time")
+    return assign(rows).groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("order_count"))
+
+
+def order_counts_5s_final_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the insert-only 5-second stream emits in total, computed in one batch pass."""
+    return on_time_window_counts(spark, tables_dir, lambda df: tumble(df, "event_time", "5 seconds"))
+
+
+def order_cumulate_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidemark.operators.windows import cumulate
+
+    return on_time_window_counts(spark, tables_dir, lambda df: cumulate(df, "event_time", "60 seconds", "15 seconds"))
+
+
+def orders_per_second_delta_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidemark.plans.orders import count_delta
+
+    return count_delta(on_time_orders(spark, tables_dir))
+
+
+def product_price_change_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidemark.plans.orders import price_changes
+
+    return price_changes(on_time_orders(spark, tables_dir))
+
+
+_ORDER_WM = "WITH " + _watermark_sql(ORDER_INGEST_SQL, "shop-orders", DELAY_MS, IDLE_TIMEOUT_MS // TICK_MS) + """
+, ontime AS (
+  SELECT r.* FROM rows r LEFT JOIN wm w ON r.tick = w.tick
+  WHERE r.ems IS NOT NULL AND NOT coalesce(r.ems <= w.wm, FALSE)
+)
+"""
+
+ORDER_COUNTS_5S_FINAL_SQL = _ORDER_WM + """
+SELECT epoch_ms((ems // 5000) * 5000) AS window_start, epoch_ms((ems // 5000) * 5000 + 5000) AS window_end,
+       count(*) AS order_count
+FROM ontime GROUP BY 1, 2
+"""
+
+ORDER_CUMULATE_COUNTS_STREAM_SQL = _ORDER_WM + """
+, c AS (
+  SELECT (ems // 60000) * 60000 AS ws, unnest(range((ems // 15000) * 15000 + 15000, (ems // 60000) * 60000 + 60001, 15000)) AS we
+  FROM ontime
+)
+SELECT epoch_ms(ws) AS window_start, epoch_ms(we) AS window_end, count(*) AS order_count FROM c GROUP BY ws, we
+"""
+
+ORDERS_PER_SECOND_DELTA_STREAM_SQL = _ORDER_WM + """
+, s AS (SELECT (ems // 1000) * 1000 + 999 AS wt, count(*) AS n FROM ontime GROUP BY 1)
+SELECT epoch_ms(wt) AS window_time, n AS order_count, lag(n) OVER (ORDER BY wt) AS previous_count,
+       n - lag(n) OVER (ORDER BY wt) AS diff
+FROM s
+"""
+
+PRODUCT_PRICE_CHANGE_STREAM_SQL = _ORDER_WM + """
+, p AS (
+  SELECT log_partition, log_offset, event_time, product_id, price,
+         lag(price) OVER (PARTITION BY product_id ORDER BY event_time, append_ts, log_partition, log_offset) AS previous_price
+  FROM ontime WHERE product_id IS NOT NULL
+)
+SELECT *, price - previous_price AS diff FROM p
+"""
+
+MINIMAL_WATERMARK_DELAY_SQL = _click_wm_sql(delay_ms=0) + """
+, b0 AS (SELECT w.wm - r.ems AS behind FROM rows r LEFT JOIN wm w ON r.tick = w.tick),
+tot AS (SELECT count(*) AS n FROM b0),
+cand AS (SELECT unnest(range(0, CAST(coalesce((SELECT max(behind) FROM b0), 0) // 1000 + 2 AS BIGINT))) AS d),
+lc AS (SELECT d, (SELECT count(*) FROM b0 WHERE behind >= 1000 * d) AS late FROM cand)
+SELECT CAST(min(d) AS BIGINT) AS delay_s, CAST(arg_min(late, d) AS BIGINT) AS late_events, CAST((SELECT n FROM tot) AS BIGINT) AS total_events
+FROM lc WHERE late <= 0.01 * (SELECT n FROM tot)
+"""
