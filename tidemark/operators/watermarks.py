@@ -107,11 +107,10 @@ def tick_watermarks(
     qt = query_ticks.select(F.col("tick").cast("bigint").alias("tick")).distinct()
 
     # Two numbers bound the tick range; one small aggregate over the summary reads both.
-    bounds = ev.agg(F.min("tick").alias("f"), F.max("tick").alias("l")).first()
-    q_last = qt.agg(F.max("tick")).first()[0]
+    both = ev.select("tick", F.lit(True).alias("_input")).unionByName(qt.select("tick", F.lit(False).alias("_input")))
+    bounds = both.agg(F.min(F.when(F.col("_input"), F.col("tick"))).alias("f"), F.max("tick").alias("l")).first()
     first = F.lit(int(first_tick) if first_tick is not None else (bounds["f"] if bounds["f"] is not None else 0))
-    last_value = max([v for v in (bounds["l"], q_last) if v is not None], default=0)
-    last = F.lit(int(last_value))
+    last = F.lit(int(bounds["l"] if bounds["l"] is not None else 0))
     to_col = F.explode(F.array(*[F.lit(int(t)) for t in timeouts]))
 
     cells = ev.join(declared, "_p", "left_semi")

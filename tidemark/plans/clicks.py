@@ -12,6 +12,7 @@ from tidemark.operators.sequence import lag_by_key
 from tidemark.operators.windows import hop, tumble
 from tidemark.plans.common import ARRIVAL, EVENT_THEN_ARRIVAL, ascii_lower, time_bucket
 from tidemark.plans.ingest import CLICK_COLUMNS, CLICK_INGEST_SQL, click_ingest
+from tidemark.session import materialize
 
 
 def dedup_clicks(clicks: DataFrame) -> DataFrame:
@@ -98,9 +99,13 @@ def active_users_per_minute_approx(spark: SparkSession, tables_dir: str, rsd: fl
 
 def user_click_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each click with the same user's previous click time, the gap and its position."""
-    clicks = dedup_redelivered_clicks(spark, tables_dir).where(
-        F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
-    ).select("log_partition", "log_offset", "user_id", "event_time", "append_ts")
+    # The narrowed input feeds several branches (ordering, carried values, positions), so it
+    # is written once instead of decoding and deduplicating the log for each.
+    clicks = materialize(
+        dedup_redelivered_clicks(spark, tables_dir)
+        .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .select("log_partition", "log_offset", "user_id", "event_time", "append_ts")
+    )
     with_prev = lag_by_key(
         clicks, ["user_id"], EVENT_THEN_ARRIVAL, {"event_time": "previous_event_time"}, time_bucket("event_time")
     )

@@ -32,7 +32,8 @@ def jittered_copy(clicks: DataFrame) -> DataFrame:
 
     The jitter is a deterministic hash of the source position, so reruns give the same copy.
     """
-    ordered = global_position(clicks, ARRIVAL, arrival_bucket(), "out_offset")
+    narrow = materialize(clicks.select("log_partition", "log_offset", "user_id", "url", "event_time", "append_ts"))
+    ordered = global_position(narrow, ARRIVAL, arrival_bucket(), "out_offset")
     jitter = md5_bucket(F.concat_ws(":", F.col("log_partition").cast("string"), F.col("log_offset").cast("string")), JITTER_CHOICES)
     return ordered.select(
         "out_offset",
@@ -232,8 +233,10 @@ def click_repartition_by_user(spark: SparkSession, tables_dir: str, n: int = REP
     """Route clicks into ``n`` partitions by user key; offsets follow arrival within each."""
     clicks = click_ingest(spark, tables_dir)
     key = F.col("user_id").cast("string")
-    routed = clicks.withColumn("record_key", key).withColumn(
-        "out_partition", F.coalesce(md5_bucket(key, n), F.lit(0)).cast("int")
+    routed = materialize(
+        clicks.select("log_partition", "log_offset", "append_ts", "event_time", key.alias("record_key")).withColumn(
+            "out_partition", F.coalesce(md5_bucket(F.col("record_key"), n), F.lit(0)).cast("int")
+        )
     )
     ordered = global_position(routed, ARRIVAL, arrival_bucket(), "out_offset", keys=["out_partition"])
     return ordered.select(

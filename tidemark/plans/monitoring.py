@@ -15,6 +15,7 @@ from tidemark.operators.prefix import running_max
 from tidemark.operators.sequence import lag_by_key
 from tidemark.plans.common import ARRIVAL
 from tidemark.plans.ingest import CLICK_INGEST_SQL, click_ingest
+from tidemark.session import materialize
 from tidemark.sources.logs import CLICK_TOPIC, both_topics, declared_partitions, read_log
 
 
@@ -115,7 +116,7 @@ def idle_partition_periods(spark: SparkSession, tables_dir: str, timeout_ms: int
     # Distinct arrival instants per partition are enough: equal instants make no gap.
     instants = records.groupBy("log_partition", "t").agg(F.lit(1).alias("_one")).drop("_one")
     starts = parts.select("log_partition", first.alias("t"))
-    seq = instants.unionByName(starts).distinct()
+    seq = materialize(instants.unionByName(starts).distinct())
     with_prev = lag_by_key(
         seq, ["log_partition"], ["t"], {"t": "prev_t"}, F.floor(F.col("t") / F.lit(3_600_000)).cast("bigint")
     )

@@ -9,6 +9,7 @@ from tidemark.operators.sequence import first_by_key, lag_by_key, last_by_key
 from tidemark.operators.windows import cumulate, hop, tumble
 from tidemark.plans.common import EVENT_THEN_ARRIVAL, time_bucket
 from tidemark.plans.ingest import ORDER_INGEST_SQL, order_ingest
+from tidemark.session import materialize
 
 
 
@@ -52,7 +53,7 @@ def order_counts_5s_updating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_delta(orders: DataFrame, size="1 second") -> DataFrame:
     """Counts per non-empty window, each diffed against the previous non-empty window."""
-    counts = (
+    counts = materialize(
         tumble(orders.select("event_time"), "event_time", size)
         .groupBy("window_time")
         .agg(F.count(F.lit(1)).alias("order_count"))
@@ -71,8 +72,10 @@ def orders_per_second_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_changes(orders: DataFrame, default_zero: bool = False) -> DataFrame:
     """Per product (exact text), the previous order's price in event-time order and the change."""
-    rows = orders.where(F.col("product_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "log_partition", "log_offset", "event_time", "append_ts", "product_id", "price"
+    rows = materialize(
+        orders.where(F.col("product_id").isNotNull() & F.col("event_time").isNotNull()).select(
+            "log_partition", "log_offset", "event_time", "append_ts", "product_id", "price"
+        )
     )
     with_prev = lag_by_key(rows, ["product_id"], EVENT_THEN_ARRIVAL, {"price": "previous_price"}, time_bucket("event_time"))
     base = F.coalesce(F.col("previous_price"), F.lit(0.0)) if default_zero else F.col("previous_price")

@@ -63,11 +63,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
-def materialize(df):
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+def materialize(df, name: str = "table"):
+    """Write ``df`` as Parquet under the checkpoint folder and continue from the written copy.
 
-    Used for small derived tables (per-tick summaries) that several later steps read, so
-    the source log is scanned once; the written copy also survives executor loss.
+    Used for derived tables that later steps read more than once (per-tick summaries,
+    narrowed inputs of multi-branch operators), so the source log is scanned and decoded once.
+    The written copy cuts the lineage, survives executor loss, and carries its real size,
+    so the planner broadcasts it only when it is actually small.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
