@@ -135,3 +135,14 @@ def test_odd_tables_run(spark, odd_dir):
     report = {(r.topic, r.log_partition): r for r in ingest.payload_validation_report(spark, odd_dir).collect()}
     for r in report.values():
         assert r.records == r.null_values + r.not_object + r.objects
+
+
+def test_live_trace_matches_watermark_progress(spark, small_dir):
+    trace = lateness.wall_clock_watermark_trace(spark, small_dir)
+    live = {r.tick: r.watermark for r in trace.where("mode = 'live'").collect()}
+    progress = {r.tick: r.watermark for r in lateness.click_watermark_progress(spark, small_dir).collect()}
+    assert all(live[t] == w for t, w in progress.items())
+    catch_up = trace.where("mode = 'catch_up'").orderBy("tick").collect()
+    assert catch_up[-1].records_so_far == ingest.click_ingest(spark, small_dir).count()
+    seen = [r.watermark for r in catch_up if r.watermark is not None]
+    assert seen == sorted(seen)

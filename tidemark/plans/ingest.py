@@ -217,3 +217,25 @@ SELECT p.topic, p.log_partition,
 FROM p LEFT JOIN a ON a.topic = p.topic AND a.log_partition = p.log_partition
 """
 )
+
+
+def click_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored click records that are not JSON objects: partition, offset and raw value."""
+    return quarantine(spark, tables_dir, CLICK_TOPIC)
+
+
+def order_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored order records that are not JSON objects: partition, offset and raw value."""
+    return quarantine(spark, tables_dir, ORDER_TOPIC)
+
+
+def _quarantine_sql(table: str) -> str:
+    return f"""
+SELECT log_partition, log_offset, payload AS raw_value
+FROM (SELECT DISTINCT ON (log_partition, log_offset) * FROM {table})
+WHERE NOT coalesce(json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT', FALSE)
+"""
+
+
+CLICK_QUARANTINE_SQL = _quarantine_sql("click_log")
+ORDER_QUARANTINE_SQL = _quarantine_sql("order_log")

@@ -9,7 +9,7 @@ tick, which its own event time never influences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms, from_epoch_ms, tick_of
@@ -543,3 +543,45 @@ lc AS (SELECT d, (SELECT count(*) FROM b0 WHERE behind >= 1000 * d) AS late FROM
 SELECT CAST(min(d) AS BIGINT) AS delay_s, CAST(arg_min(late, d) AS BIGINT) AS late_events, CAST((SELECT n FROM tot) AS BIGINT) AS total_events
 FROM lc WHERE late <= 0.01 * (SELECT n FROM tot)
 """
+
+
+CATCH_UP_RECORDS_PER_PERIOD = 2_500
+
+
+def wall_clock_watermark_trace(spark: SparkSession, tables_dir: str,
+                               catch_up_rate: int = CATCH_UP_RECORDS_PER_PERIOD) -> DataFrame:
+    """The click watermark per 200 ms period of a reader, for a live and a catch-up read.
+
+    ``live``: the reader keeps up with the topic, so each 200 ms period reads the records the
+    broker stored in it. ``catch_up``: the reader starts at the earliest offset once the log
+    is stored and reads ``catch_up_rate`` records per period in arrival order. Each row is one
+    period holding records: the watermark in force (delay 5 s, idle after 50 periods without
+    records), records read in the period and so far, and how many of them were late.
+    """
+    from tidemark.plans.copies import arrival_bucket
+
+    clicks = materialize(click_ingest(spark, tables_dir).select(
+        "log_partition", "log_offset", "append_ts", epoch_ms("event_time").alias("event_ms")
+    ))
+    ordered = global_position(clicks, ARRIVAL, arrival_bucket(), "position")
+    modes = ordered.withColumn("tick", tick_of("append_ts", TICK_MS)).withColumn("mode", F.lit("live")).unionByName(
+        ordered.withColumn("tick", F.floor(F.col("position") / catch_up_rate).cast("bigint")).withColumn("mode", F.lit("catch_up"))
+    )
+    parts = declared_partitions(spark, tables_dir, CLICK_TOPIC)
+    out = []
+    for mode in ("live", "catch_up"):
+        rows = modes.where(F.col("mode") == mode)
+        summary = tick_summary(rows)
+        wm = tick_watermarks(
+            summary, parts, delay_ms=DELAY_MS, idle_ticks=_ticks(IDLE_TIMEOUT_MS), query_ticks=summary.select("tick")
+        ).select("tick", "watermark_ms", "active_partitions")
+        per_tick = rows.join(wm, "tick", "left").groupBy("tick", "watermark_ms", "active_partitions").agg(
+            F.count(F.lit(1)).alias("records"), F.count_if(is_late(F.col("event_ms"), F.col("watermark_ms"))).alias("late_records")
+        )
+        out.append(per_tick.withColumn("mode", F.lit(mode)))
+    both = out[0].unionByName(out[1])
+    so_far = Window.partitionBy("mode").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
+    return both.select(
+        "mode", "tick", from_epoch_ms("watermark_ms").alias("watermark"), "active_partitions", "records",
+        F.sum("records").over(so_far).cast("bigint").alias("records_so_far"), F.col("late_records").cast("bigint"),
+    )
