@@ -19,6 +19,7 @@ CASES = [
     (jobs.product_price_change_stream, lateness.PRODUCT_PRICE_CHANGE_STREAM_SQL),
     (jobs.late_vs_total_stream, copies.LATE_VS_TOTAL_SQL),
     (jobs.click_time_sort_stream, lateness.CLICK_TIME_SORT_SQL),
+    (jobs.click_current_watermark_stream, lateness.CLICK_CURRENT_WATERMARK_SQL),
 ]
 
 

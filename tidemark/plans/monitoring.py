@@ -114,7 +114,7 @@ def idle_partition_periods(spark: SparkSession, tables_dir: str, timeout_ms: int
     last = records.select(F.max("t")).scalar()
     parts = declared_partitions(spark, tables_dir, CLICK_TOPIC).select("log_partition")
     # Distinct arrival instants per partition are enough: equal instants make no gap.
-    instants = records.groupBy("log_partition", "t").agg(F.lit(1).alias("_one")).drop("_one")
+    instants = records.join(parts, "log_partition", "left_semi").select("log_partition", "t").distinct()
     starts = parts.select("log_partition", first.alias("t"))
     seq = materialize(instants.unionByName(starts).distinct())
     with_prev = lag_by_key(

@@ -21,6 +21,7 @@ from tidemark.operators.watermarks import release_ticks
 from tidemark.operators.windows import cumulate, tumble
 from tidemark.plans.common import EVENT_THEN_ARRIVAL, TICK_MS
 from tidemark.plans.copies import jittered_copy_write
+from tidemark.plans.lateness import CLICK_CURRENT_WATERMARK_SQL
 from tidemark.plans.orders import FIRST_ORDER_PER_CUSTOMER_SQL, LATEST_ORDER_PER_CUSTOMER_SQL
 from tidemark.plans.ingest import CLICK_COLUMNS, CLICK_INGEST_SQL, decode_clicks, decode_orders
 from tidemark.session import materialize, work_dir
@@ -439,8 +440,36 @@ def click_counts_with_late_quarantine(spark: SparkSession, tables_dir: str, segm
     return click_counts_with_late_quarantine_stream(spark, tables_dir, segments)[0]
 
 
+_MARKED = (
+    "log_partition bigint, log_offset bigint, user_id int, url string, event_time timestamp, tick bigint, "
+    "watermark timestamp, is_late boolean"
+)
+
+
+def click_current_watermark_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """Every click marked, as it streams in, with the watermark in force at its tick and its lateness."""
+    replay = _replay(spark, tables_dir, "click_log", "click-current-watermark", segments)
+    parts = declared_partitions(spark, tables_dir, CLICK_TOPIC)
+    tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
+    marked_out = VersionedTable(spark, f"{replay.work}/marked", _MARKED)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        clicks = decode_clicks(batch.dropDuplicates(RECORD_ID))
+        timed = clicks.withColumn("tick", tick_of("append_ts", TICK_MS)).withColumn("event_ms", epoch_ms("event_time"))
+        marked, _ = tracker.step(timed, batch_id)
+        marked_out.write(
+            marked.select("log_partition", "log_offset", "user_id", "url", "event_time", "tick",
+                          from_epoch_ms("watermark_ms").alias("watermark"), "is_late"),
+            batch_id,
+        )
+
+    replay.run(lambda s: s.writeStream.foreachBatch(step))
+    return marked_out.all_versions()
+
+
 # Reference SQL (DuckDB) for the stream results: a stream run must end with exactly what a
 # batch pass over the whole archive computes.
 CLICK_ARCHIVE_STREAM_COPY_SQL = CLICK_INGEST_SQL
 FIRST_ORDER_PER_CUSTOMER_STREAM_SQL = FIRST_ORDER_PER_CUSTOMER_SQL
 LATEST_ORDER_PER_CUSTOMER_STREAM_SQL = LATEST_ORDER_PER_CUSTOMER_SQL
+CLICK_CURRENT_WATERMARK_STREAM_SQL = CLICK_CURRENT_WATERMARK_SQL
