@@ -14,8 +14,9 @@ EVENT_THEN_ARRIVAL = ["event_time", *ARRIVAL]
 
 # Tick of the reference arrival cadence: a watermark step every 200 ms of broker time.
 TICK_MS = 200
-# Width of the time buckets used to parallelise ordered scans within a key.
-SEQUENCE_BUCKET_MS = 60_000
+# Width of the time buckets used to parallelise ordered scans within a key. One second keeps
+# even a key holding a tenth of all rows to a sortable slice per task at large scale.
+SEQUENCE_BUCKET_MS = 1_000
 
 
 def time_bucket(col: str, width_ms: int = SEQUENCE_BUCKET_MS) -> Column:

@@ -47,11 +47,17 @@ def decode_orders(records: DataFrame) -> DataFrame:
 
 
 def click_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_clicks(read_log(spark, tables_dir, CLICK_TOPIC))
+    """Typed clicks, one row per stored record.
+
+    Copies of a stored record are identical rows, so values are decoded first and copies are
+    dropped afterwards: the shuffle then carries the narrow typed columns, not raw payloads.
+    """
+    return stored_records(decode_clicks(read_table(spark, tables_dir, "click_log")))
 
 
 def order_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_orders(read_log(spark, tables_dir, ORDER_TOPIC))
+    """Typed orders, one row per stored record (decoded before copies are dropped)."""
+    return stored_records(decode_orders(read_table(spark, tables_dir, "order_log")))
 
 
 def click_ingest_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +85,7 @@ def write_ingest(spark: SparkSession, tables_dir: str, topic: str, out_dir: str,
     the written table is registered as ``view_name`` (default: clicks / orders) and returned.
     """
     records = read_log(spark, tables_dir, topic)
-    typed = decode_clicks(records) if topic == CLICK_TOPIC else decode_orders(records)
+    typed = click_ingest(spark, tables_dir) if topic == CLICK_TOPIC else order_ingest(spark, tables_dir)
     typed.write.mode("overwrite").parquet(os.path.join(out_dir, "table"))
     quarantine_records(records, keep=["log_partition", "log_offset"]).write.mode("overwrite").parquet(
         os.path.join(out_dir, "quarantine")

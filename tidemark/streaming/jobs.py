@@ -185,7 +185,7 @@ def _window_stream(spark, tables_dir, name, segments, assign, with_delta: bool =
     parts = declared_partitions(spark, tables_dir, ORDER_TOPIC)
     tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
     open_windows = VersionedTable(spark, f"{replay.work}/open", _COUNTS)
-    emitted = VersionedTable(spark, f"{replay.work}/emitted", _DELTAS if with_delta else _COUNTS)
+    emitted = VersionedTable(spark, f"{replay.work}/emitted", _DELTAS if with_delta else _COUNTS, keep_history=True)
     last = VersionedTable(spark, f"{replay.work}/last", _COUNTS)
 
     def emit(ready: DataFrame, batch_id: int) -> None:
@@ -254,7 +254,7 @@ def late_vs_total_stream(spark: SparkSession, tables_dir: str, segments: int = D
                     work_dir(spark, "late-vs-total"), segments)
     one = spark.range(1).select(F.lit(0).cast("bigint").alias("log_partition"))
     tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", one, delay_ms=1_000, idle_ticks=0)
-    partials = VersionedTable(spark, f"{replay.work}/partials", "total_events bigint, late_events bigint")
+    partials = VersionedTable(spark, f"{replay.work}/partials", "total_events bigint, late_events bigint", keep_history=True)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         timed = batch.select(
@@ -306,7 +306,7 @@ def product_price_change_stream(spark: SparkSession, tables_dir: str, segments:
     tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
     pending = VersionedTable(spark, f"{replay.work}/pending", _PRICE_ROW)
     carry = VersionedTable(spark, f"{replay.work}/carry", _PRICE_ROW)
-    released = VersionedTable(spark, f"{replay.work}/released", _PRICE_OUT)
+    released = VersionedTable(spark, f"{replay.work}/released", _PRICE_OUT, keep_history=True)
 
     def release(candidates: DataFrame, ready_if, batch_id: int) -> None:
         candidates = materialize(candidates)
@@ -350,7 +350,7 @@ def click_time_sort_stream(spark: SparkSession, tables_dir: str, segments: int =
     parts = declared_partitions(spark, tables_dir, CLICK_TOPIC)
     tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
     pending = VersionedTable(spark, f"{replay.work}/pending", _SORT_ROW)
-    emitted = VersionedTable(spark, f"{replay.work}/emitted", _SORT_OUT)
+    emitted = VersionedTable(spark, f"{replay.work}/emitted", _SORT_OUT, keep_history=True)
     count = VersionedTable(spark, f"{replay.work}/count", "emitted bigint")
 
     def emit(rows: DataFrame, batch_id: int) -> None:
@@ -400,8 +400,8 @@ def click_counts_with_late_quarantine_stream(spark: SparkSession, tables_dir: st
     tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
     schema = "window_start timestamp, window_end timestamp, clicks bigint"
     open_windows = VersionedTable(spark, f"{replay.work}/open", schema)
-    emitted = VersionedTable(spark, f"{replay.work}/emitted", schema)
-    quarantine = VersionedTable(spark, f"{replay.work}/quarantine", _LATE_ROW)
+    emitted = VersionedTable(spark, f"{replay.work}/emitted", schema, keep_history=True)
+    quarantine = VersionedTable(spark, f"{replay.work}/quarantine", _LATE_ROW, keep_history=True)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         clicks = decode_clicks(batch.dropDuplicates(RECORD_ID))
@@ -451,7 +451,7 @@ def click_current_watermark_stream(spark: SparkSession, tables_dir: str, segment
     replay = _replay(spark, tables_dir, "click_log", "click-current-watermark", segments)
     parts = declared_partitions(spark, tables_dir, CLICK_TOPIC)
     tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
-    marked_out = VersionedTable(spark, f"{replay.work}/marked", _MARKED)
+    marked_out = VersionedTable(spark, f"{replay.work}/marked", _MARKED, keep_history=True)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         clicks = decode_clicks(batch.dropDuplicates(RECORD_ID))

@@ -33,10 +33,11 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
 class VersionedTable:
     """State or output table of a stream job, one version per micro-batch."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keep_history: bool = False):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.keep_history = keep_history
 
     def _path(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id}"
@@ -52,7 +53,17 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self._path(older[-1]))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write the version of ``batch_id``; state tables then drop versions two batches old.
+
+        The previous version stays, because a retried ``batch_id`` reads it again. Output
+        tables (``keep_history``) keep every version.
+        """
         df.write.mode("overwrite").parquet(self._path(batch_id))
+        if not self.keep_history:
+            fs, _ = _fs(self.spark, self.root)
+            for old in list_versions(self.spark, self.root):
+                if old < batch_id - 1:
+                    fs.delete(_fs(self.spark, self._path(old))[1], True)
 
     def latest(self) -> DataFrame:
         versions = list_versions(self.spark, self.root)
