@@ -146,3 +146,15 @@ def test_live_trace_matches_watermark_progress(spark, small_dir):
     assert catch_up[-1].records_so_far == ingest.click_ingest(spark, small_dir).count()
     seen = [r.watermark for r in catch_up if r.watermark is not None]
     assert seen == sorted(seen)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = rows_of(monitoring.partition_arrival_rate(spark, small_dir).collect())
+        hourly = rows_of(lateness.late_share_per_arrival_hour(spark, small_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == rows_of(monitoring.partition_arrival_rate(spark, small_dir).collect())
+    assert hourly == rows_of(lateness.late_share_per_arrival_hour(spark, small_dir).collect())

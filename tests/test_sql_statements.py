@@ -39,7 +39,7 @@ def test_every_module_has_statements():
 
 
 @pytest.mark.parametrize("fn, sql", PAIRS)
-def test_matches_reference_small(spark, small_dir, fn, sql):
+def test_matches_statement_small(spark, small_dir, fn, sql):
     assert_same_rows(fn(spark, small_dir), sql, small_dir)
 
 
@@ -51,5 +51,5 @@ MEDIUM = {
 
 
 @pytest.mark.parametrize("fn, sql", [p for p in PAIRS if p.id in MEDIUM])
-def test_matches_reference_medium(spark, medium_dir, fn, sql):
+def test_matches_statement_medium(spark, medium_dir, fn, sql):
     assert_same_rows(fn(spark, medium_dir), sql, medium_dir)

@@ -21,6 +21,11 @@ def floor_ms(ms: Column, size_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(size_ms))
 
 
+def truncate_ts(ts, unit_ms: int) -> Column:
+    """Timestamp rounded down to a whole epoch-aligned unit, independent of the session time zone."""
+    return from_epoch_ms(floor_ms(epoch_ms(ts), unit_ms))
+
+
 def tick_of(ts, period_ms: int) -> Column:
     """Arrival tick: ``floor(epoch ms / period)``."""
     return F.floor(epoch_ms(ts) / F.lit(period_ms)).cast("bigint")

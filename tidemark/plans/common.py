@@ -12,7 +12,7 @@ ARRIVAL = ["append_ts", "log_partition", "log_offset"]
 # Event-time order with ties broken by arrival.
 EVENT_THEN_ARRIVAL = ["event_time", *ARRIVAL]
 
-# Tick of the reference arrival cadence: a watermark step every 200 ms of broker time.
+# Arrival tick: a streaming reader emits a watermark every 200 ms, here measured in broker time.
 TICK_MS = 200
 # Width of the time buckets used to parallelise ordered scans within a key. One second keeps
 # even a key holding a tenth of all rows to a sortable slice per task at large scale.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import epoch_ms, from_epoch_ms, tick_of
+from tidemark.functions.timecols import epoch_ms, from_epoch_ms, tick_of, truncate_ts
 from tidemark.operators.ordering import global_position
 from tidemark.operators.prefix import running_count_before
 from tidemark.operators.watermarks import is_late, partition_states, release_ticks, tick_summary, tick_watermarks
@@ -133,7 +133,7 @@ def late_share_per_arrival_hour(spark: SparkSession, tables_dir: str) -> DataFra
     """Lateness per UTC hour of arrival, with the deepest lateness seen."""
     rows = clicks_with_watermark(spark, tables_dir)
     behind = F.when(F.col("is_late"), F.col("watermark_ms") - F.col("event_ms"))
-    agg = rows.groupBy(F.date_trunc("hour", "append_ts").alias("arrival_hour")).agg(
+    agg = rows.groupBy(truncate_ts("append_ts", 3_600_000).alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("total_events"), F.count_if("is_late").alias("late_events"), F.max(behind).alias("max_behind_ms")
     )
     return agg.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import epoch_ms
+from tidemark.functions.timecols import epoch_ms, truncate_ts
 from tidemark.operators.prefix import running_max
 from tidemark.operators.sequence import lag_by_key
 from tidemark.plans.common import ARRIVAL
@@ -24,8 +24,8 @@ def partition_arrival_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = both_topics(spark, tables_dir).select(
         "topic",
         "log_partition",
-        F.date_trunc("minute", "append_ts").alias("arrival_minute"),
-        F.date_trunc("second", "append_ts").alias("_second"),
+        truncate_ts("append_ts", 60_000).alias("arrival_minute"),
+        truncate_ts("append_ts", 1_000).alias("_second"),
         F.coalesce(F.octet_length("payload"), F.lit(0)).alias("_bytes"),
     )
     per_second = records.groupBy("topic", "log_partition", "arrival_minute", "_second").agg(
