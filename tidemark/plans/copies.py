@@ -111,8 +111,10 @@ def late_vs_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_count_first_thousand(spark: SparkSession, tables_dir: str, first_n: int = 1000) -> DataFrame:
     """Late events among the first ``first_n`` records of the jittered copy; no row when none."""
-    copy = jittered_copy_write(spark, tables_dir).where(F.col("out_offset") < first_n)
-    rows = copy_lateness(copy, live_tick())
+    # The first n records of the copy are the first n clicks by arrival: a top-n (merged from
+    # per-partition top-n lists) instead of numbering the whole table.
+    first = click_ingest(spark, tables_dir).orderBy(*ARRIVAL).limit(first_n)
+    rows = copy_lateness(jittered_copy(first), live_tick())
     counted = rows.agg(F.count_if("is_late").cast("bigint").alias("late_events"))
     return counted.where(F.col("late_events") > 0)
 
