@@ -88,7 +88,8 @@ def tick_watermarks(
     variants in one pass. ``query_ticks`` (column ``tick``) defaults to the input ticks.
 
     Returns ``[idle_ticks,] tick, min_ms, watermark_ms, active_partitions`` where ``min_ms``
-    is ``m_k`` and ``watermark_ms`` is ``W_k``. Ticks before the first input tick get NULL.
+    is ``m_k`` and ``watermark_ms`` is ``W_k``. Ticks before the first input tick are left
+    out (no watermark exists there); callers attach the result with a left join.
 
     Incremental use (one micro-batch at a time): ``summary`` holds the batch's cells plus each
     partition's last earlier cell carrying its running maximum, ``first_tick`` the first
@@ -116,9 +117,10 @@ def tick_watermarks(
     cells = ev.join(declared, "_p", "left_semi")
 
     by_part = Window.partitionBy("_to", "_p").orderBy("tick")
-    valued = cells.withColumn("_to", to_col).select(
+    ordered = cells.withColumn("_to", to_col).select(
         "_to",
         "_p",
+        "tick",
         (F.col("tick") + 1).alias("_s"),
         F.least(
             F.coalesce(F.lead("tick").over(by_part) + 1, F.lit(_FAR)),
@@ -126,11 +128,14 @@ def tick_watermarks(
             last + 1,
         ).alias("_e"),
         F.max("_mx").over(by_part.rowsBetween(Window.unboundedPreceding, 0)).alias("_v"),
+        F.row_number().over(by_part).alias("_rn"),
     )
-    first_row = cells.groupBy("_p").agg(F.min("tick").alias("_f"))
+    valued = ordered.select("_to", "_p", "_s", "_e", "_v")
+    # A partition's first cell comes out of the same ordered window: no separate aggregate.
+    first_row = ordered.where(F.col("_rn") == 1).select("_to", "_p", F.col("tick").alias("_f"))
     unseen = (
-        declared.join(first_row, "_p", "left")
-        .withColumn("_to", to_col)
+        declared.withColumn("_to", to_col)
+        .join(first_row, ["_to", "_p"], "left")
         .select(
             "_to",
             "_p",
@@ -165,10 +170,13 @@ def tick_watermarks(
         segments.select("_to", F.col("_e").alias("tick"))
     )
     low = F.greatest(first, F.lit(int(from_tick))) if from_tick is not None else first
+    # Requested ticks are flagged rather than joined back at the end.
     probes = (
-        bounds.unionByName(qt.withColumn("_to", to_col))
+        bounds.withColumn("_q", F.lit(False))
+        .unionByName(qt.withColumn("_to", to_col).withColumn("_q", F.lit(True)))
         .where((F.col("tick") >= low) & (F.col("tick") <= last))
-        .distinct()
+        .groupBy("_to", "tick")
+        .agg(F.max("_q").alias("_q"))
     )
     top_level = F.length(F.bin(F.when(F.col("_to") > 0, F.col("_to")).otherwise(last - first + 1))) - 1
     lookups = (
@@ -176,7 +184,11 @@ def tick_watermarks(
         .withColumn("_i", F.expr("shiftright(tick, _l)"))
         .join(blocks, ["_to", "_l", "_i"], "left")
         .groupBy("_to", "tick")
-        .agg(F.min("_bv").alias("_m"), F.coalesce(F.sum("_bn"), F.lit(0)).cast("int").alias("active_partitions"))
+        .agg(
+            F.min("_bv").alias("_m"),
+            F.coalesce(F.sum("_bn"), F.lit(0)).cast("int").alias("active_partitions"),
+            F.max("_q").alias("_q"),
+        )
     )
     m = lookups.withColumn(
         "min_ms", F.when(F.col("_m") == F.lit(_NO_WATERMARK), F.lit(None)).otherwise(F.col("_m") - F.lit(delay_ms))
@@ -185,8 +197,8 @@ def tick_watermarks(
     if carry_ms is not None:
         progressed = progressed.withColumn("watermark_ms", F.greatest(F.col("watermark_ms"), F.lit(carry_ms).cast("bigint")))
 
-    out = qt.withColumn("_to", to_col).join(progressed, ["_to", "tick"], "left")
-    out = out.select(
+    # Ticks before the first input tick are not evaluated; callers join with a left join.
+    out = progressed.where(F.col("_q")).select(
         F.col("_to").alias("idle_ticks"), "tick", F.col("min_ms").cast("bigint"), F.col("watermark_ms").cast("bigint"),
         F.coalesce(F.col("active_partitions"), F.lit(0)).alias("active_partitions"),
     )
