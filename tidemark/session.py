@@ -74,4 +74,19 @@ def materialize(df, name: str = "table"):
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
+    _MATERIALIZED.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_MATERIALIZED: list[str] = []
+
+
+def release_materialized(spark: SparkSession) -> int:
+    """Delete the folders :func:`materialize` wrote in this process; call once results are consumed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _MATERIALIZED:
+        path = jvm.org.apache.hadoop.fs.Path(_MATERIALIZED.pop())
+        removed += bool(path.getFileSystem(conf).delete(path, True))
+    return removed
