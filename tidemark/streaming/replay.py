@@ -39,6 +39,3 @@ def read_segments(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
         .drop("chunk")
     )
 
-
-def segment_count(records: DataFrame) -> int:
-    return records.select(F.max("chunk")).first()[0] + 1
