@@ -27,6 +27,7 @@ class TickWatermarkTracker:
         self.delay_ms = delay_ms
         self.idle_ticks = idle_ticks
         self.part_col = part_col
+        self.reached: int | None = None
         self.cells = VersionedTable(spark, f"{root}/cells", f"{part_col} bigint, tick bigint, max_ms bigint")
         self.scalars = VersionedTable(spark, f"{root}/scalars", "first_tick bigint, watermark_ms bigint")
 
@@ -56,13 +57,16 @@ class TickWatermarkTracker:
             combined.where(F.col("max_ms").isNotNull()).groupBy(p).agg(F.max("tick").alias("tick"), F.max("max_ms").alias("max_ms")),
             batch_id,
         )
+        self.reached = reached if reached is not None else carry
         self.scalars.write(
-            self.spark.createDataFrame([(first, reached if reached is not None else carry)], "first_tick bigint, watermark_ms bigint"),
-            batch_id,
+            self.spark.createDataFrame([(first, self.reached)], "first_tick bigint, watermark_ms bigint"), batch_id
         )
         marked = rows.join(wm, "tick", "left").withColumn("is_late", is_late(F.col("event_ms"), F.col("watermark_ms")))
         return marked, wm
 
     def final_watermark(self) -> int | None:
+        """The watermark reached by the latest batch (kept in memory after a step, else read back)."""
+        if self.reached is not None:
+            return self.reached
         row = self.scalars.latest().first()
         return None if row is None else row["watermark_ms"]
