@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms, from_epoch_ms, tick_of
-from tidemark.operators.sequence import first_by_key, last_by_key
+from tidemark.operators.ordering import global_position
+from tidemark.operators.sequence import first_by_key, lag_by_key, last_by_key
 from tidemark.operators.watermarks import release_ticks
 from tidemark.operators.windows import cumulate, tumble
-from tidemark.plans.common import EVENT_THEN_ARRIVAL, TICK_MS
+from tidemark.plans.common import EVENT_THEN_ARRIVAL, TICK_MS, time_bucket
 from tidemark.plans.copies import jittered_copy_write
 from tidemark.plans.lateness import CLICK_CURRENT_WATERMARK_SQL
 from tidemark.plans.orders import FIRST_ORDER_PER_CUSTOMER_SQL, LATEST_ORDER_PER_CUSTOMER_SQL
@@ -163,8 +164,8 @@ def _delta(emitted: DataFrame, last: DataFrame) -> DataFrame:
     """
     prior = last.select("window_end", "order_count", F.lit(True).alias("_prior"))
     seq = emitted.select("window_end", "order_count", F.lit(False).alias("_prior")).unionByName(prior)
-    order = Window.orderBy("window_end")
-    with_prev = seq.withColumn("previous_count", F.lag("order_count", 1).over(order))
+    with_prev = lag_by_key(seq, [], ["window_end"], {"order_count": "previous_count"},
+                           F.floor(epoch_ms("window_end") / F.lit(3_600_000)).cast("bigint"))
     return with_prev.where(~F.col("_prior")).select(
         from_epoch_ms(epoch_ms("window_end") - 1).alias("window_time"), "order_count", "previous_count",
         (F.col("order_count") - F.col("previous_count")).alias("diff"), "window_end",
@@ -284,8 +285,9 @@ def _release_prices(ready: DataFrame, carry: DataFrame) -> tuple[DataFrame, Data
     """Previous price per product for rows released in event-time order, and the new carry."""
     prior = carry.select("product_id", "event_time", "append_ts", "log_partition", "log_offset", "price", F.lit(True).alias("_prior"))
     seq = ready.select("product_id", "event_time", "append_ts", "log_partition", "log_offset", "price", F.lit(False).alias("_prior"))
-    order = Window.partitionBy("product_id").orderBy(*EVENT_THEN_ARRIVAL)
-    both = seq.unionByName(prior).withColumn("previous_price", F.lag("price", 1).over(order))
+    # The carried row is each product's previous release, earlier than everything released now.
+    both = lag_by_key(seq.unionByName(prior), ["product_id"], EVENT_THEN_ARRIVAL, {"price": "previous_price"},
+                      time_bucket("event_time"))
     out = both.where(~F.col("_prior")).select(
         "log_partition", "log_offset", "event_time", "product_id", "price", "previous_price",
         (F.col("price") - F.col("previous_price")).alias("diff"),
@@ -356,8 +358,11 @@ def click_time_sort_stream(spark: SparkSession, tables_dir: str, segments: int =
     def emit(rows: DataFrame, batch_id: int) -> None:
         before = count.before(batch_id).first()
         base = 0 if before is None else before["emitted"]
-        order = Window.orderBy(F.col("release_tick").asc_nulls_last(), *EVENT_THEN_ARRIVAL)
-        out = rows.withColumn("position", F.row_number().over(order) - 1 + F.lit(base))
+        # Rows of one emission share release ticks (or all wait for the flush), so release
+        # tick, else event second, orders them in buckets numbered in parallel.
+        bucket = F.coalesce(F.col("release_tick"), F.floor(F.col("event_ms") / 1000)).cast("bigint")
+        out = global_position(rows, ["release_tick", *EVENT_THEN_ARRIVAL], bucket, "position")
+        out = out.withColumn("position", F.col("position") + F.lit(base))
         out = materialize(out.select(*[c.split()[0] for c in _SORT_OUT.split(", ")]))
         emitted.write(out, batch_id)
         n = out.count()
