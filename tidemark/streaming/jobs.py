@@ -395,7 +395,9 @@ _LATE_ROW = (
 )
 
 
-def click_counts_with_late_quarantine_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS):
+def click_counts_with_late_quarantine_stream(
+    spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS
+) -> tuple[DataFrame, DataFrame]:
     """Insert-only per-minute click counts; late clicks go to a quarantine table, once each.
 
     Returns ``(counts, quarantine)``.
