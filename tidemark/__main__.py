@@ -34,7 +34,10 @@ def jobs() -> dict:
             if attr.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != name:
                 continue
             signature = inspect.signature(fn)
-            if list(signature.parameters)[:2] == ["spark", "tables_dir"] and str(signature.return_annotation) == "DataFrame":
+            params = list(signature.parameters.values())
+            optional_rest = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            takes_tables = [p.name for p in params[:2]] == ["spark", "tables_dir"]
+            if takes_tables and optional_rest and str(signature.return_annotation) == "DataFrame":
                 found.setdefault(attr, fn)
     return found
 
