@@ -20,6 +20,7 @@ CASES = [
     (jobs.late_vs_total_stream, copies.LATE_VS_TOTAL_SQL),
     (jobs.click_time_sort_stream, lateness.CLICK_TIME_SORT_SQL),
     (jobs.click_current_watermark_stream, lateness.CLICK_CURRENT_WATERMARK_SQL),
+    (jobs.order_upsert_latest_stream, orders.ORDER_UPSERT_LATEST_SQL),
 ]
 
 
@@ -40,3 +41,9 @@ def test_stream_sort_refuses_other_keys(spark):
     with pytest.raises(ValueError):
         jobs.refuse_unordered_sort(stream, "timestamp", ["value"])
     jobs.refuse_unordered_sort(stream, "timestamp", ["timestamp"])
+
+
+def test_reapplying_a_batch_leaves_the_upsert_target_unchanged(spark, small_dir):
+    once = orders.order_upsert_latest(spark, small_dir)
+    twice = jobs.replace_by_key(once, once, ["order_id"])
+    assert sorted(once.collect()) == sorted(twice.collect())

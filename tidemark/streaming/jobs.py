@@ -23,7 +23,13 @@ from tidemark.operators.windows import cumulate, tumble
 from tidemark.plans.common import EVENT_THEN_ARRIVAL, TICK_MS, time_bucket
 from tidemark.plans.copies import jittered_copy_write
 from tidemark.plans.lateness import CLICK_CURRENT_WATERMARK_SQL
-from tidemark.plans.orders import FIRST_ORDER_PER_CUSTOMER_SQL, LATEST_ORDER_PER_CUSTOMER_SQL
+from tidemark.plans.orders import (
+    FIRST_ORDER_PER_CUSTOMER_SQL,
+    LATEST_ORDER_PER_CUSTOMER_SQL,
+    ORDER_UPSERT_LATEST_SQL,
+    UPSERT_COLUMNS,
+    version_order,
+)
 from tidemark.plans.ingest import CLICK_COLUMNS, CLICK_INGEST_SQL, decode_clicks, decode_orders
 from tidemark.session import materialize, work_dir
 from tidemark.sources.logs import CLICK_TOPIC, ORDER_TOPIC, RECORD_ID, declared_partitions, read_table
@@ -146,6 +152,44 @@ def order_counts_5s_updating_stream(spark: SparkSession, tables_dir: str, segmen
     return target.latest()
 
 
+_UPSERT_SCHEMA = (
+    "order_id string, customer_id int, product_id string, price double, event_time timestamp, "
+    "log_partition bigint, log_offset bigint, versions bigint"
+)
+
+
+def replace_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Upsert: rows of ``updates`` replace the target's rows with the same key; others stay."""
+    return target.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*target.columns))
+
+
+def order_upsert_latest_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """Merge order records into a table keyed by order id, keeping each order's latest version.
+
+    Spark's state store keeps, per order id, the latest version (``max_by``) and the number of
+    stored records; each micro-batch's updated rows replace the target's rows by key, so
+    re-running a batch leaves the table unchanged.
+    """
+    replay = _replay(spark, tables_dir, "order_log", "order-upsert-latest", segments)
+    target = VersionedTable(spark, f"{replay.work}/target", _UPSERT_SCHEMA)
+
+    def build(stream: DataFrame):
+        once = stream.withWatermark("append_ts", "1 minute").dropDuplicatesWithinWatermark(RECORD_ID)
+        orders = decode_orders(once).where(F.col("order_id").isNotNull())
+        latest = orders.groupBy("order_id").agg(
+            F.max_by(F.struct(*UPSERT_COLUMNS), F.struct(*version_order())).alias("_row"),
+            F.count(F.lit(1)).alias("versions"),
+        ).select(*[F.col("_row").getField(c).alias(c) for c in UPSERT_COLUMNS], "versions")
+
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            target.write(replace_by_key(target.before(batch_id), batch, ["order_id"]), batch_id)
+
+        return latest.writeStream.outputMode("update").foreachBatch(upsert)
+
+    replay.run(build)
+    return target.latest()
+
+
 # ------------------------------------------------------ jobs on the log's tick watermark
 
 
@@ -480,3 +524,4 @@ CLICK_ARCHIVE_STREAM_COPY_SQL = CLICK_INGEST_SQL
 FIRST_ORDER_PER_CUSTOMER_STREAM_SQL = FIRST_ORDER_PER_CUSTOMER_SQL
 LATEST_ORDER_PER_CUSTOMER_STREAM_SQL = LATEST_ORDER_PER_CUSTOMER_SQL
 CLICK_CURRENT_WATERMARK_STREAM_SQL = CLICK_CURRENT_WATERMARK_SQL
+ORDER_UPSERT_LATEST_STREAM_SQL = ORDER_UPSERT_LATEST_SQL
