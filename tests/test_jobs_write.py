@@ -74,3 +74,19 @@ BATCH_TWINS = [
 @pytest.mark.parametrize("fn, sql", BATCH_TWINS, ids=[b[0].__name__ for b in BATCH_TWINS])
 def test_batch_twins_of_stream_results(spark, small_dir, fn, sql):
     assert_same_rows(fn(spark, small_dir), sql, small_dir)
+
+
+JOBS = [
+    (ingest.run_click_ingest, ingest.CLICK_INGEST_SQL),
+    (ingest.run_order_ingest, ingest.ORDER_INGEST_SQL),
+    (copies.run_jittered_copy, copies.JITTERED_COPY_WRITE_SQL),
+    (copies.run_pinned_copy, copies.PINNED_COPY_WRITE_SQL),
+    (copies.run_click_json_export, copies.CLICK_JSON_EXPORT_SQL),
+    (copies.run_click_repartition, copies.CLICK_REPARTITION_BY_USER_SQL),
+    (positions.run_scan_from_committed_offsets, positions.SCAN_FROM_COMMITTED_OFFSETS_SQL),
+]
+
+
+@pytest.mark.parametrize("fn, sql", JOBS, ids=[j[0].__name__ for j in JOBS])
+def test_writing_jobs_return_their_rows(spark, small_dir, fn, sql):
+    assert_same_rows(fn(spark, small_dir), sql, small_dir)

@@ -374,3 +374,76 @@ SELECT CAST(T AS INTEGER) AS idle_timeout_s, out_offset, event_time, epoch_ms(CA
          (SELECT min(w2.tick) FROM wm w2 WHERE w2.T = x.T AND w2.tick >= x.tick AND w2.wm >= x.ems) END AS release_tick
 FROM x
 """
+
+
+def _written(spark: SparkSession, name: str, copy: DataFrame, to_records) -> tuple[DataFrame, str]:
+    """Write a computed copy once as a JSON log and return the copy read from its written form."""
+    from tidemark.session import work_dir
+
+    base = work_dir(spark, name)
+    copy = materialize(copy)
+    write_log_as_json(to_records(copy), f"{base}/log")
+    return copy, f"{base}/log"
+
+
+def run_jittered_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The jittered copy job: write the one-partition JSON log (record time = shifted time)."""
+    copy, _ = _written(
+        spark, "jittered-copy", jittered_copy_write(spark, tables_dir),
+        lambda c: as_log_records(c, F.lit(0), "out_offset", F.lit(None).cast("string"), json_object("user_id", "url"),
+                                 "record_ts", "arrival_ts"),
+    )
+    return copy
+
+
+def run_pinned_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pinned copy job: write keyed JSON records to a two-partition log, one partition used."""
+    copy, _ = _written(
+        spark, "pinned-copy", pinned_copy_write(spark, tables_dir),
+        lambda c: as_log_records(c, F.col("out_partition"), "out_offset", F.col("record_key"), F.col("record_value"),
+                                 "record_ts", "arrival_ts"),
+    )
+    return copy
+
+
+def run_click_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export job: write keyed JSON records, read the folder back and check the round trip.
+
+    Decoding the written values with the ingest rules and taking the record timestamp as event
+    time must give back the clicks; the job fails otherwise.
+    """
+    from tidemark.plans.ingest import decode_clicks
+
+    export, path = _written(
+        spark, "click-json-export", click_json_export(spark, tables_dir),
+        lambda c: as_log_records(c, F.col("log_partition"), "log_offset", F.col("record_key"), F.col("record_value"),
+                                 "record_ts", "record_ts"),
+    )
+    key = ["log_partition", "log_offset"]
+    values = ["click_id", "user_id", "url", "event_time"]
+    back = decode_clicks(read_json_log(spark, path)).select(*key, *[F.col(c).alias(f"back_{c}") for c in values])
+    original = click_ingest(spark, tables_dir).select(*key, *values, F.lit(True).alias("_present"))
+    # Records are unique by position, so a full outer join on it pairs every record with its copy.
+    paired = original.join(back.withColumn("_back", F.lit(True)), key, "full_outer")
+    same = F.col("_present").eqNullSafe(F.col("_back"))
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"back_{c}"))
+    differences = paired.where(~same).limit(1).count()
+    if differences:
+        raise RuntimeError(f"the exported click records do not read back as the clicks ({path})")
+    return export
+
+
+def run_click_repartition(spark: SparkSession, tables_dir: str, n: int = REPARTITION_COUNT) -> DataFrame:
+    """The re-keying job: write the keyed log with one folder per output partition."""
+    from tidemark.session import work_dir
+
+    routed = materialize(click_repartition_by_user(spark, tables_dir, n))
+    clicks = click_ingest(spark, tables_dir).select("log_partition", "log_offset", "click_id", "user_id", "url", "append_ts")
+    full = routed.join(clicks, ["log_partition", "log_offset"])
+    write_log_as_json(
+        as_log_records(full, F.col("out_partition"), "out_offset", F.col("record_key"), json_object("click_id", "user_id", "url"),
+                       "record_ts", "append_ts"),
+        work_dir(spark, "click-repartition"),
+    )
+    return routed

@@ -86,6 +86,7 @@ def write_ingest(spark: SparkSession, tables_dir: str, topic: str, out_dir: str,
     """
     records = read_log(spark, tables_dir, topic)
     typed = click_ingest(spark, tables_dir) if topic == CLICK_TOPIC else order_ingest(spark, tables_dir)
+    # The declared, all-nullable schema is applied on read: decoding never infers types.
     typed.write.mode("overwrite").parquet(os.path.join(out_dir, "table"))
     quarantine_records(records, keep=["log_partition", "log_offset"]).write.mode("overwrite").parquet(
         os.path.join(out_dir, "quarantine")
@@ -245,3 +246,17 @@ WHERE NOT coalesce(json_type(CASE WHEN json_valid(payload) THEN payload END) = '
 
 CLICK_QUARANTINE_SQL = _quarantine_sql("click_log")
 ORDER_QUARANTINE_SQL = _quarantine_sql("order_log")
+
+
+def run_click_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click ingest job: typed table and quarantine written, table registered as ``clicks``."""
+    from tidemark.session import work_dir
+
+    return write_ingest(spark, tables_dir, CLICK_TOPIC, work_dir(spark, "click-ingest"), "clicks")
+
+
+def run_order_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order ingest job: typed table and quarantine written, table registered as ``orders``."""
+    from tidemark.session import work_dir
+
+    return write_ingest(spark, tables_dir, ORDER_TOPIC, work_dir(spark, "order-ingest"), "orders")

@@ -175,3 +175,12 @@ SELECT g.group_id, g.topic, g.log_partition, last_commit_ts, committed_offset,
 FROM g LEFT JOIN e ON g.topic = e.topic AND g.log_partition = e.log_partition
 LEFT JOIN p ON g.topic = p.topic AND g.log_partition = p.log_partition
 """
+
+
+def run_scan_from_committed_offsets(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """The resume job: read from the group's last commits, store the records, then commit anew."""
+    from tidemark.session import work_dir
+
+    out = work_dir(spark, "resume-" + group)
+    resume_and_commit(spark, tables_dir, out, group)
+    return spark.read.parquet(os.path.join(out, "records"))
