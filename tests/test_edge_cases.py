@@ -175,3 +175,13 @@ def test_md5_bucket_matches_python(spark):
     got = {r.k: r.b for r in df.select("k", md5_bucket(F.col("k"), 6).alias("b")).collect()}
     want = {k: int(hashlib.md5(k.encode()).hexdigest()[:8], 16) % 6 for k in keys}
     assert got == want
+
+
+def test_unicode_escapes_decode_to_the_raw_text(spark):
+    # Made-up payloads: the same URL written raw, with \u escapes and with a surrogate pair.
+    values = ['{"b":"/café/\U0001F600"}', '{"b":"/caf\\u00e9/\\ud83d\\ude00"}', '{"b":"/CAF\\u00c9/ "}']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "log_offset int, payload string")
+    got = {r.log_offset: r.b for r in decode_records(df, AB, keep=["log_offset"]).collect()}
+    assert got[0] == got[1] == "/café/\U0001F600"
+    paths = df.sparkSession.createDataFrame([(got[0],), (got[2],)], "url string").select(url_path(F.col("url")).alias("p"))
+    assert sorted(r.p for r in paths.collect()) == ["/café", "/café/\U0001F600"]
