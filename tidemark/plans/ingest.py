@@ -101,19 +101,21 @@ def payload_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame
     parts = read_table(spark, tables_dir, "log_partitions").select("topic", "log_partition").dropDuplicates()
     reports = []
     for topic, table, fields in (("web-clicks", "click_log", CLICK_FIELDS), ("shop-orders", "order_log", ORDER_FIELDS)):
-        records = with_parsed_value(stored_records(read_table(spark, tables_dir, table)))
+        # Per-record flags are computed before copies are dropped, so only the flags are shuffled.
+        records = with_parsed_value(read_table(spark, tables_dir, table))
         type_error, missing = field_checks(fields)
         obj = F.col("_is_object")
-        flags = records.select(
+        flags = stored_records(records.select(
             F.lit(topic).alias("topic"),
             "log_partition",
+            "log_offset",
             F.col("payload").isNull().alias("_null"),
             (F.col("payload").isNotNull() & ~obj).alias("_not_obj"),
             obj.alias("_obj"),
             (obj & type_error).alias("_type_err"),
             (obj & missing).alias("_missing"),
             F.col("create_ts").isNull().alias("_null_ts"),
-        )
+        ))
         reports.append(
             flags.groupBy("topic", "log_partition").agg(
                 F.count(F.lit(1)).alias("records"),

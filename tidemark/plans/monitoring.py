@@ -16,17 +16,32 @@ from tidemark.operators.sequence import lag_by_key
 from tidemark.plans.common import ARRIVAL
 from tidemark.plans.ingest import CLICK_INGEST_SQL, click_ingest
 from tidemark.session import materialize
-from tidemark.sources.logs import CLICK_TOPIC, both_topics, declared_partitions, read_log
+from tidemark.sources.logs import (
+    CLICK_TOPIC,
+    TOPIC_TABLES,
+    both_topics,
+    declared_partitions,
+    read_log,
+    read_table,
+    stored_records,
+)
 
 
 def partition_arrival_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, payload bytes and busiest second per topic partition and arrival minute."""
-    records = both_topics(spark, tables_dir).select(
+    # Payload sizes are taken before copies are dropped, so the payloads are never shuffled.
+    parts = []
+    for topic, table in TOPIC_TABLES.items():
+        parts.append(stored_records(read_table(spark, tables_dir, table).select(
+            F.lit(topic).alias("topic"), "log_partition", "log_offset", "append_ts",
+            F.coalesce(F.octet_length("payload"), F.lit(0)).alias("_bytes"),
+        )))
+    records = parts[0].unionByName(parts[1]).select(
         "topic",
         "log_partition",
         truncate_ts("append_ts", 60_000).alias("arrival_minute"),
         truncate_ts("append_ts", 1_000).alias("_second"),
-        F.coalesce(F.octet_length("payload"), F.lit(0)).alias("_bytes"),
+        "_bytes",
     )
     per_second = records.groupBy("topic", "log_partition", "arrival_minute", "_second").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_bytes").alias("_b")
