@@ -197,7 +197,7 @@ def _tracked_orders(batch: DataFrame, tracker: TickWatermarkTracker, batch_id: i
     orders = decode_orders(batch.dropDuplicates(RECORD_ID))
     timed = orders.withColumn("tick", tick_of("append_ts", TICK_MS)).withColumn("event_ms", epoch_ms("event_time"))
     marked, wm = tracker.step(timed, batch_id)
-    return materialize(marked), wm
+    return marked, wm
 
 
 def _delta(emitted: DataFrame, last: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ class TickWatermarkTracker:
         span = batch.agg(F.min("tick").alias("lo"), F.min(F.when(F.col("max_ms").isNotNull(), F.col("tick"))).alias("f")).first()
         first = prev["first_tick"] if prev is not None and prev["first_tick"] is not None else span["f"]
         carry = prev["watermark_ms"] if prev is not None else None
-        combined = materialize(batch.unionByName(self.cells.before(batch_id)))
+        combined = batch.unionByName(self.cells.before(batch_id))
         if first is None:
             wm = batch.select("tick").distinct().withColumn("watermark_ms", F.lit(carry).cast("bigint"))
         else:
