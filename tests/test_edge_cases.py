@@ -185,3 +185,17 @@ def test_unicode_escapes_decode_to_the_raw_text(spark):
     assert got[0] == got[1] == "/café/\U0001F600"
     paths = df.sparkSession.createDataFrame([(got[0],), (got[2],)], "url string").select(url_path(F.col("url")).alias("p"))
     assert sorted(r.p for r in paths.collect()) == ["/café", "/café/\U0001F600"]
+
+
+def test_start_offsets_pushed_down_or_joined(spark):
+    from tidemark.plans.positions import PUSHDOWN_PARTITIONS, from_offsets
+
+    # A made-up log of many partitions, five records each.
+    parts = PUSHDOWN_PARTITIONS + 4
+    log = spark.range(parts * 5).select((F.col("id") % parts).alias("log_partition"), (F.col("id") / parts).cast("long").alias("log_offset"))
+    few = spark.createDataFrame([(0, 3), (1, 0)], "log_partition long, start long")
+    many = spark.range(parts).select(F.col("id").alias("log_partition"), F.lit(4).cast("long").alias("start"))
+    assert sorted((r.log_partition, r.log_offset) for r in from_offsets(log, few, "start").collect()) == [
+        (0, 3), (0, 4), (1, 0), (1, 1), (1, 2), (1, 3), (1, 4)
+    ]
+    assert from_offsets(log, many, "start").count() == parts

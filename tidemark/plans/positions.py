@@ -15,7 +15,29 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms
 from tidemark.plans.ingest import CLICK_INGEST_SQL, clicks_with_flag, decode_clicks
-from tidemark.sources.logs import CLICK_TOPIC, TOPIC_TABLES, declared_partitions, read_log, read_table
+from tidemark.sources.logs import CLICK_TOPIC, TOPIC_TABLES, declared_partitions, read_log, read_table, stored_records
+
+
+# Up to this many partitions, start offsets become a predicate the Parquet scan can push down
+# (row groups wholly before a start offset are skipped); beyond it they are joined.
+PUSHDOWN_PARTITIONS = 256
+
+
+def from_offsets(log: DataFrame, starts: DataFrame, offset_col: str) -> DataFrame:
+    """Rows of ``log`` at or after their partition's start offset; partitions without one are dropped.
+
+    ``starts`` has one row per partition (topic metadata), so it is read on the driver only
+    when it is small, to build the pushed-down predicate; otherwise it is joined.
+    """
+    rows = starts.select("log_partition", offset_col).limit(PUSHDOWN_PARTITIONS + 1).collect()
+    if len(rows) <= PUSHDOWN_PARTITIONS:
+        keep = F.lit(False)
+        for part, start in rows:
+            if part is not None and start is not None:
+                keep = keep | ((F.col("log_partition") == F.lit(part)) & (F.col("log_offset") >= F.lit(start)))
+        return log.where(keep)
+    joined = log.join(starts.select("log_partition", F.col(offset_col).alias("_start")), "log_partition")
+    return joined.where(F.col("log_offset") >= F.col("_start")).drop("_start")
 
 
 def latest_start_offsets(records: DataFrame, start_at_ms) -> DataFrame:
@@ -39,8 +61,8 @@ def scan_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     starts = latest_start_offsets(records, start_at).join(
         declared_partitions(spark, tables_dir, CLICK_TOPIC).select("log_partition"), "log_partition", "left_semi"
     )
-    kept = records.join(starts, "log_partition").where(F.col("log_offset") >= F.col("start_offset"))
-    return decode_clicks(kept.drop("start_offset"))
+    kept = from_offsets(read_table(spark, tables_dir, "click_log"), starts, "start_offset")
+    return stored_records(decode_clicks(kept))
 
 
 DEFAULT_GROUP = "late-monitor"
@@ -65,10 +87,9 @@ def resume_offsets(spark: SparkSession, tables_dir: str, group: str, topic: str)
 
 def scan_from_committed_offsets(spark: SparkSession, tables_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Click records a restarted consumer group reads, decodable or not."""
-    records = read_log(spark, tables_dir, CLICK_TOPIC)
     resume = resume_offsets(spark, tables_dir, group, CLICK_TOPIC)
-    kept = records.join(resume, "log_partition").where(F.col("log_offset") >= F.col("resume_offset"))
-    return clicks_with_flag(kept.drop("resume_offset"))
+    kept = from_offsets(read_table(spark, tables_dir, "click_log"), resume, "resume_offset")
+    return stored_records(clicks_with_flag(kept))
 
 
 def resume_and_commit(spark: SparkSession, tables_dir: str, out_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
