@@ -81,17 +81,22 @@ def quarantine(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
 def write_ingest(spark: SparkSession, tables_dir: str, topic: str, out_dir: str, view_name: str | None = None) -> DataFrame:
     """Run the ingest job for ``topic``: write the typed table and the quarantine.
 
-    The typed table goes to ``out_dir/table`` and the quarantine to ``out_dir/quarantine``;
-    the written table is registered as ``view_name`` (default: clicks / orders) and returned.
+    The typed table goes to ``out_dir/table``, partitioned by the UTC date of arrival so that
+    later jobs reading a time range prune whole days, and the quarantine to
+    ``out_dir/quarantine``. The written table is registered as ``view_name`` (default: clicks /
+    orders) and returned with its declared columns.
     """
     records = read_log(spark, tables_dir, topic)
     typed = click_ingest(spark, tables_dir) if topic == CLICK_TOPIC else order_ingest(spark, tables_dir)
     # The declared, all-nullable schema is applied on read: decoding never infers types.
-    typed.write.mode("overwrite").parquet(os.path.join(out_dir, "table"))
+    arrival_day = F.floor(F.unix_millis("append_ts") / 86_400_000).cast("int")
+    dated = typed.withColumn("arrival_date", F.date_from_unix_date(arrival_day))
+    dated.write.mode("overwrite").partitionBy("arrival_date").parquet(os.path.join(out_dir, "table"))
     quarantine_records(records, keep=["log_partition", "log_offset"]).write.mode("overwrite").parquet(
         os.path.join(out_dir, "quarantine")
     )
-    written = spark.read.parquet(os.path.join(out_dir, "table"))
+    columns = CLICK_COLUMNS if topic == CLICK_TOPIC else ORDER_COLUMNS
+    written = spark.read.parquet(os.path.join(out_dir, "table")).select(*columns)
     written.createOrReplaceTempView(view_name or ("clicks" if topic == CLICK_TOPIC else "orders"))
     return written
 
