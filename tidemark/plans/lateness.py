@@ -65,13 +65,21 @@ def on_time_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders_with_watermark(spark, tables_dir).where(F.col("event_time").isNotNull() & ~F.col("is_late"))
 
 
+def watermark_progress(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """A decoded table's watermark and number of active partitions per tick holding input."""
+    summary = tick_summary(with_ticks(rows))
+    wm = tick_watermarks(summary, partitions, delay_ms=DELAY_MS, idle_ticks=_ticks(IDLE_TIMEOUT_MS))
+    return wm.select("tick", from_epoch_ms("watermark_ms").alias("watermark"), "active_partitions")
+
+
 def click_watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The click table's watermark and number of active partitions per tick holding input."""
-    summary = tick_summary(with_ticks(click_ingest(spark, tables_dir)))
-    wm = tick_watermarks(
-        summary, declared_partitions(spark, tables_dir, CLICK_TOPIC), delay_ms=DELAY_MS, idle_ticks=_ticks(IDLE_TIMEOUT_MS)
-    )
-    return wm.select("tick", from_epoch_ms("watermark_ms").alias("watermark"), "active_partitions")
+    return watermark_progress(click_ingest(spark, tables_dir), declared_partitions(spark, tables_dir, CLICK_TOPIC))
+
+
+def order_watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order table's watermark and number of active partitions per tick holding input."""
+    return watermark_progress(order_ingest(spark, tables_dir), declared_partitions(spark, tables_dir, ORDER_TOPIC))
 
 
 def partition_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -585,3 +593,8 @@ def wall_clock_watermark_trace(spark: SparkSession, tables_dir: str,
         "mode", "tick", from_epoch_ms("watermark_ms").alias("watermark"), "active_partitions", "records",
         F.sum("records").over(so_far).cast("bigint").alias("records_so_far"), F.col("late_records").cast("bigint"),
     )
+
+ORDER_WATERMARK_PROGRESS_SQL = "WITH " + _watermark_sql(ORDER_INGEST_SQL, "shop-orders", DELAY_MS, IDLE_TIMEOUT_MS // TICK_MS) + """
+SELECT tick, epoch_ms(CAST(wm AS BIGINT)) AS watermark, CAST(active AS INTEGER) AS active_partitions
+FROM wm WHERE tick IN (SELECT tick FROM inp)
+"""
