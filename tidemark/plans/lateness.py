@@ -598,3 +598,29 @@ ORDER_WATERMARK_PROGRESS_SQL = "WITH " + _watermark_sql(ORDER_INGEST_SQL, "shop-
 SELECT tick, epoch_ms(CAST(wm AS BIGINT)) AS watermark, CAST(active AS INTEGER) AS active_partitions
 FROM wm WHERE tick IN (SELECT tick FROM inp)
 """
+
+
+def late_orders_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per product and event-time minute, and how many were behind the order watermark.
+
+    Products whose orders keep arriving late point at lagging producers or partitions.
+    """
+    rows = orders_with_watermark(spark, tables_dir).where(
+        F.col("event_time").isNotNull() & F.col("product_id").isNotNull()
+    )
+    windowed = tumble(rows, "event_time", "1 minute")
+    return windowed.groupBy("product_id", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if("is_late").cast("bigint").alias("late_orders"),
+        F.max(F.when(F.col("is_late"), F.col("watermark_ms") - F.col("event_ms"))).cast("bigint").alias("max_behind_ms"),
+    )
+
+
+LATE_ORDERS_PER_PRODUCT_SQL = "WITH " + _watermark_sql(ORDER_INGEST_SQL, "shop-orders", DELAY_MS, IDLE_TIMEOUT_MS // TICK_MS) + """
+SELECT r.product_id, epoch_ms((r.ems // 60000) * 60000) AS window_start, epoch_ms((r.ems // 60000) * 60000 + 60000) AS window_end,
+       count(*) AS orders, count(*) FILTER (WHERE r.ems <= w.wm) AS late_orders,
+       CAST(max(w.wm - r.ems) FILTER (WHERE r.ems <= w.wm) AS BIGINT) AS max_behind_ms
+FROM rows r LEFT JOIN wm w ON r.tick = w.tick
+WHERE r.ems IS NOT NULL AND r.product_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
