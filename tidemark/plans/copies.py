@@ -16,8 +16,8 @@ from tidemark.functions.timecols import epoch_ms, tick_of
 from tidemark.operators.ordering import global_position
 from tidemark.operators.watermarks import is_late, release_ticks, tick_summary, tick_watermarks
 from tidemark.plans.common import ARRIVAL, TICK_MS
-from tidemark.plans.ingest import CLICK_INGEST_SQL, click_ingest
-from tidemark.session import materialize
+from tidemark.plans.ingest import CLICK_INGEST_SQL, click_ingest, decode_clicks
+from tidemark.session import materialize, work_dir
 
 JITTER_CHOICES = 6  # 0..5 whole seconds
 
@@ -378,8 +378,6 @@ FROM x
 
 def _written(spark: SparkSession, name: str, copy: DataFrame, to_records) -> tuple[DataFrame, str]:
     """Write a computed copy once as a JSON log and return the copy read from its written form."""
-    from tidemark.session import work_dir
-
     base = work_dir(spark, name)
     copy = materialize(copy)
     write_log_as_json(to_records(copy), f"{base}/log")
@@ -412,8 +410,6 @@ def run_click_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     Decoding the written values with the ingest rules and taking the record timestamp as event
     time must give back the clicks; the job fails otherwise.
     """
-    from tidemark.plans.ingest import decode_clicks
-
     export, path = _written(
         spark, "click-json-export", click_json_export(spark, tables_dir),
         lambda c: as_log_records(c, F.col("log_partition"), "log_offset", F.col("record_key"), F.col("record_value"),
@@ -436,8 +432,6 @@ def run_click_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_click_repartition(spark: SparkSession, tables_dir: str, n: int = REPARTITION_COUNT) -> DataFrame:
     """The re-keying job: write the keyed log with one folder per output partition."""
-    from tidemark.session import work_dir
-
     routed = materialize(click_repartition_by_user(spark, tables_dir, n))
     clicks = click_ingest(spark, tables_dir).select("log_partition", "log_offset", "click_id", "user_id", "url", "append_ts")
     full = routed.join(clicks, ["log_partition", "log_offset"])

@@ -16,10 +16,12 @@ from tidemark.functions.timecols import epoch_ms, from_epoch_ms, tick_of, trunca
 from tidemark.operators.ordering import global_position
 from tidemark.operators.prefix import running_count_before
 from tidemark.operators.watermarks import is_late, partition_states, release_ticks, tick_summary, tick_watermarks
-from tidemark.operators.windows import tumble
+from tidemark.operators.windows import cumulate, tumble
 from tidemark.plans.common import ARRIVAL, TICK_MS
+from tidemark.plans.copies import arrival_bucket
 from tidemark.session import materialize
 from tidemark.plans.ingest import CLICK_INGEST_SQL, ORDER_INGEST_SQL, click_ingest, order_ingest
+from tidemark.plans.orders import count_delta, price_changes
 from tidemark.sources.logs import CLICK_TOPIC, ORDER_TOPIC, declared_partitions
 
 DELAY_MS = 5_000
@@ -489,20 +491,14 @@ def order_counts_5s_final_batch(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def order_cumulate_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidemark.operators.windows import cumulate
-
     return on_time_window_counts(spark, tables_dir, lambda df: cumulate(df, "event_time", "60 seconds", "15 seconds"))
 
 
 def orders_per_second_delta_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidemark.plans.orders import count_delta
-
     return count_delta(on_time_orders(spark, tables_dir))
 
 
 def product_price_change_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidemark.plans.orders import price_changes
-
     return price_changes(on_time_orders(spark, tables_dir))
 
 
@@ -566,8 +562,6 @@ def wall_clock_watermark_trace(spark: SparkSession, tables_dir: str,
     period holding records: the watermark in force (delay 5 s, idle after 50 periods without
     records), records read in the period and so far, and how many of them were late.
     """
-    from tidemark.plans.copies import arrival_bucket
-
     clicks = materialize(click_ingest(spark, tables_dir).select(
         "log_partition", "log_offset", "append_ts", epoch_ms("event_time").alias("event_ms")
     ))
