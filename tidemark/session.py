@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,24 +42,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for job outputs and streaming checkpoints.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor and the driver can reach, for data between steps.
 
-    It lives under the shared folder the cluster names in ``spark.checkpoint.dir``. Only when
-    the session names none (a local run) is a private folder created and registered.
+    The cluster names it in ``spark.checkpoint.dir``. A session without that setting uses a
+    folder in its warehouse, which executors share as well.
     """
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, "tidemark", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, registering a private one only when none is named."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
-    return base
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh path in the shared folder, for job outputs and streaming checkpoints."""
+    return os.path.join(shared_folder(spark), "tidemark", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(df, name: str = "table"):
