@@ -139,17 +139,16 @@ def remove_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id"
     """``docs`` without the passages; a document that is all repetition stays with an empty text."""
     spans = passages.groupBy(F.col(doc_id).alias("_id")).agg(F.collect_set(F.struct("start_word", "end_word")).alias("_spans"))
     joined = docs.join(spans, F.col(doc_id) == F.col("_id"), "left").drop("_id")
-    changed = joined.where("_spans IS NOT NULL")
     names = docs.columns
 
     def cut(batches):
         for batch in batches:
             for rows, texts in text_parts([batch], text):
                 spans = rows.column("_spans").to_pylist()
-                left = [without_words(t, [(s["start_word"], s["end_word"]) for s in own]).decode() for t, own in zip(texts, spans, strict=True)]
-                yield pa.record_batch([pa.array(left, pa.string()) if n == text else rows.column(n) for n in names], names=names)
+                left = [without_words(t, [(s["start_word"], s["end_word"]) for s in own]) if t and own else t for t, own in zip(texts, spans, strict=True)]
+                yield pa.record_batch([pa.array(left, pa.binary()).cast(pa.string()) if n == text else rows.column(n) for n in names], names=names)
 
-    return joined.where("_spans IS NULL").select(*names).unionByName(changed.mapInArrow(cut, docs.schema))
+    return joined.mapInArrow(cut, docs.schema)
 
 
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
