@@ -39,7 +39,7 @@ class ContextTrees:
     """
 
     def __init__(self, samples: dict[str, list[str]], max_order: int = MAX_ORDER):
-        self.languages = sorted(samples)
+        self.languages = sorted(lang for lang, texts in samples.items() if any(t.split() for t in texts))
         self.max_order = max_order
         self.key = uuid.uuid4().hex
         self.entries: list[tuple[np.ndarray, np.ndarray]] = []
@@ -66,7 +66,7 @@ class ContextTrees:
             self.contexts.append(self._merged(contexts, 0))
 
     def _merged(self, tables: dict[str, tuple[np.ndarray, np.ndarray]], missing: float) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.unique(np.concatenate([k for k, _ in tables.values()]))
+        keys = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *(k for k, _ in tables.values())]))
         values = np.full((len(keys), len(self.languages)), missing, dtype=np.float32)
         for i, lang in enumerate(self.languages):
             values[np.searchsorted(keys, tables[lang][0]), i] = tables[lang][1]
@@ -75,7 +75,11 @@ class ContextTrees:
     def word_bits(self, words: list[bytes]) -> np.ndarray:
         """Code length in bits of each word with the white space after it, per language."""
         folded = [w.decode().lower().encode() for w in words]
-        at = _Positions(folded, self.max_order)
+        return -sums_per_text(self.log2_probabilities(folded), np.array([len(w) + 1 for w in folded], dtype=np.int64))
+
+    def log2_probabilities(self, words: list[bytes]) -> np.ndarray:
+        """Of every byte of the words and of the space after each, per language."""
+        at = _Positions(words, self.max_order)
         logp = np.full((len(at.depth), len(self.languages)), -8, dtype=np.float32)
         active = np.arange(len(at.depth))
         for order in range(self.max_order + 1):
@@ -89,7 +93,7 @@ class ContextTrees:
             entry = np.minimum(np.searchsorted(known, keys), len(known) - 1)
             direct = np.where((known[entry] == keys)[:, None], p[entry], np.nan)
             logp[active] = np.where(np.isnan(direct), logp[active] + weight[found[seen]], direct)
-        return -sums_per_text(logp, np.array([len(w) + 1 for w in folded], dtype=np.int64))
+        return logp
 
 
 class _Positions:
@@ -108,7 +112,7 @@ class _Positions:
     def keys(self, order: int) -> np.ndarray:
         """``order`` bytes of context and the coded byte, packed; valid where depth >= order."""
         key = np.zeros(len(self.bytes) - 1, dtype=np.uint64)
-        for back in range(order + 1):
+        for back in range(min(order, len(self.bytes) - 1) + 1):
             first = max(back - 1, 0)
             key[first:] |= self.bytes[first + 1 - back : len(self.bytes) - back] << np.uint64(8 * back)
         return key

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_500_000
 
 
 class TextEncoder:
@@ -42,7 +43,7 @@ class TextEncoder:
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
 
 
 @lru_cache(maxsize=2)
