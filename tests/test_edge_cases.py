@@ -187,11 +187,11 @@ def test_unicode_escapes_decode_to_the_raw_text(spark):
     assert sorted(r.p for r in paths.collect()) == ["/café", "/café/\U0001F600"]
 
 
-def test_start_offsets_pushed_down_or_joined(spark):
-    from tidemark.plans.positions import PUSHDOWN_PARTITIONS, from_offsets
+def test_reading_from_start_offsets(spark):
+    from tidemark.plans.positions import from_offsets
 
     # A made-up log of many partitions, five records each.
-    parts = PUSHDOWN_PARTITIONS + 4
+    parts = 260
     log = spark.range(parts * 5).select((F.col("id") % parts).alias("log_partition"), (F.col("id") / parts).cast("long").alias("log_offset"))
     few = spark.createDataFrame([(0, 3), (1, 0)], "log_partition long, start long")
     many = spark.range(parts).select(F.col("id").alias("log_partition"), F.lit(4).cast("long").alias("start"))

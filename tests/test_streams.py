@@ -7,6 +7,9 @@ import pytest
 from tidemark.plans import copies, ingest, lateness, orders
 from tidemark.streaming import jobs
 from tests.conftest import assert_same_rows
+from tidemark.session import work_dir
+from tidemark.streaming.replay import arrival_segments
+from tidemark.streaming.tracker import TickWatermarkTracker
 
 CASES = [
     (jobs.click_archive_stream_copy, ingest.CLICK_INGEST_SQL),
@@ -26,11 +29,11 @@ CASES = [
 
 @pytest.mark.parametrize("fn, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_stream_matches_batch(spark, small_dir, fn, sql):
-    assert_same_rows(fn(spark, small_dir), sql, small_dir)
+    assert_same_rows(fn(spark, small_dir, segment_seconds=45), sql, small_dir)
 
 
 def test_quarantine_holds_exactly_the_late_clicks(spark, small_dir):
-    counts, quarantine = jobs.click_counts_with_late_quarantine_stream(spark, small_dir)
+    counts, quarantine = jobs.click_counts_with_late_quarantine_stream(spark, small_dir, segment_seconds=45)
     assert_same_rows(counts, lateness.CLICK_COUNTS_WITH_LATE_QUARANTINE_SQL, small_dir)
     assert_same_rows(quarantine, lateness.LATE_CLICKS_SQL, small_dir)
 
@@ -47,3 +50,23 @@ def test_reapplying_a_batch_leaves_the_upsert_target_unchanged(spark, small_dir)
     once = orders.order_upsert_latest(spark, small_dir)
     twice = jobs.replace_by_key(once, once, ["order_id"])
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+@pytest.mark.parametrize("cuts", [(), (3,), (5,), (3, 400)])
+def test_watermark_after_a_silence_does_not_depend_on_the_batches(spark, cuts):
+    """Partition 1 falls idle in the silence before tick 400, which lets partition 0 lead."""
+    rows = [(0, 1, 10_000), (1, 2, 2_000), (0, 4, 60_000), (0, 400, 61_000), (0, 401, 50_000)]
+    partitions = spark.createDataFrame([(0,), (1,)], "log_partition bigint")
+    tracker = TickWatermarkTracker(spark, work_dir(spark, "tracker-test"), partitions, delay_ms=5_000, idle_ticks=50)
+    late = {}
+    for batch_id, (low, high) in enumerate(zip((0, *cuts), (*cuts, 10_000), strict=True)):
+        batch = spark.createDataFrame([r for r in rows if low <= r[1] < high], "log_partition bigint, tick bigint, event_ms bigint")
+        late |= {r["tick"]: (r["watermark_ms"], r["is_late"]) for r in tracker.step(batch, batch_id)[0].collect()}
+    assert late[400] == (55_000, False) and late[401] == (56_000, True)
+
+
+def test_segments_cover_a_fixed_span_and_keep_their_parallelism(spark):
+    log = spark.range(4000, numPartitions=4).selectExpr("id", "timestamp_millis(1762156800000 + id * 50) AS append_ts")
+    segments = list(arrival_segments(log, "append_ts", 60))
+    assert [s.count() for s in segments] == [1200, 1200, 1200, 400]
+    assert all(s.rdd.getNumPartitions() == 4 for s in segments)

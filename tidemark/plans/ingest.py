@@ -24,7 +24,7 @@ from tidemark.sources.decode import (
     quarantine_records,
     with_parsed_value,
 )
-from tidemark.sources.logs import CLICK_TOPIC, ORDER_TOPIC, read_log, read_table, stored_records
+from tidemark.sources.logs import CLICK_TOPIC, ORDER_TOPIC, TOPIC_TABLES, read_log, read_table, stored_records
 from tidemark.session import work_dir
 
 _RECORD_COLS = ["log_partition", "log_offset", "create_ts", "append_ts"]
@@ -76,7 +76,9 @@ def clicks_with_flag(records: DataFrame) -> DataFrame:
 
 def quarantine(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     """Undecodable stored records of ``topic``: partition, offset and raw value."""
-    return quarantine_records(read_log(spark, tables_dir, topic), keep=["log_partition", "log_offset"])
+    # Bad records are few: find them first, then drop their copies.
+    records = read_table(spark, tables_dir, TOPIC_TABLES[topic])
+    return stored_records(quarantine_records(records, keep=["log_partition", "log_offset"]))
 
 
 def write_ingest(spark: SparkSession, tables_dir: str, topic: str, out_dir: str, view_name: str | None = None) -> DataFrame:
@@ -87,15 +89,12 @@ def write_ingest(spark: SparkSession, tables_dir: str, topic: str, out_dir: str,
     ``out_dir/quarantine``. The written table is registered as ``view_name`` (default: clicks /
     orders) and returned with its declared columns.
     """
-    records = read_log(spark, tables_dir, topic)
     typed = click_ingest(spark, tables_dir) if topic == CLICK_TOPIC else order_ingest(spark, tables_dir)
     # The declared, all-nullable schema is applied on read: decoding never infers types.
     arrival_day = F.floor(F.unix_millis("append_ts") / 86_400_000).cast("int")
     dated = typed.withColumn("arrival_date", F.date_from_unix_date(arrival_day))
     dated.write.mode("overwrite").partitionBy("arrival_date").parquet(os.path.join(out_dir, "table"))
-    quarantine_records(records, keep=["log_partition", "log_offset"]).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "quarantine")
-    )
+    quarantine(spark, tables_dir, topic).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     columns = CLICK_COLUMNS if topic == CLICK_TOPIC else ORDER_COLUMNS
     written = spark.read.parquet(os.path.join(out_dir, "table")).select(*columns)
     written.createOrReplaceTempView(view_name or ("clicks" if topic == CLICK_TOPIC else "orders"))

@@ -16,53 +16,33 @@ from pyspark.sql import functions as F
 from tidemark.functions.timecols import epoch_ms
 from tidemark.plans.ingest import CLICK_INGEST_SQL, clicks_with_flag, decode_clicks
 from tidemark.session import work_dir
-from tidemark.sources.logs import CLICK_TOPIC, TOPIC_TABLES, declared_partitions, read_log, read_table, stored_records
-
-
-# Up to this many partitions, start offsets become a predicate the Parquet scan can push down
-# (row groups wholly before a start offset are skipped); beyond it they are joined.
-PUSHDOWN_PARTITIONS = 256
+from tidemark.sources.logs import CLICK_TOPIC, TOPIC_TABLES, declared_partitions, read_table, stored_records
 
 
 def from_offsets(log: DataFrame, starts: DataFrame, offset_col: str) -> DataFrame:
     """Rows of ``log`` at or after their partition's start offset; partitions without one are dropped.
 
-    ``starts`` has one row per partition (topic metadata), so it is read on the driver only
-    when it is small, to build the pushed-down predicate; otherwise it is joined.
+    The smallest start offset is pushed into the scan as a lower bound; the rest is a join with
+    the table of start offsets, however many partitions there are.
     """
-    rows = starts.select("log_partition", offset_col).limit(PUSHDOWN_PARTITIONS + 1).collect()
-    if len(rows) <= PUSHDOWN_PARTITIONS:
-        keep = F.lit(False)
-        for part, start in rows:
-            if part is not None and start is not None:
-                keep = keep | ((F.col("log_partition") == F.lit(part)) & (F.col("log_offset") >= F.lit(start)))
-        return log.where(keep)
-    joined = log.join(starts.select("log_partition", F.col(offset_col).alias("_start")), "log_partition")
-    return joined.where(F.col("log_offset") >= F.col("_start")).drop("_start")
-
-
-def latest_start_offsets(records: DataFrame, start_at_ms) -> DataFrame:
-    """Per partition: the smallest offset stored strictly after ``start_at_ms``."""
-    return (
-        records.where(epoch_ms("append_ts") > start_at_ms)
-        .groupBy("log_partition")
-        .agg(F.min("log_offset").alias("start_offset"))
-    )
+    starts = starts.select("log_partition", F.col(offset_col).alias("_start"))
+    lowest = starts.agg(F.min("_start")).first()[0]
+    joined = log.where(F.col("log_offset") >= F.lit(lowest)).join(starts, "log_partition")
+    return joined.where(F.col("log_offset") >= F.col("_start")).select(*log.columns)
 
 
 def scan_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks a reader started at the log's midpoint in time would read ("latest" start).
 
     The start instant is the midpoint of the first and last arrival, rounded down to the
-    millisecond; each partition is read from its first record stored after it.
+    millisecond. Arrival times never fall within a partition, so reading each partition from its
+    first record after that instant is a filter on the arrival time, which the scan prunes by.
     """
-    records = read_log(spark, tables_dir, CLICK_TOPIC)
-    bounds = records.select(epoch_ms("append_ts").alias("t"))
-    start_at = F.floor((bounds.select(F.min("t")).scalar() + bounds.select(F.max("t")).scalar()) / 2)
-    starts = latest_start_offsets(records, start_at).join(
-        declared_partitions(spark, tables_dir, CLICK_TOPIC).select("log_partition"), "log_partition", "left_semi"
-    )
-    kept = from_offsets(read_table(spark, tables_dir, "click_log"), starts, "start_offset")
+    log = read_table(spark, tables_dir, "click_log")
+    first, last = log.agg(epoch_ms(F.min("append_ts")), epoch_ms(F.max("append_ts"))).first()
+    start_at = None if first is None else (first + last) // 2
+    declared = declared_partitions(spark, tables_dir, CLICK_TOPIC).select("log_partition")
+    kept = log.where(F.col("append_ts") > F.timestamp_millis(F.lit(start_at).cast("bigint"))).join(declared, "log_partition", "left_semi")
     return stored_records(decode_clicks(kept))
 
 

@@ -33,7 +33,7 @@ from tidemark.plans.orders import (
 from tidemark.plans.ingest import CLICK_COLUMNS, CLICK_INGEST_SQL, decode_clicks, decode_orders
 from tidemark.session import materialize, work_dir
 from tidemark.sources.logs import CLICK_TOPIC, ORDER_TOPIC, RECORD_ID, declared_partitions, read_table
-from tidemark.streaming.replay import read_segments, segment_ids, stage_segments
+from tidemark.streaming.replay import arrival_segments, read_segments
 from tidemark.streaming.state import VersionedTable
 from tidemark.streaming.tracker import TickWatermarkTracker
 
@@ -41,7 +41,8 @@ LOG_SCHEMA = (
     "log_partition bigint, log_offset bigint, record_key string, payload string, create_ts timestamp, "
     "append_ts timestamp, headers array<struct<hkey:string,hvalue:string>>"
 )
-DEFAULT_SEGMENTS = 3
+#: Arrival time that one micro-batch of a replay covers; batches do not grow with the archive.
+SEGMENT_SECONDS = 600
 DELAY_MS = 5_000
 IDLE_TICKS = 10_000 // TICK_MS
 
@@ -54,33 +55,29 @@ class Replay:
     records: DataFrame
     schema: str
     work: str
-    segments: int
+    time_col: str
+    seconds: int
 
-    def run(self, build_writer, stop_after: int | None = None) -> None:
-        """Run the stream over the first segments, stop, then restart it for the rest."""
-        stop_after = self.segments // 2 if stop_after is None else stop_after
-        staged = materialize(self.records)
-        chunks = [r[0] for r in staged.select("chunk").distinct().collect()]
+    def run(self, build_writer) -> None:
+        """Run the stream over one segment after another, restarting it from its checkpoint each time."""
         replay_dir = f"{self.work}/replay"
-        for part in (sorted(c for c in chunks if c < stop_after), sorted(c for c in chunks if c >= stop_after)):
-            stage_segments(staged, replay_dir, part)
+        for i, segment in enumerate(arrival_segments(self.records, self.time_col, self.seconds)):
+            segment.write.parquet(f"{replay_dir}/segment={i}")
             stream = read_segments(self.spark, replay_dir, self.schema)
             writer = build_writer(stream).option("checkpointLocation", f"{self.work}/checkpoint")
-            query = writer.trigger(availableNow=True).start()
-            query.awaitTermination()
+            writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _replay(spark: SparkSession, tables_dir: str, table: str, name: str, segments: int) -> Replay:
-    records = segment_ids(read_table(spark, tables_dir, table), "append_ts", segments)
-    return Replay(spark, records, LOG_SCHEMA, work_dir(spark, name), segments)
+def _replay(spark: SparkSession, tables_dir: str, table: str, name: str, seconds: int) -> Replay:
+    return Replay(spark, read_table(spark, tables_dir, table), LOG_SCHEMA, work_dir(spark, name), "append_ts", seconds)
 
 
 # ---------------------------------------------------------------- Spark-native stream jobs
 
 
-def click_archive_stream_copy(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def click_archive_stream_copy(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Copy decoded clicks into a Parquet folder exactly once, across a stop and restart."""
-    replay = _replay(spark, tables_dir, "click_log", "click-archive-copy", segments)
+    replay = _replay(spark, tables_dir, "click_log", "click-archive-copy", segment_seconds)
     out = f"{replay.work}/table"
 
     def build(stream: DataFrame):
@@ -99,9 +96,9 @@ _CUSTOMER_SCHEMA = (
 )
 
 
-def _customer_stream(spark: SparkSession, tables_dir: str, latest: bool, segments: int) -> DataFrame:
+def _customer_stream(spark: SparkSession, tables_dir: str, latest: bool, segment_seconds: int) -> DataFrame:
     name = "latest-order-per-customer" if latest else "first-order-per-customer"
-    replay = _replay(spark, tables_dir, "order_log", name, segments)
+    replay = _replay(spark, tables_dir, "order_log", name, segment_seconds)
     target = VersionedTable(spark, f"{replay.work}/target", _CUSTOMER_SCHEMA)
     pick = last_by_key if latest else first_by_key
 
@@ -122,17 +119,17 @@ def _customer_stream(spark: SparkSession, tables_dir: str, latest: bool, segment
     )
 
 
-def first_order_per_customer_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
-    return _customer_stream(spark, tables_dir, latest=False, segments=segments)
+def first_order_per_customer_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    return _customer_stream(spark, tables_dir, latest=False, segment_seconds=segment_seconds)
 
 
-def latest_order_per_customer_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
-    return _customer_stream(spark, tables_dir, latest=True, segments=segments)
+def latest_order_per_customer_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    return _customer_stream(spark, tables_dir, latest=True, segment_seconds=segment_seconds)
 
 
-def order_counts_5s_updating_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def order_counts_5s_updating_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Updating count per 5-second window start; every revision upserts the target table."""
-    replay = _replay(spark, tables_dir, "order_log", "order-counts-updating", segments)
+    replay = _replay(spark, tables_dir, "order_log", "order-counts-updating", segment_seconds)
     target = VersionedTable(spark, f"{replay.work}/target", "window_start timestamp, order_count bigint")
 
     def build(stream: DataFrame):
@@ -163,14 +160,14 @@ def replace_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Da
     return target.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*target.columns))
 
 
-def order_upsert_latest_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def order_upsert_latest_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Merge order records into a table keyed by order id, keeping each order's latest version.
 
     Spark's state store keeps, per order id, the latest version (``max_by``) and the number of
     stored records; each micro-batch's updated rows replace the target's rows by key, so
     re-running a batch leaves the table unchanged.
     """
-    replay = _replay(spark, tables_dir, "order_log", "order-upsert-latest", segments)
+    replay = _replay(spark, tables_dir, "order_log", "order-upsert-latest", segment_seconds)
     target = VersionedTable(spark, f"{replay.work}/target", _UPSERT_SCHEMA)
 
     def build(stream: DataFrame):
@@ -220,13 +217,13 @@ _COUNTS = "window_start timestamp, window_end timestamp, order_count bigint"
 _DELTAS = "window_time timestamp, order_count bigint, previous_count bigint, diff bigint, window_end timestamp"
 
 
-def _window_stream(spark, tables_dir, name, segments, assign, with_delta: bool = False):
+def _window_stream(spark, tables_dir, name, segment_seconds, assign, with_delta: bool = False):
     """Insert-only window counts: a window is emitted once the order watermark passes its end.
 
     With ``with_delta`` each emitted count is diffed against the previous emitted window,
     carried across batches (the windows are emitted in window order, one batch at a time).
     """
-    replay = _replay(spark, tables_dir, "order_log", name, segments)
+    replay = _replay(spark, tables_dir, "order_log", name, segment_seconds)
     parts = declared_partitions(spark, tables_dir, ORDER_TOPIC)
     tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
     open_windows = VersionedTable(spark, f"{replay.work}/open", _COUNTS)
@@ -265,38 +262,37 @@ def _window_stream(spark, tables_dir, name, segments, assign, with_delta: bool =
     return emitted.all_versions()
 
 
-def order_counts_5s_final(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def order_counts_5s_final(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Insert-only 5-second order counts; late orders dropped, each window emitted once."""
-    out = _window_stream(spark, tables_dir, "order-counts-final", segments, lambda df: tumble(df, "event_time", "5 seconds"))
+    out = _window_stream(spark, tables_dir, "order-counts-final", segment_seconds, lambda df: tumble(df, "event_time", "5 seconds"))
     return out.select("window_start", "window_end", "order_count")
 
 
-def order_cumulate_counts_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def order_cumulate_counts_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Cumulating counts (60 s by 15 s), each step emitted once the watermark passes its end."""
     out = _window_stream(
-        spark, tables_dir, "order-cumulate", segments, lambda df: cumulate(df, "event_time", "60 seconds", "15 seconds")
+        spark, tables_dir, "order-cumulate", segment_seconds, lambda df: cumulate(df, "event_time", "60 seconds", "15 seconds")
     )
     return out.select("window_start", "window_end", "order_count")
 
 
-def orders_per_second_delta_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def orders_per_second_delta_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Final per-second counts, emitted in window order, each diffed against the previous one."""
     out = _window_stream(
-        spark, tables_dir, "orders-per-second", segments, lambda df: tumble(df, "event_time", "1 second"), with_delta=True
+        spark, tables_dir, "orders-per-second", segment_seconds, lambda df: tumble(df, "event_time", "1 second"), with_delta=True
     )
     return out.select("window_time", "order_count", "previous_count", "diff")
 
 
-def late_vs_total_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def late_vs_total_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Running total and late count of the jittered copy as an updating stream.
 
     Each batch writes its own partial counts under its batch id, so a retried batch replaces
     rather than adds; the result is the sum of all partials (the final update).
     """
     copy = jittered_copy_write(spark, tables_dir).select("out_offset", "record_ts", "arrival_ts")
-    records = segment_ids(copy, "arrival_ts", segments)
-    replay = Replay(spark, records, "out_offset bigint, record_ts timestamp, arrival_ts timestamp",
-                    work_dir(spark, "late-vs-total"), segments)
+    replay = Replay(spark, materialize(copy), "out_offset bigint, record_ts timestamp, arrival_ts timestamp",
+                    work_dir(spark, "late-vs-total"), "arrival_ts", segment_seconds)
     one = spark.range(1).select(F.lit(0).cast("bigint").alias("log_partition"))
     tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", one, delay_ms=1_000, idle_ticks=0)
     partials = VersionedTable(spark, f"{replay.work}/partials", "total_events bigint, late_events bigint", keep_history=True)
@@ -341,13 +337,13 @@ def _release_prices(ready: DataFrame, carry: DataFrame) -> tuple[DataFrame, Data
     return out, newest
 
 
-def product_price_change_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def product_price_change_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Per-product previous price, released in event-time order as the order watermark passes.
 
     Late orders are dropped. Orders wait in a pending table until the watermark reaches
     them; each product's last released order is carried to the next batch.
     """
-    replay = _replay(spark, tables_dir, "order_log", "product-price-change", segments)
+    replay = _replay(spark, tables_dir, "order_log", "product-price-change", segment_seconds)
     parts = declared_partitions(spark, tables_dir, ORDER_TOPIC)
     tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
     pending = VersionedTable(spark, f"{replay.work}/pending", _PRICE_ROW)
@@ -385,14 +381,14 @@ _SORT_OUT = (
 )
 
 
-def click_time_sort_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def click_time_sort_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Continuous event-time sort of clicks: buffer, release as the watermark passes, flush at the end.
 
     Only the time attribute can order a stream, so the sort key is fixed to event time (ties
     by arrival). Late clicks are dropped. Positions continue across batches from a carried
     count of rows already emitted.
     """
-    replay = _replay(spark, tables_dir, "click_log", "click-time-sort", segments)
+    replay = _replay(spark, tables_dir, "click_log", "click-time-sort", segment_seconds)
     parts = declared_partitions(spark, tables_dir, CLICK_TOPIC)
     tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
     pending = VersionedTable(spark, f"{replay.work}/pending", _SORT_ROW)
@@ -440,13 +436,13 @@ _LATE_ROW = (
 
 
 def click_counts_with_late_quarantine_stream(
-    spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS
+    spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS
 ) -> tuple[DataFrame, DataFrame]:
     """Insert-only per-minute click counts; late clicks go to a quarantine table, once each.
 
     Returns ``(counts, quarantine)``.
     """
-    replay = _replay(spark, tables_dir, "click_log", "click-late-quarantine", segments)
+    replay = _replay(spark, tables_dir, "click_log", "click-late-quarantine", segment_seconds)
     parts = declared_partitions(spark, tables_dir, CLICK_TOPIC)
     tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
     schema = "window_start timestamp, window_end timestamp, clicks bigint"
@@ -486,9 +482,9 @@ def click_counts_with_late_quarantine_stream(
 
 
 
-def click_counts_with_late_quarantine(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def click_counts_with_late_quarantine(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Per-minute counts of on-time clicks from the stream (late clicks are in the quarantine)."""
-    return click_counts_with_late_quarantine_stream(spark, tables_dir, segments)[0]
+    return click_counts_with_late_quarantine_stream(spark, tables_dir, segment_seconds)[0]
 
 
 _MARKED = (
@@ -497,9 +493,9 @@ _MARKED = (
 )
 
 
-def click_current_watermark_stream(spark: SparkSession, tables_dir: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+def click_current_watermark_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Every click marked, as it streams in, with the watermark in force at its tick and its lateness."""
-    replay = _replay(spark, tables_dir, "click_log", "click-current-watermark", segments)
+    replay = _replay(spark, tables_dir, "click_log", "click-current-watermark", segment_seconds)
     parts = declared_partitions(spark, tables_dir, CLICK_TOPIC)
     tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
     marked_out = VersionedTable(spark, f"{replay.work}/marked", _MARKED, keep_history=True)

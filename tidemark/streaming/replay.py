@@ -1,41 +1,43 @@
 """Replaying an archived topic as a file stream in arrival order.
 
 The archive is cut into consecutive arrival segments (whole 200 ms ticks never straddle two
-segments) and each segment is written as its own folder ``chunk=i``. A file-stream reader
-with ``maxFilesPerTrigger = 1`` then takes one segment per micro-batch, in the order they
-were written, which is the order a consumer reading the topic would see them.
+segments of a fixed arrival span) and each segment is written by as many tasks as hold its
+records. The stream runs once per segment and takes all its files as one micro-batch, so
+segments are read in the order a consumer of the topic would see them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms
 
 
-def segment_ids(records: DataFrame, time_col: str, segments: int, tick_ms: int = 200) -> DataFrame:
-    """Add ``chunk``: which of ``segments`` equal arrival spans a record falls in (whole ticks)."""
-    ticks = F.floor(epoch_ms(time_col) / tick_ms)
-    lo = records.select(F.min(ticks)).scalar()
-    hi = records.select(F.max(ticks)).scalar()
-    width = F.greatest(F.ceil((hi - lo + 1) / F.lit(segments)), F.lit(1))
-    return records.withColumn("chunk", F.floor((ticks - lo) / width).cast("int"))
-
+def arrival_segments(records: DataFrame, time_col: str, seconds: int, tick_ms: int = 200) -> Iterator[DataFrame]:
+    """``records`` in arrival order, cut every ``seconds`` (rounded up to whole ticks) from the first one.
 
-def stage_segments(records: DataFrame, out_dir: str, chunks: list[int]) -> None:
-    """Write the given segments, one folder each, in ascending order."""
-    for c in sorted(chunks):
-        part = records.where(F.col("chunk") == c).drop("chunk")
-        part.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/chunk={c}")
+    Each segment is a plain time range, which a Parquet scan prunes by row group. Segments
+    without records are left out.
+    """
+    span = -(-seconds * 1000 // tick_ms) * tick_ms
+    first = records.agg(epoch_ms(F.min(time_col))).first()[0]
+    if first is None:
+        return
+    first -= first % tick_ms
+    found = records.select(F.floor((epoch_ms(time_col) - first) / span).alias("n")).distinct()
+    for (n,) in sorted(found.collect()):
+        start, end = (F.timestamp_millis(F.lit(first + i * span)) for i in (n, n + 1))
+        yield records.where((F.col(time_col) >= start) & (F.col(time_col) < end))
 
 
 def read_segments(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """Stream the staged segments, one per micro-batch."""
+    """Stream the segments staged so far; those already in the checkpoint are not read again."""
     return (
-        spark.readStream.schema(f"{schema}, chunk int")
-        .option("maxFilesPerTrigger", 1)
+        spark.readStream.schema(f"{schema}, segment int")
         .parquet(out_dir)
-        .drop("chunk")
+        .drop("segment")
     )
 
