@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -10,6 +11,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 KNOWN_WORDS = 1_500_000
+WORDS_AT_ONCE = 10_000
+
+# Latin letters that normalization and lower-casing keep as single letters, and one mark at most.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?")
 
 
 class TextEncoder:
@@ -25,6 +30,10 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
         self.known: dict[bytes, bytes] = {}
+        if self.by_word:
+            suffix = self.tokenizer.model.end_of_word_suffix
+            self.ends_part = np.zeros(self.vocabulary_size, dtype=bool)
+            self.ends_part[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     @property
     def vocabulary_size(self) -> int:
@@ -38,9 +47,28 @@ class TextEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = [w for w in set().union(*words) if w not in self.known]
-        self.known.update(zip(new, self._ids(new), strict=True))
+        plain = [w for w in new if _PLAIN_WORD.fullmatch(w.decode())]
+        for start in range(0, len(plain), WORDS_AT_ONCE):
+            self._learn_plain(plain[start : start + WORDS_AT_ONCE])
+        rest = [w for w in new if w not in self.known]
+        self.known.update(zip(rest, self._ids(rest), strict=True))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), dtype="<u4") for w in words]
 
+    def _learn_plain(self, words: list[bytes]) -> None:
+        """Encode plain words as one text and cut its ids where the words end.
+
+        A plain word is one part for the tokenizer, or two with a mark, and the last token of a
+        part shows that it ends. Nothing is learned where the number of parts is another.
+        """
+        ids = np.frombuffer(self._ids([b" ".join(words)])[0], dtype="<u4")
+        ends = np.flatnonzero(self.ends_part[ids]) + 1
+        parts = np.cumsum([1 + w.endswith((b".", b",")) for w in words])
+        if len(ends) != parts[-1]:
+            return
+        cuts = (4 * ends[parts - 1]).tolist()
+        data = ids.tobytes()
+        self.known.update((w, data[a:b]) for w, a, b in zip(words, [0, *cuts], cuts, strict=False))
+
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
