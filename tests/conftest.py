@@ -12,7 +12,7 @@ import pytest
 
 from tidemark.session import build_session
 
-LOG_TABLES = ("click_log", "order_log", "log_partitions", "offset_commits")
+LOG_TABLES = ("click_log", "order_log", "log_partitions", "offset_commits", "checked_click_log")
 
 
 def tables_root() -> str:

@@ -148,6 +148,16 @@ def test_tolerant_decode(spark):
     assert bad == [3, 4, 5, 6]
 
 
+def test_decode_keeps_number_text_and_judges_whole_values(spark):
+    # Made-up values: numbers in unusual forms, text after an object, and repeated keys.
+    good = ['{"a":1,"b":1.50}', '{"b" : 1e3}', '{"c":{"b":2.5},"b":2.50}', '{"a":1,"a":2}', ' {"b":true} ', '{"b":-0.10,"a":3.0}']
+    bad = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}] x', '{"a":1}}', " ", '"{}"']
+    df = spark.createDataFrame(list(enumerate(good + bad)), "log_offset int, payload string")
+    got = {r.log_offset: (r.a, r.b) for r in decode_records(df, AB, keep=["log_offset"]).collect()}
+    assert got == {0: (1, "1.50"), 1: (None, "1e3"), 2: (None, "2.50"), 3: (2, None), 4: (None, "true"), 5: (None, "-0.10")}
+    assert {r.raw_value for r in quarantine_records(df, keep=["log_offset"]).collect()} == set(bad)
+
+
 def test_strict_decode_fails_on_bad_value(spark):
     df = spark.createDataFrame([(0, 1, '{"a":1}'), (0, 2, "nope")], "log_partition int, log_offset int, payload string")
     with pytest.raises(Exception, match="not a well-formed JSON object"):

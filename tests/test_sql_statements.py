@@ -16,6 +16,8 @@ MODULES = [
     "tidemark.plans.copies",
     "tidemark.plans.clicks",
     "tidemark.plans.orders",
+    "tidemark.plans.outages",
+    "tidemark.plans.sessions",
 ]
 
 
@@ -47,6 +49,7 @@ MEDIUM = {
     "click_ingest", "order_ingest", "click_watermark_progress", "click_current_watermark", "partition_watermarks",
     "idle_timeout_sweep", "watermark_delay_sweep", "user_click_intervals", "product_price_change",
     "lateness_replay_vs_live", "pinned_copy_idle_sort", "click_time_sort", "event_time_disorder", "key_skew_report",
+    "outage_bursts", "user_click_sessions", "abandoned_checkouts", "watermark_lag_per_tick", "click_ingest_strict",
 }
 
 

@@ -18,8 +18,10 @@ MODULES = [
     "tidemark.plans.positions",
     "tidemark.plans.monitoring",
     "tidemark.plans.lateness",
+    "tidemark.plans.outages",
     "tidemark.plans.copies",
     "tidemark.plans.clicks",
+    "tidemark.plans.sessions",
     "tidemark.plans.orders",
     "tidemark.streaming.jobs",
 ]

@@ -24,7 +24,7 @@ from tidemark.sources.decode import (
     quarantine_records,
     with_parsed_value,
 )
-from tidemark.sources.logs import CLICK_TOPIC, ORDER_TOPIC, TOPIC_TABLES, read_log, read_table, stored_records
+from tidemark.sources.logs import CLICK_TOPIC, ORDER_TOPIC, TOPIC_TABLES, read_table, stored_records
 from tidemark.session import work_dir
 
 _RECORD_COLS = ["log_partition", "log_offset", "create_ts", "append_ts"]
@@ -61,11 +61,10 @@ def order_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_records(decode_orders(read_table(spark, tables_dir, "order_log")))
 
 
-def click_ingest_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clicks decoded with parse errors not ignored: fails on the first non-object value."""
-    records = read_log(spark, tables_dir, CLICK_TOPIC)
-    out = decode_strict(records, CLICK_FIELDS, keep=_RECORD_COLS)
-    return out.withColumnRenamed("create_ts", "event_time").select(*CLICK_COLUMNS)
+def click_ingest_strict(spark: SparkSession, tables_dir: str, table: str = "checked_click_log") -> DataFrame:
+    """Clicks of a checked archive: the first value that is not a JSON object fails the job."""
+    out = decode_strict(read_table(spark, tables_dir, table), CLICK_FIELDS, keep=_RECORD_COLS)
+    return stored_records(out.withColumnRenamed("create_ts", "event_time").select(*CLICK_COLUMNS))
 
 
 def clicks_with_flag(records: DataFrame) -> DataFrame:
@@ -160,6 +159,8 @@ SELECT log_partition, log_offset,
 FROM obj
 """
 
+CLICK_INGEST_STRICT_SQL = CLICK_INGEST_SQL.replace("click_log", "checked_click_log")
+
 ORDER_INGEST_SQL = f"""
 WITH rec AS (SELECT DISTINCT ON (log_partition, log_offset) * FROM order_log),
 obj AS (

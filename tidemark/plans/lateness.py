@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms, from_epoch_ms, tick_of, truncate_ts
 from tidemark.operators.ordering import global_position
-from tidemark.operators.prefix import running_count_before
+from tidemark.operators.prefix import running_count_before, running_max
 from tidemark.operators.watermarks import is_late, partition_states, release_ticks, tick_summary, tick_watermarks
 from tidemark.operators.windows import cumulate, tumble
 from tidemark.plans.common import ARRIVAL, TICK_MS
@@ -84,6 +84,25 @@ def order_watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watermark_progress(order_ingest(spark, tables_dir), declared_partitions(spark, tables_dir, ORDER_TOPIC))
 
 
+def watermark_lag_per_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the click watermark trails the newest event time, beside the disorder present.
+
+    ``disorder_ms`` is how far the oldest click of the tick lies behind the newest seen before. The
+    tick holds a late click exactly when that reaches ``lag_ms``, so the two size the delay.
+    """
+    timed = with_ticks(click_ingest(spark, tables_dir)).where("event_ms IS NOT NULL")
+    cells = materialize(timed.groupBy("log_partition", "tick").agg(F.max("event_ms").alias("max_ms"), F.min("event_ms").alias("min_ms")))
+    parts = declared_partitions(spark, tables_dir, CLICK_TOPIC)
+    wm = tick_watermarks(cells, parts, delay_ms=DELAY_MS, idle_ticks=_ticks(IDLE_TIMEOUT_MS)).select("tick", "watermark_ms")
+    ticks = cells.groupBy("tick").agg(F.max("max_ms").alias("max_ms"), F.min("min_ms").alias("min_ms"))
+    seen = running_max(ticks, "tick", "max_ms", "newest_ms", inclusive=False).join(wm, "tick", "left")
+    behind = F.col("newest_ms") - F.col("min_ms")
+    return seen.select(
+        "tick", from_epoch_ms("watermark_ms").alias("watermark"), from_epoch_ms("newest_ms").alias("newest_event_time"),
+        (F.col("newest_ms") - F.col("watermark_ms")).alias("lag_ms"), F.when(behind < 0, 0).otherwise(behind).alias("disorder_ms"),
+    )
+
+
 def partition_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each declared click partition's watermark, idle flag and whether it holds the table back."""
     summary = tick_summary(with_ticks(click_ingest(spark, tables_dir)))
@@ -348,6 +367,14 @@ def _click_wm_sql(delay_ms: int = DELAY_MS, idle_ticks: int = IDLE_TIMEOUT_MS //
     return "WITH " + _watermark_sql(CLICK_INGEST_SQL, "web-clicks", delay_ms, idle_ticks)
 
 
+WATERMARK_LAG_PER_TICK_SQL = _click_wm_sql() + """
+, t AS (SELECT tick, max(ems) AS newest, min(ems) AS oldest FROM inp GROUP BY tick),
+n AS (SELECT *, max(newest) OVER (ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM t)
+SELECT n.tick, epoch_ms(CAST(wm AS BIGINT)) AS watermark, epoch_ms(seen) AS newest_event_time, seen - wm AS lag_ms,
+       CASE WHEN seen < oldest THEN 0 ELSE seen - oldest END AS disorder_ms
+FROM n LEFT JOIN wm ON n.tick = wm.tick
+"""
+
 CLICK_WATERMARK_PROGRESS_SQL = _click_wm_sql() + """
 SELECT tick, epoch_ms(CAST(wm AS BIGINT)) AS watermark, CAST(active AS INTEGER) AS active_partitions
 FROM wm WHERE tick IN (SELECT tick FROM inp)
@@ -548,46 +575,6 @@ SELECT CAST(min(d) AS BIGINT) AS delay_s, CAST(arg_min(late, d) AS BIGINT) AS la
 FROM lc WHERE late <= 0.01 * (SELECT n FROM tot)
 """
 
-
-CATCH_UP_RECORDS_PER_PERIOD = 2_500
-
-
-def wall_clock_watermark_trace(spark: SparkSession, tables_dir: str,
-                               catch_up_rate: int = CATCH_UP_RECORDS_PER_PERIOD) -> DataFrame:
-    """The click watermark per 200 ms period of a reader, for a live and a catch-up read.
-
-    ``live``: the reader keeps up with the topic, so each 200 ms period reads the records the
-    broker stored in it. ``catch_up``: the reader starts at the earliest offset once the log
-    is stored and reads ``catch_up_rate`` records per period in arrival order. Each row is one
-    period holding records: the watermark in force (delay 5 s, idle after 50 periods without
-    records), records read in the period and so far, and how many of them were late.
-    """
-    clicks = materialize(click_ingest(spark, tables_dir).select(
-        "log_partition", "log_offset", "append_ts", epoch_ms("event_time").alias("event_ms")
-    ))
-    ordered = global_position(clicks, ARRIVAL, arrival_bucket(), "position")
-    modes = ordered.withColumn("tick", tick_of("append_ts", TICK_MS)).withColumn("mode", F.lit("live")).unionByName(
-        ordered.withColumn("tick", F.floor(F.col("position") / catch_up_rate).cast("bigint")).withColumn("mode", F.lit("catch_up"))
-    )
-    parts = declared_partitions(spark, tables_dir, CLICK_TOPIC)
-    out = []
-    for mode in ("live", "catch_up"):
-        rows = modes.where(F.col("mode") == mode)
-        summary = tick_summary(rows)
-        wm = tick_watermarks(
-            summary, parts, delay_ms=DELAY_MS, idle_ticks=_ticks(IDLE_TIMEOUT_MS), query_ticks=summary.select("tick")
-        ).select("tick", "watermark_ms", "active_partitions")
-        per_tick = rows.join(wm, "tick", "left").groupBy("tick", "watermark_ms", "active_partitions").agg(
-            F.count(F.lit(1)).alias("records"), F.count_if(is_late(F.col("event_ms"), F.col("watermark_ms"))).alias("late_records")
-        )
-        out.append(per_tick.withColumn("mode", F.lit(mode)))
-    both = out[0].unionByName(out[1])
-    so_far = Window.partitionBy("mode").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    return both.select(
-        "mode", "tick", from_epoch_ms("watermark_ms").alias("watermark"), "active_partitions", "records",
-        F.sum("records").over(so_far).cast("bigint").alias("records_so_far"), F.col("late_records").cast("bigint"),
-    )
-
 ORDER_WATERMARK_PROGRESS_SQL = "WITH " + _watermark_sql(ORDER_INGEST_SQL, "shop-orders", DELAY_MS, IDLE_TIMEOUT_MS // TICK_MS) + """
 SELECT tick, epoch_ms(CAST(wm AS BIGINT)) AS watermark, CAST(active AS INTEGER) AS active_partitions
 FROM wm WHERE tick IN (SELECT tick FROM inp)
