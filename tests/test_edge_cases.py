@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.hashing import md5_bucket
 from tidemark.functions.urls import url_path
 from tidemark.operators.windows import cumulate, hop, tumble
-from tidemark.operators.watermarks import partition_states, tick_watermarks
+from tidemark.operators.watermarks import partition_states, release_ticks, tick_watermarks
 from tidemark.plans.orders import count_delta, customer_pick, price_changes
 from tidemark.sources.decode import Field, decode_records, decode_strict, quarantine_records
 
@@ -209,3 +209,13 @@ def test_reading_from_start_offsets(spark):
         (0, 3), (0, 4), (1, 0), (1, 1), (1, 2), (1, 3), (1, 4)
     ]
     assert from_offsets(log, many, "start").count() == parts
+
+
+def test_release_ticks_with_clocks_far_off(spark):
+    # Made-up event times, two of them stamped in 2000 and 2100.
+    past, future = 946_684_800_000, 4_102_444_800_000
+    steps = spark.createDataFrame([(1, None), (2, 10_000), (3, 10_400), (4, 10_400), (5, 10_900), (9, 500_000)], "tick bigint, watermark_ms bigint")
+    times = [past - 2 * past, 9_999, 10_000, 10_001, 10_400, 10_950, 77_000, 500_000, 500_001, future, None]
+    rows = spark.createDataFrame([(t,) for t in times], "event_ms bigint")
+    got = {r.event_ms: r.release_tick for r in release_ticks(rows, steps, time_ms_col="event_ms").collect()}
+    assert got == dict(zip(times, [2, 2, 2, 3, 3, 9, 9, 9, None, None, None], strict=True))

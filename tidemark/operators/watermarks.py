@@ -262,7 +262,6 @@ def is_late(time_col: Column, watermark_col: Column) -> Column:
     return F.coalesce(time_col <= watermark_col, F.lit(False))
 
 
-
 def release_ticks(rows: DataFrame, watermarks: DataFrame, *, time_ms_col: str, keys=(), out_col: str = "release_tick") -> DataFrame:
     """First tick whose watermark reaches each row's event time (an event-time sort's release).
 
@@ -272,36 +271,23 @@ def release_ticks(rows: DataFrame, watermarks: DataFrame, *, time_ms_col: str, k
     Callers pass only rows that were not late, whose own tick's watermark is below their
     time, so the found tick always lies after their own tick.
 
-    The watermark steps split the time axis into intervals ``(previous, current]``. These
-    are cut at whole seconds and equi-joined to the rows on their second, so the rows meet
-    only the few intervals of their own second and are never range-joined.
+    The steps are grouped by the second of their watermark, and every second that holds rows or
+    steps also gets the first tick of the later seconds. A row then meets one row of that table,
+    so clocks that are years off cost nothing.
     """
     keys = list(keys)
     steps = (
         watermarks.where(F.col("watermark_ms").isNotNull())
         .groupBy(*keys, "watermark_ms")
-        .agg(F.min("tick").alias("_rt"))
-    )
-    lowest = rows.where(F.col(time_ms_col).isNotNull()).groupBy(*keys).agg((F.min(time_ms_col) - 1).alias("_floor"))
-    order = Window.partitionBy(*keys).orderBy("watermark_ms")
-    intervals = (
-        steps.withColumn("_prev", F.lag("watermark_ms", 1).over(order))
-        .join(lowest, keys, "inner") if keys else
-        steps.withColumn("_prev", F.lag("watermark_ms", 1).over(order)).withColumn("_floor", lowest.select("_floor").scalar())
-    )
-    renamed = {k: f"_key_{i}" for i, k in enumerate(keys)}
-    by_second = (
-        intervals.select(
-            *[F.col(k).alias(v) for k, v in renamed.items()],
-            F.coalesce(F.col("_prev"), F.least(F.col("_floor"), F.col("watermark_ms") - 1)).alias("_lo"),
-            F.col("watermark_ms").alias("_hi"),
-            "_rt",
-        )
-        .withColumn("_sec", F.explode(F.sequence(F.floor((F.col("_lo") + 1) / 1000), F.floor(F.col("_hi") / 1000))))
-        .withColumnRenamed("_sec", "_isec")
+        .agg(F.min("tick").alias("tick"))
+        .groupBy(*keys, F.floor(F.col("watermark_ms") / 1000).alias("_sec"))
+        .agg(F.collect_list(F.struct("watermark_ms", "tick")).alias("_steps"), F.min("tick").alias("_first"))
     )
-    probe = rows.withColumn("_sec", F.floor(F.col(time_ms_col) / 1000))
-    cond = [F.col("_sec") == F.col("_isec")] + [F.col(k) == F.col(v) for k, v in renamed.items()]
-    cond += [F.col(time_ms_col) > F.col("_lo"), F.col(time_ms_col) <= F.col("_hi")]
-    joined = probe.join(by_second, on=cond, how="left")
-    return joined.withColumn(out_col, F.col("_rt")).drop("_sec", "_isec", "_lo", "_hi", "_rt", *renamed.values())
+    timed = rows.withColumn("_sec", F.floor(F.col(time_ms_col) / 1000))
+    seconds = timed.where("_sec IS NOT NULL").select(*keys, "_sec").distinct().join(steps, [*keys, "_sec"], "full")
+    # The least tick of later seconds is a running maximum with both signs turned.
+    turned = seconds.withColumns({"_back": -F.col("_sec"), "_turned": -F.col("_first")})
+    later = running_max(turned, "_back", "_turned", "_later", keys, inclusive=False).select(*keys, "_sec", "_steps", "_later")
+    reached = F.filter("_steps", lambda step: step["watermark_ms"] >= F.col(time_ms_col))
+    release = F.coalesce(F.array_min(F.transform(reached, lambda step: step["tick"])), -F.col("_later"))
+    return timed.join(later, [*keys, "_sec"], "left").select(*rows.columns, release.alias(out_col))

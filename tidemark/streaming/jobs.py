@@ -398,9 +398,9 @@ def click_time_sort_stream(spark: SparkSession, tables_dir: str, segment_seconds
     def emit(rows: DataFrame, batch_id: int) -> None:
         before = count.before(batch_id).first()
         base = 0 if before is None else before["emitted"]
-        # Rows of one emission share release ticks (or all wait for the flush), so release
-        # tick, else event second, orders them in buckets numbered in parallel.
-        bucket = F.coalesce(F.col("release_tick"), F.floor(F.col("event_ms") / 1000)).cast("bigint")
+        # The watermark never falls, so release ticks rise with event time. Event seconds thus
+        # follow the order as well, and split a backlog that one tick releases.
+        bucket = F.floor(F.col("event_ms") / 1000).cast("bigint")
         out = global_position(rows, ["release_tick", *EVENT_THEN_ARRIVAL], bucket, "position")
         out = out.withColumn("position", F.col("position") + F.lit(base))
         out = materialize(out.select(*[c.split()[0] for c in _SORT_OUT.split(", ")]))
