@@ -60,6 +60,14 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts):
     assert {i: r["n_shingles"] for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_near_duplicates_that_share_no_band_are_linked(spark):
+    """Made-up pairs with 40 of 80 words in common: bands of equal hashes alone miss almost half."""
+    words = lambda *names: " ".join(f"{name}{k}" for name, n in names for k in range(n))
+    rows = [(2 * i + j, words((f"s{i}x", 40), (f"o{i}y{j}x", 20))) for i in range(40) for j in (0, 1)]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), width=1, similarity=0.5)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 30)] + [(100, i) for i in range(101, 140)]
     got = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())

@@ -4,7 +4,8 @@ Documents with equal shingle sets are merged first, so copies cost nothing furth
 banded on their MinHash signatures; within a bucket every member is a candidate only against the
 smallest one and, where that leaves a bucket in several groups, against a few more. Signatures of candidate pairs are then compared a few hashes at a time:
 once the posterior probability that the pair is similar enough falls below the chosen miss
-probability, it is dropped. Survivors are confirmed on their full shingle sets.
+probability, it is dropped. Survivors are confirmed on their full shingle sets. These quick rounds
+unite most groups; an exact join of the shingle sets then finds every link left between groups.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.idfilter import only_likely
+from tidemark.llm.setjoin import parities, possible_pairs
 from tidemark.llm.texts import mixed_bits, text_parts, word_hashes
 from tidemark.session import materialize
 
@@ -48,7 +50,8 @@ def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, width: int, hashes: int = HASHES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: ``id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``signature``."""
+    """Per row: ``id``, ``n_shingles``, ``set_key`` (equal for equal sets), ``signature``, and the
+    shingles' upper 32 bits as ``items`` with their ``parity``."""
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     factors, shifts = np.random.default_rng(7).integers(1, 1 << 63, (2, hashes), dtype=np.uint64)
     factors |= np.uint64(1)
@@ -65,9 +68,11 @@ def signatures(docs: DataFrame, width: int, hashes: int = HASHES, doc_id: str =
                 for i in range(hashes):
                     table[full, i] = np.minimum.reduceat(every * factors[i] + shifts[i], starts) >> np.uint64(32)
             signed = [row.tobytes() if size else None for row, size in zip(table, sizes, strict=True)]
-            yield pa.record_batch([part.column("id"), pa.array(sizes), pa.array(keys, pa.binary()), pa.array(signed, pa.binary())], names=["id", "n_shingles", "set_key", "signature"])
+            items = [(s >> np.uint64(32)).astype("<u4") for s in sets]
+            binary = (keys, signed, [i.tobytes() for i in items], [parities(i) for i in items])
+            yield pa.record_batch([part.column("id"), pa.array(sizes), *(pa.array(c, pa.binary()) for c in binary)], names=["id", "n_shingles", "set_key", "signature", "items", "parity"])
 
-    return rows.mapInArrow(sign, f"id {rows.schema['id'].dataType.simpleString()}, n_shingles bigint, set_key binary, signature binary")
+    return rows.mapInArrow(sign, f"id {rows.schema['id'].dataType.simpleString()}, n_shingles bigint, set_key binary, signature binary, items binary, parity binary")
 
 
 def least_matches(similarity: float, hashes: int, at_once: int, miss: float) -> list[tuple[int, int]]:
@@ -153,6 +158,12 @@ def _further_candidates(banded: DataFrame, groups: DataFrame, tried: DataFrame)
     return materialize(pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
 
 
+def _united(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (``id``, ``component``) after further links between them."""
+    known = groups.where("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return materialize(connected_components(known.unionByName(links)).select(F.col("node").alias("id"), "component"), "groups")
+
+
 def _links(candidates: DataFrame, classes: DataFrame, docs: DataFrame, width: int, similarity: float, doc_id: str, text: str) -> DataFrame:
     likely = materialize(likely_pairs(candidates, classes, similarity), "likely-pairs")
     return materialize(confirmed_pairs(likely, docs, width, similarity, doc_id, text), "links")
@@ -176,8 +187,10 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: flo
     links = _links(first, classes, docs, width, similarity, doc_id, text)
     groups = materialize(connected_components(links).select(F.col("node").alias("id"), "component"), "first-groups")
     more = _links(_further_candidates(banded, groups, first), classes, docs, width, similarity, doc_id, text)
-    joined = groups.where("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more)
-    components = connected_components(joined).select(F.col("node").alias("id"), "component")
+    groups = _united(groups, more)
+    of_each = materialize(classes.select("id").join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component")), "group-of-each")
+    possible = materialize(possible_pairs(signed.where("id IS NOT NULL AND set_key IS NOT NULL"), of_each, similarity), "possible-pairs")
+    components = _united(groups, materialize(confirmed_pairs(possible, docs, width, similarity, doc_id, text), "last-links"))
     of_class = classes.select("set_key", "id").join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     rows = signed.select("id", "n_shingles", "set_key").join(of_class, "set_key", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
