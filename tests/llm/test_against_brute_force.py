@@ -92,13 +92,21 @@ def test_repeated_passages_against_all_windows(docs, texts):
     for r in found.collect():
         got[r["doc_id"]].update(range(r["start_word"], r["end_word"]))
         assert texts[r["doc_id"]].split()[r["start_word"]] == texts[r["source_id"]].split()[r["source_word"]]
-    assert got.keys() == expected.keys() and all(got[i] <= expected[i] for i in got)
-    # Longer matches with other than the smallest document may be found in part only.
-    assert sum(map(len, got.values())) >= 0.97 * sum(map(len, expected.values()))
+    assert got == expected
     left = dict(passages.remove_passages(docs, found).collect())
     assert left == {i: " ".join(w for k, w in enumerate(t.split()) if k not in got[i]) for i, t in texts.items()}
 
 
+def test_passage_around_a_phrase_that_an_earlier_document_has(spark):
+    """Made-up words: all three share 45 words, but only the last two share the 55 around them."""
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    phrase = words("phrase", 45)
+    shared = f"{words('left', 5)} {phrase} {words('right', 5)}"
+    rows = [(1, f"{words('a', 30)} {phrase} {words('b', 30)}"), (2, f"{words('c', 30)} {shared} {words('d', 30)}"), (3, f"{words('e', 20)} {shared} {words('f', 30)}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [tuple(r) for r in found] == [(3, 20, 75, 2, 30)]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(1, 20), min_size=1, max_size=8))
 def test_packing_is_within_one_sequence_of_the_optimum(lengths):

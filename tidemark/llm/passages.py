@@ -3,9 +3,9 @@
 A suffix array of a whole corpus has an entry per word. Here only suffixes at minimisers are kept:
 of every 26 consecutive 25-word runs the one with the smallest hash. The choice depends on the
 content alone, so any passage of 50 words keeps the same suffixes wherever it stands, at about
-one word in thirteen. Spark brings suffixes with equal first 25 words together and compares each
-with the one of the smallest document; matches are then extended to the left and right on the
-texts to their full length.
+one word in thirteen. Where documents share the first 25 words of a suffix, Spark brings together
+the 50-word runs around it and finds the smallest document with each; matches are then extended
+to the left and right on the texts to their full length.
 """
 
 from __future__ import annotations
@@ -26,41 +26,58 @@ RADIX = np.uint64(0xD1342543DE82EF95)
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def minimiser_suffixes(words: list[bytes], prefix: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the suffixes to keep and the hash of their first ``prefix`` words."""
-    runs = len(words) - prefix + 1
-    if runs < window:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+def minimiser_suffixes(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the kept suffixes, the first run of ``min_words`` words that keeps each and the hash of
+    the suffix's first words; and the hashes of all such runs.
+
+    The runs that keep one suffix stand together.
+    """
+    prefix = min_words // 2
+    starts, count = len(words) - prefix + 1, len(words) - min_words + 1
+    if count < 1:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64)
     powers = np.cumprod(np.full(prefix, RADIX))[::-1]
-    hashes, keys = word_hashes(words), np.zeros(runs, dtype=np.uint64)
+    hashes, keys = word_hashes(words), np.zeros(starts, dtype=np.uint64)
     for i, power in enumerate(powers):
-        keys += hashes[i : i + runs] * power
+        keys += hashes[i : i + starts] * power
     keys = mixed_bits(keys)
-    chosen = np.lib.stride_tricks.sliding_window_view(keys, window).argmin(axis=1) + np.arange(runs - window + 1)
-    chosen = chosen[np.concatenate([[True], chosen[1:] != chosen[:-1]])]
-    return chosen, keys[chosen]
+    # The two halves, and the word between them where the number of words is odd.
+    runs = mixed_bits(mixed_bits(keys[:count] + hashes[prefix : prefix + count]) + keys[min_words - prefix :])
+    chosen = np.lib.stride_tricks.sliding_window_view(keys, min_words - prefix + 1).argmin(axis=1) + np.arange(count)
+    first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
+    return first, keys[chosen[first]], runs
 
 
 def kept_suffixes(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(``id``, ``position``, ``key``, ``first``) of every kept suffix of the ``id``, ``text`` rows.
+    """(``id``, ``position``, ``key``, ``runs``) of every kept suffix of the ``id``, ``text`` rows.
 
-    ``first`` marks the first suffix of a document with its key.
+    ``runs`` has the hashes of the runs of ``min_words`` words that keep it, from ``position`` on.
     """
-    prefix = min_words // 2
-    window = min_words - prefix + 1
 
     def select(batches):
         for part, texts in text_parts(batches, "text"):
-            found = [minimiser_suffixes(t.split() if t else [], prefix, window) for t in texts]
-            counts = np.array([len(p) for p, _ in found])
-            positions, keys = (np.concatenate(c) for c in zip(*found, strict=True))
-            rows = np.repeat(np.arange(len(texts)), counts)
-            order = np.lexsort((positions, keys, rows))
-            first = np.ones(len(keys), dtype=bool)
-            first[order[1:]] = (keys[order[1:]] != keys[order[:-1]]) | (rows[order[1:]] != rows[order[:-1]])
-            yield pa.record_batch([part.column("id").take(pa.array(rows)), pa.array(positions, pa.int32()), pa.array(keys.view(np.int64)), pa.array(first)], names=["id", "position", "key", "first"])
+            found = [minimiser_suffixes(t.split() if t else [], min_words) for t in texts]
+            rows = np.repeat(np.arange(len(texts)), [len(p) for p, _, _ in found])
+            positions, keys = (np.concatenate(c) for c in list(zip(*found, strict=True))[:2])
+            runs = [r[a:b].tobytes() for p, _, r in found for a, b in zip(p, [*p[1:], len(r)], strict=len(p) > 0)]
+            yield pa.record_batch([part.column("id").take(pa.array(rows)), pa.array(positions, pa.int32()), pa.array(keys.view(np.int64)), pa.array(runs, pa.binary())], names=["id", "position", "key", "runs"])
+
+    return docs.mapInArrow(select, f"id {docs.schema['id'].dataType.simpleString()}, position int, key bigint, runs binary")
+
+
+def _single_runs(suffixes: DataFrame) -> DataFrame:
+    """(``id``, ``position``, ``run``) of every run of the given suffixes."""
+
+    def unfold(batches):
+        for batch in batches:
+            runs = [np.frombuffer(r, dtype="<i8") for r in batch.column("runs").to_pylist()]
+            counts = np.array([len(r) for r in runs], dtype=np.int64)
+            offsets = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            positions = np.repeat(batch.column("position").to_numpy(), counts) + offsets
+            ids = batch.column("id").take(pa.array(np.repeat(np.arange(len(runs)), counts)))
+            yield pa.record_batch([ids, pa.array(positions, pa.int32()), pa.array(np.concatenate([*runs, np.zeros(0, "<i8")]))], names=["id", "position", "run"])
 
-    return docs.mapInArrow(select, f"id {docs.schema['id'].dataType.simpleString()}, position int, key bigint, first boolean")
+    return suffixes.select("id", "position", "runs").mapInArrow(unfold, f"id {suffixes.schema['id'].dataType.simpleString()}, position int, run bigint")
 
 
 def extended_matches(own: list[bytes], other: list[bytes], starts: list[tuple[int, int]], prefix: int, min_words: int) -> list[tuple[int, int, int]]:
@@ -93,15 +110,17 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str =
     ``source_id`` and ``source_word`` of the earlier one, so the first document of a repeated
     passage gets no row for it. Passages of one document may overlap when they come from
     different sources. Words are compared exactly. NULL and short texts and rows without an id
-    have no passages; ids should be unique. Each kept suffix is compared with the smallest
-    document that has its first ``min_words // 2`` words.
+    have no passages; ids should be unique. Every run of ``min_words`` words that a smaller document
+    has lies in a passage, whose source is the smallest document with such a run.
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     kind = texts.schema["id"].dataType.simpleString()
     suffixes = materialize(kept_suffixes(texts, min_words), "suffixes")
-    leading = F.when(F.col("first"), F.col("id"))
-    sources = suffixes.groupBy("key").agg(F.min("id").alias("source"), F.max("id").alias("last"), F.min_by("position", leading).alias("at"))
-    shared = suffixes.join(sources.where("source <> last").select("key", "source", "at"), "key").where("id <> source")
+    common = suffixes.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
+    common = materialize(common, "common-keys")
+    runs = materialize(_single_runs(only_likely(suffixes, common, "key", "key").join(common, "key")), "common-runs")
+    sources = runs.groupBy("run").agg(F.min(F.struct("id", "position")).alias("first"), F.max("id").alias("last")).where("first.id <> last")
+    shared = runs.join(sources.select("run", F.col("first.id").alias("source"), F.col("first.position").alias("at")), "run").where("id <> source")
     pairs = materialize(shared.groupBy("id", "source").agg(F.collect_list(F.struct("position", "at")).alias("starts")), "suffix-pairs")
     sources = only_likely(texts, pairs, "id", "source").select(F.col("id").alias("source"), F.col("text").alias("of_source"))
     both = pairs.join(only_likely(texts, pairs, "id", "id"), "id").join(sources, "source")
@@ -113,7 +132,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str =
                 for i, t in enumerate(own):
                     starts = [(s["position"], s["at"]) for s in rows.column("starts")[i].as_py()]
                     other = rows.column("of_source")[i].as_py().encode().split()
-                    found += [(i, *m) for m in extended_matches(t.split(), other, starts, min_words // 2, min_words)]
+                    found += [(i, *m) for m in extended_matches(t.split(), other, starts, min_words, min_words)]
                 at, start, end, source = (np.array(found, dtype=np.int64).reshape(-1, 4)).T
                 yield pa.record_batch([rows.column("id").take(pa.array(at)), pa.array(start), pa.array(end), rows.column("source").take(pa.array(at)), pa.array(source)], names=["id", "start_word", "end_word", "source_id", "source_word"])
 
