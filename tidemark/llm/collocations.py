@@ -33,6 +33,7 @@ SCALE = 2_000_000
 SAMPLE_ONE_IN = 8
 SAMPLE_LEAST = 2
 SLOT_BITS = 26
+PART_BYTES = 512 << 10
 
 # A-Z become a-z, tabs become spaces, and the marks and line ends that no phrase spans become \n.
 _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * b"\n")
@@ -110,7 +111,7 @@ def _proposed(sample: DataFrame, least: int, longest: int) -> PhraseSet:
     """The phrases that can be extended and occur ``least`` times in the sample."""
 
     def hashes(batches):
-        for part, texts in text_parts(batches, "text"):
+        for part, texts in text_parts(batches, "text", PART_BYTES):
             for language, some in _by_language(part, texts).items():
                 windows = WordWindows(some, language, longest - 1)
                 for n, values in windows.hashes.items():
@@ -125,7 +126,7 @@ def _hashes(phrases: DataFrame) -> DataFrame:
     """The hashes of the phrases, as :class:`WordWindows` computes them."""
 
     def hashes(batches):
-        for part, texts in text_parts(batches, "text"):
+        for part, texts in text_parts(batches, "text", PART_BYTES):
             for language, some in _by_language(part, texts).items():
                 words = np.array([t.count(b" ") + 1 for t in some])
                 windows = WordWindows(some, language, int(words.max()))
@@ -146,7 +147,7 @@ def _counted(docs: DataFrame, known: PhraseSet, before: PhraseSet | None, longes
 
     def count(batches):
         known, before = shared.value
-        for part, texts in text_parts(batches, "text"):
+        for part, texts in text_parts(batches, "text", PART_BYTES):
             for language, some in _by_language(part, texts).items():
                 windows = WordWindows(some, language, longest)
                 for n in windows.hashes:
