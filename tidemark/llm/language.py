@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import sums_per_text, text_parts
+from tidemark.llm.texts import sums_per_text, text_parts, use_cache
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
@@ -169,6 +169,7 @@ def identify_language(docs: DataFrame, trees: ContextTrees, doc_id: str = "doc_i
 
 def _bits_of(model: ContextTrees, words: list[bytes]) -> np.ndarray:
     """Code lengths of words, remembered between the parts and tasks of one Python worker."""
+    use_cache(_WORD_BITS.clear)
     if model.key not in _WORD_BITS or len(_WORD_BITS[model.key][0]) > KNOWN_WORDS:
         _WORD_BITS.clear()
         _WORD_BITS[model.key] = {}, [np.zeros((0, len(model.languages)), dtype=np.float32)]

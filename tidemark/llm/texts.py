@@ -6,7 +6,7 @@ A word is a run of bytes other than the six ASCII white-space characters, which
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ import xxhash
 PART_BYTES = 2 << 20
 KNOWN_WORDS = 500_000
 _WORD_HASHES: dict[bytes, int] = {}
+_in_use: list[Callable[[], None]] = []
 
 
 def text_parts(batches: Iterable[pa.RecordBatch], column: str, part_bytes: int = PART_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
@@ -43,8 +44,20 @@ def sums_per_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return totals
 
 
+def use_cache(clear: Callable[[], None]) -> None:
+    """Tell that the words remembered behind ``clear`` are in use, which empties all others.
+
+    A Python worker outlives the stages of a job, and each step remembers other facts of words.
+    """
+    if _in_use and _in_use[0] != clear:
+        _in_use.pop()()
+    if not _in_use:
+        _in_use.append(clear)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """64-bit hashes of the words, remembered between the tasks of one Python worker."""
+    use_cache(_WORD_HASHES.clear)
     if len(_WORD_HASHES) > KNOWN_WORDS:
         _WORD_HASHES.clear()
     for word in set(words):

@@ -10,6 +10,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from tidemark.llm.texts import use_cache
+
 KNOWN_WORDS = 1_500_000
 WORDS_AT_ONCE = 10_000
 
@@ -74,10 +76,13 @@ class TextEncoder:
         return [array("I", e.ids).tobytes() for e in encoded]
 
 
-@lru_cache(maxsize=2)
+_encoder = lru_cache(maxsize=2)(TextEncoder)
+
+
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a tokenizer file, kept between the tasks of one Python worker."""
-    return TextEncoder(path)
+    use_cache(_encoder.cache_clear)
+    return _encoder(path)
 
 
 def tokenizer_file(name: str) -> str:
