@@ -8,6 +8,7 @@ from tidemark.plans import copies, ingest, lateness, orders
 from tidemark.streaming import jobs
 from tests.conftest import assert_same_rows
 from tidemark.session import work_dir
+from tidemark.streaming.changes import ChangeTable
 from tidemark.streaming.replay import arrival_segments
 from tidemark.streaming.tracker import TickWatermarkTracker
 
@@ -46,10 +47,36 @@ def test_stream_sort_refuses_other_keys(spark):
     jobs.refuse_unordered_sort(stream, "timestamp", ["timestamp"])
 
 
-def test_reapplying_a_batch_leaves_the_upsert_target_unchanged(spark, small_dir):
-    once = orders.order_upsert_latest(spark, small_dir)
-    twice = jobs.replace_by_key(once, once, ["order_id"])
-    assert sorted(once.collect()) == sorted(twice.collect())
+def test_change_table_stores_only_changes_and_a_repeated_batch_changes_nothing(spark):
+    """Twenty batches that change three of 2,000 rows each."""
+    root = work_dir(spark, "change-test")
+    table = ChangeTable(spark, root, "id bigint, value bigint", ["id"])
+    table.apply(spark.range(2000).selectExpr("id", "0 AS value"), 0)
+    expected = dict.fromkeys(range(2000), 0)
+    for batch in range(1, 21):
+        changed = spark.createDataFrame([(i, batch) for i in (1, batch, 5000 + batch)], "id bigint, value bigint")
+        for _ in range(1 + (batch % 7 == 0)):
+            table.apply(changed, batch)
+        expected |= dict.fromkeys((1, batch, 5000 + batch), batch)
+    assert dict(table.read().collect()) == expected
+    stored = spark.read.parquet(f"{root}/changes").groupBy("batch").count().collect()
+    assert {r["batch"]: r["count"] for r in stored} == {0: 2000, 1: 3} | dict.fromkeys(range(2, 21), 3)
+    assert spark.read.parquet(f"{root}/base").count() < 2100
+
+
+def test_a_stream_starts_once_and_restarts_once(spark):
+    """Twelve segments; the writer is built at the start and at the restart only."""
+    records = spark.range(120).selectExpr("id", "timestamp_millis(1762156800000 + id * 1000) AS append_ts")
+    replay = jobs.Replay(spark, records, "id bigint, append_ts timestamp", work_dir(spark, "replay-test"), "append_ts", 10)
+    built, batches = [], {}
+
+    def build(stream):
+        built.append(stream)
+        return stream.writeStream.foreachBatch(lambda rows, batch: batches.update({batch: [r["id"] for r in rows.collect()]}))
+
+    replay.run(build)
+    assert len(built) == 2
+    assert {b: sorted(ids) for b, ids in batches.items()} == {b: list(range(10 * b, 10 * b + 10)) for b in range(12)}
 
 
 @pytest.mark.parametrize("cuts", [(), (3,), (5,), (3, 400)])

@@ -83,18 +83,22 @@ def order_watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watermark_progress(order_ingest(spark, tables_dir), declared_partitions(spark, tables_dir, ORDER_TOPIC))
 
 
+def ticks_with_newest(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Per arrival tick with timed rows: the watermark, the newest event time seen before, and the tick's oldest."""
+    timed = with_ticks(rows).where("event_ms IS NOT NULL")
+    cells = materialize(timed.groupBy("log_partition", "tick").agg(F.max("event_ms").alias("max_ms"), F.min("event_ms").alias("min_ms")))
+    wm = tick_watermarks(cells, partitions, delay_ms=DELAY_MS, idle_ticks=_ticks(IDLE_TIMEOUT_MS)).select("tick", "watermark_ms")
+    ticks = cells.groupBy("tick").agg(F.max("max_ms").alias("max_ms"), F.min("min_ms").alias("min_ms"))
+    return running_max(ticks, "tick", "max_ms", "newest_ms", inclusive=False).join(wm, "tick", "left")
+
+
 def watermark_lag_per_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the click watermark trails the newest event time, beside the disorder present.
 
     ``disorder_ms`` is how far the oldest click of the tick lies behind the newest seen before. The
     tick holds a late click exactly when that reaches ``lag_ms``, so the two size the delay.
     """
-    timed = with_ticks(click_ingest(spark, tables_dir)).where("event_ms IS NOT NULL")
-    cells = materialize(timed.groupBy("log_partition", "tick").agg(F.max("event_ms").alias("max_ms"), F.min("event_ms").alias("min_ms")))
-    parts = declared_partitions(spark, tables_dir, CLICK_TOPIC)
-    wm = tick_watermarks(cells, parts, delay_ms=DELAY_MS, idle_ticks=_ticks(IDLE_TIMEOUT_MS)).select("tick", "watermark_ms")
-    ticks = cells.groupBy("tick").agg(F.max("max_ms").alias("max_ms"), F.min("min_ms").alias("min_ms"))
-    seen = running_max(ticks, "tick", "max_ms", "newest_ms", inclusive=False).join(wm, "tick", "left")
+    seen = ticks_with_newest(click_ingest(spark, tables_dir), declared_partitions(spark, tables_dir, CLICK_TOPIC))
     behind = F.col("newest_ms") - F.col("min_ms")
     return seen.select(
         "tick", from_epoch_ms("watermark_ms").alias("watermark"), from_epoch_ms("newest_ms").alias("newest_event_time"),

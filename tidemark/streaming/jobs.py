@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.timecols import epoch_ms, from_epoch_ms, tick_of
 from tidemark.operators.ordering import global_position
 from tidemark.operators.sequence import first_by_key, lag_by_key, last_by_key
-from tidemark.operators.watermarks import release_ticks
+from tidemark.operators.watermarks import is_late, release_ticks
 from tidemark.operators.windows import cumulate, tumble
 from tidemark.plans.common import EVENT_THEN_ARRIVAL, TICK_MS, time_bucket
 from tidemark.plans.copies import jittered_copy_write
-from tidemark.plans.lateness import CLICK_CURRENT_WATERMARK_SQL
+from tidemark.plans.lateness import CLICK_CURRENT_WATERMARK_SQL, ticks_with_newest, with_ticks
 from tidemark.plans.orders import (
     FIRST_ORDER_PER_CUSTOMER_SQL,
     LATEST_ORDER_PER_CUSTOMER_SQL,
@@ -30,11 +30,12 @@ from tidemark.plans.orders import (
     UPSERT_COLUMNS,
     version_order,
 )
-from tidemark.plans.ingest import CLICK_COLUMNS, CLICK_INGEST_SQL, decode_clicks, decode_orders
+from tidemark.plans.ingest import CLICK_COLUMNS, CLICK_INGEST_SQL, decode_clicks, decode_orders, order_ingest
 from tidemark.session import materialize, work_dir
 from tidemark.sources.logs import CLICK_TOPIC, ORDER_TOPIC, RECORD_ID, declared_partitions, read_table
+from tidemark.streaming.changes import ChangeTable
 from tidemark.streaming.replay import arrival_segments, read_segments
-from tidemark.streaming.state import VersionedTable
+from tidemark.streaming.state import VersionedTable, move_folder
 from tidemark.streaming.tracker import TickWatermarkTracker
 
 LOG_SCHEMA = (
@@ -43,8 +44,11 @@ LOG_SCHEMA = (
 )
 #: Arrival time that one micro-batch of a replay covers; batches do not grow with the archive.
 SEGMENT_SECONDS = 600
+#: How often a running stream looks for its next segment.
+POLLING = "200 milliseconds"
 DELAY_MS = 5_000
 IDLE_TICKS = 10_000 // TICK_MS
+FLUSH_AFTER_MS = 24 * 3_600_000
 
 
 @dataclass
@@ -59,13 +63,24 @@ class Replay:
     seconds: int
 
     def run(self, build_writer) -> None:
-        """Run the stream over one segment after another, restarting it from its checkpoint each time."""
-        replay_dir = f"{self.work}/replay"
+        """Run one stream over the archive's segments, stopped after the first and restarted once.
+
+        A segment is written elsewhere and then moved, so the running stream sees it whole and
+        takes it as one micro-batch.
+        """
+        replay_dir, query = f"{self.work}/replay", None
         for i, segment in enumerate(arrival_segments(self.records, self.time_col, self.seconds)):
-            segment.write.parquet(f"{replay_dir}/segment={i}")
-            stream = read_segments(self.spark, replay_dir, self.schema)
-            writer = build_writer(stream).option("checkpointLocation", f"{self.work}/checkpoint")
-            writer.trigger(availableNow=True).start().awaitTermination()
+            segment.write.parquet(f"{self.work}/staged/segment={i}")
+            move_folder(self.spark, f"{self.work}/staged/segment={i}", f"{replay_dir}/segment={i}")
+            if i < 2:
+                if query:
+                    query.stop()
+                stream = read_segments(self.spark, replay_dir, self.schema)
+                writer = build_writer(stream).option("checkpointLocation", f"{self.work}/checkpoint")
+                query = writer.trigger(processingTime=POLLING).start()
+            query.processAllAvailable()
+        if query:
+            query.stop()
 
 
 def _replay(spark: SparkSession, tables_dir: str, table: str, name: str, seconds: int) -> Replay:
@@ -99,22 +114,17 @@ _CUSTOMER_SCHEMA = (
 def _customer_stream(spark: SparkSession, tables_dir: str, latest: bool, segment_seconds: int) -> DataFrame:
     name = "latest-order-per-customer" if latest else "first-order-per-customer"
     replay = _replay(spark, tables_dir, "order_log", name, segment_seconds)
-    target = VersionedTable(spark, f"{replay.work}/target", _CUSTOMER_SCHEMA)
+    target = ChangeTable(spark, f"{replay.work}/target", _CUSTOMER_SCHEMA, ["customer_id"])
     pick = last_by_key if latest else first_by_key
 
     def build(stream: DataFrame):
         orders = decode_orders(stream).where(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
         # Streaming aggregate: Spark keeps the best row per customer in its state store.
         best = pick(orders, ["customer_id"], EVENT_THEN_ARRIVAL, _CUSTOMER_COLS)
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            merged = target.before(batch_id).unionByName(batch.select(*_CUSTOMER_COLS))
-            target.write(pick(merged, ["customer_id"], EVENT_THEN_ARRIVAL, _CUSTOMER_COLS), batch_id)
-
-        return best.writeStream.outputMode("update").foreachBatch(upsert)
+        return best.writeStream.outputMode("update").foreachBatch(target.apply)
 
     replay.run(build)
-    return target.latest().select(
+    return target.read().select(
         *_CUSTOMER_COLS, F.col("event_time").alias("order_time"), F.lit(1).cast("bigint").alias("row_num")
     )
 
@@ -130,7 +140,7 @@ def latest_order_per_customer_stream(spark: SparkSession, tables_dir: str, segme
 def order_counts_5s_updating_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Updating count per 5-second window start; every revision upserts the target table."""
     replay = _replay(spark, tables_dir, "order_log", "order-counts-updating", segment_seconds)
-    target = VersionedTable(spark, f"{replay.work}/target", "window_start timestamp, order_count bigint")
+    target = ChangeTable(spark, f"{replay.work}/target", "window_start timestamp, order_count bigint", ["window_start"])
 
     def build(stream: DataFrame):
         once = stream.withWatermark("append_ts", "1 minute").dropDuplicatesWithinWatermark(RECORD_ID)
@@ -138,15 +148,10 @@ def order_counts_5s_updating_stream(spark: SparkSession, tables_dir: str, segmen
         counts = tumble(orders.select("event_time"), "event_time", "5 seconds").groupBy("window_start").agg(
             F.count(F.lit(1)).alias("order_count")
         )
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            old = target.before(batch_id).join(batch.select("window_start"), "window_start", "left_anti")
-            target.write(old.unionByName(batch.select("window_start", "order_count")), batch_id)
-
-        return counts.writeStream.outputMode("update").foreachBatch(upsert)
+        return counts.writeStream.outputMode("update").foreachBatch(target.apply)
 
     replay.run(build)
-    return target.latest()
+    return target.read()
 
 
 _UPSERT_SCHEMA = (
@@ -155,20 +160,15 @@ _UPSERT_SCHEMA = (
 )
 
 
-def replace_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert: rows of ``updates`` replace the target's rows with the same key; others stay."""
-    return target.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*target.columns))
-
-
 def order_upsert_latest_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Merge order records into a table keyed by order id, keeping each order's latest version.
 
     Spark's state store keeps, per order id, the latest version (``max_by``) and the number of
-    stored records; each micro-batch's updated rows replace the target's rows by key, so
-    re-running a batch leaves the table unchanged.
+    stored records; each micro-batch adds the rows it updated to the target, so re-running a
+    batch leaves the table unchanged.
     """
     replay = _replay(spark, tables_dir, "order_log", "order-upsert-latest", segment_seconds)
-    target = VersionedTable(spark, f"{replay.work}/target", _UPSERT_SCHEMA)
+    target = ChangeTable(spark, f"{replay.work}/target", _UPSERT_SCHEMA, ["order_id"])
 
     def build(stream: DataFrame):
         once = stream.withWatermark("append_ts", "1 minute").dropDuplicatesWithinWatermark(RECORD_ID)
@@ -177,14 +177,10 @@ def order_upsert_latest_stream(spark: SparkSession, tables_dir: str, segment_sec
             F.max_by(F.struct(*UPSERT_COLUMNS), F.struct(*version_order())).alias("_row"),
             F.count(F.lit(1)).alias("versions"),
         ).select(*[F.col("_row").getField(c).alias(c) for c in UPSERT_COLUMNS], "versions")
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            target.write(replace_by_key(target.before(batch_id), batch, ["order_id"]), batch_id)
-
-        return latest.writeStream.outputMode("update").foreachBatch(upsert)
+        return latest.writeStream.outputMode("update").foreachBatch(target.apply)
 
     replay.run(build)
-    return target.latest()
+    return target.read()
 
 
 # ------------------------------------------------------ jobs on the log's tick watermark
@@ -217,71 +213,82 @@ _COUNTS = "window_start timestamp, window_end timestamp, order_count bigint"
 _DELTAS = "window_time timestamp, order_count bigint, previous_count bigint, diff bigint, window_end timestamp"
 
 
-def _window_stream(spark, tables_dir, name, segment_seconds, assign, with_delta: bool = False):
-    """Insert-only window counts: a window is emitted once the order watermark passes its end.
+def _final_order_counts(spark: SparkSession, tables_dir: str, name: str, segment_seconds: int, size: str, write) -> str:
+    """Insert-only order counts per tumbling window, each final once the watermark has passed its end.
+
+    The log's watermark per arrival tick is a table, and a join with it removes late orders. What
+    is left is counted by Spark's windowed aggregate, which keeps the open windows in its state and
+    hands out each one once. That aggregate's watermark trails the newest event time by as much as
+    the log's own ever did, so it never drops an order that is on time. A last record without an
+    order, later than all others, flushes the windows still open.
 
-    With ``with_delta`` each emitted count is diffed against the previous emitted window,
-    carried across batches (the windows are emitted in window order, one batch at a time).
+    ``write`` gets the finished windows (``window_start``, ``window_end``, ``order_count``) and the
+    job's work folder, and returns the stream's writer. Returns the work folder.
     """
     replay = _replay(spark, tables_dir, "order_log", name, segment_seconds)
-    parts = declared_partitions(spark, tables_dir, ORDER_TOPIC)
-    tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
-    open_windows = VersionedTable(spark, f"{replay.work}/open", _COUNTS)
-    emitted = VersionedTable(spark, f"{replay.work}/emitted", _DELTAS if with_delta else _COUNTS, keep_history=True)
-    last = VersionedTable(spark, f"{replay.work}/last", _COUNTS)
-
-    def emit(ready: DataFrame, batch_id: int) -> None:
-        if not with_delta:
-            emitted.write(ready, batch_id)
-            return
-        prior = last.before(batch_id)
-        emitted.write(_delta(ready, prior), batch_id)
-        newest = ready.unionByName(prior).orderBy(F.desc("window_end")).limit(1)
-        last.write(newest, batch_id)
+    ticks = materialize(ticks_with_newest(order_ingest(spark, tables_dir), declared_partitions(spark, tables_dir, ORDER_TOPIC)), "order-ticks")
+    behind = F.col("newest_ms") - F.coalesce("watermark_ms", "min_ms")
+    lag_ms, newest = ticks.agg(F.greatest(F.max(behind), F.lit(0)), F.greatest(F.max("newest_ms"), F.max("max_ms"))).first()
+    flush_at = F.timestamp_millis(F.lit((newest or 0) + lag_ms + FLUSH_AFTER_MS))
+    flush = replay.records.agg(F.max("append_ts").alias("append_ts")).where("append_ts IS NOT NULL")
+    flush = flush.select(
+        "append_ts", F.lit(-1).cast("bigint").alias("log_partition"), F.lit(0).cast("bigint").alias("log_offset"),
+        F.lit("{}").alias("payload"), flush_at.alias("create_ts"),
+    )
+    replay.records = replay.records.unionByName(flush, allowMissingColumns=True)
+    watermarks = ticks.select("tick", "watermark_ms")
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        marked, _ = _tracked_orders(batch, tracker, batch_id)
-        on_time = marked.where(F.col("event_time").isNotNull() & ~F.col("is_late"))
-        counts = assign(on_time.select("event_time")).groupBy("window_start", "window_end").agg(
-            F.count(F.lit(1)).alias("order_count")
-        )
-        merged = materialize(
-            open_windows.before(batch_id).unionByName(counts).groupBy("window_start", "window_end").agg(
-                F.sum("order_count").cast("bigint").alias("order_count")
-            )
-        )
-        reached = tracker.final_watermark()
-        done = F.lit(False) if reached is None else (epoch_ms("window_end") - 1 <= F.lit(reached))
-        emit(merged.where(done), batch_id)
-        open_windows.write(merged.where(~done), batch_id)
+    def build(stream: DataFrame):
+        orders = with_ticks(decode_orders(stream).where("event_time IS NOT NULL"))
+        late = is_late(F.col("event_ms"), F.col("watermark_ms"))
+        on_time = orders.join(watermarks, "tick", "left").where(~late).withWatermark("event_time", f"{lag_ms} milliseconds")
+        counts = on_time.dropDuplicatesWithinWatermark(RECORD_ID).groupBy(F.window("event_time", size)).agg(F.count("*").alias("order_count"))
+        return write(counts.select("window.start", "window.end", "order_count").toDF("window_start", "window_end", "order_count"), replay.work)
 
-    replay.run(lambda s: s.writeStream.foreachBatch(step))
-    # The final flush at end of input emits the windows still open, in window order.
-    flush_id = 1 << 40
-    emit(open_windows.latest(), flush_id)
-    return emitted.all_versions()
+    replay.run(build)
+    return replay.work
+
+
+def _appended_order_counts(spark: SparkSession, tables_dir: str, name: str, segment_seconds: int, size: str) -> DataFrame:
+    """The finished windows as a table that the stream only ever appends to."""
+
+    def append(counts: DataFrame, work: str):
+        return counts.writeStream.format("parquet").option("path", f"{work}/table").outputMode("append")
+
+    work = _final_order_counts(spark, tables_dir, name, segment_seconds, size, append)
+    return spark.read.schema(_COUNTS).parquet(f"{work}/table")
 
 
 def order_counts_5s_final(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Insert-only 5-second order counts; late orders dropped, each window emitted once."""
-    out = _window_stream(spark, tables_dir, "order-counts-final", segment_seconds, lambda df: tumble(df, "event_time", "5 seconds"))
-    return out.select("window_start", "window_end", "order_count")
+    return _appended_order_counts(spark, tables_dir, "order-counts-final", segment_seconds, "5 seconds")
 
 
 def order_cumulate_counts_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
-    """Cumulating counts (60 s by 15 s), each step emitted once the watermark passes its end."""
-    out = _window_stream(
-        spark, tables_dir, "order-cumulate", segment_seconds, lambda df: cumulate(df, "event_time", "60 seconds", "15 seconds")
-    )
-    return out.select("window_start", "window_end", "order_count")
+    """Cumulating counts (60 s by 15 s), summed from the finished 15-second steps of the stream."""
+    steps = _appended_order_counts(spark, tables_dir, "order-cumulate", segment_seconds, "15 seconds")
+    within = cumulate(steps.select("order_count", F.col("window_start").alias("step")), "step", "60 seconds", "15 seconds")
+    return within.groupBy("window_start", "window_end").agg(F.sum("order_count").alias("order_count"))
 
 
 def orders_per_second_delta_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Final per-second counts, emitted in window order, each diffed against the previous one."""
-    out = _window_stream(
-        spark, tables_dir, "orders-per-second", segment_seconds, lambda df: tumble(df, "event_time", "1 second"), with_delta=True
-    )
-    return out.select("window_time", "order_count", "previous_count", "diff")
+
+    def compared(work: str) -> VersionedTable:
+        return VersionedTable(spark, f"{work}/deltas", _DELTAS, keep_history=True)
+
+    def write(counts: DataFrame, work: str):
+        last = VersionedTable(spark, f"{work}/last", _COUNTS)
+
+        def compare(batch: DataFrame, batch_id: int) -> None:
+            ready, prior = materialize(batch), last.before(batch_id)
+            compared(work).write(_delta(ready, prior), batch_id)
+            last.write(ready.unionByName(prior).orderBy(F.desc("window_end")).limit(1), batch_id)
+
+        return counts.writeStream.outputMode("append").foreachBatch(compare)
+
+    work = _final_order_counts(spark, tables_dir, "orders-per-second", segment_seconds, "1 second", write)
+    return compared(work).all_versions().select("window_time", "order_count", "previous_count", "diff")
 
 
 def late_vs_total_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:

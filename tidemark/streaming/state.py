@@ -30,6 +30,15 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished folder to a path that does not exist yet."""
+    fs, from_path = _fs(spark, source)
+    to_path = _fs(spark, target)[1]
+    fs.mkdirs(to_path.getParent())
+    if not fs.rename(from_path, to_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 class VersionedTable:
     """State or output table of a stream job, one version per micro-batch."""
 
