@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import clicks, copies, ingest, lateness, monitoring, orders
 from tidemark.session import work_dir
+from tidemark.sources import logs
 from tests.conftest import rows_of
 
 
@@ -77,7 +78,7 @@ def test_approximate_distinct_users_within_bounds(spark, medium_dir):
 
 def test_delay_percentiles_rank_error(spark, medium_dir):
     got = {r.log_partition: r for r in monitoring.arrival_delay_percentiles(spark, medium_dir).collect()}
-    delays = ingest.read_log(spark, medium_dir, "web-clicks").where("create_ts IS NOT NULL").select(
+    delays = logs.read_log(spark, medium_dir, "web-clicks").where("create_ts IS NOT NULL").select(
         "log_partition", (F.unix_millis("append_ts") - F.unix_millis("create_ts")).alias("d")
     )
     for part, row in got.items():

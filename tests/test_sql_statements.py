@@ -18,6 +18,7 @@ MODULES = [
     "tidemark.plans.orders",
     "tidemark.plans.outages",
     "tidemark.plans.sessions",
+    "tidemark.plans.products",
 ]
 
 
@@ -28,7 +29,7 @@ def _pairs():
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 fn = getattr(module, attr[: -len("_SQL")].lower(), None)
-                if callable(fn):
+                if callable(fn) and fn.__module__ == name:
                     out.append(pytest.param(fn, getattr(module, attr), id=fn.__name__))
     return out
 
@@ -50,6 +51,7 @@ MEDIUM = {
     "idle_timeout_sweep", "watermark_delay_sweep", "user_click_intervals", "product_price_change",
     "lateness_replay_vs_live", "pinned_copy_idle_sort", "click_time_sort", "event_time_disorder", "key_skew_report",
     "outage_bursts", "user_click_sessions", "abandoned_checkouts", "watermark_lag_per_tick", "click_ingest_strict",
+    "product_click_price", "consumer_group_catch_up", "order_count_corrections",
 }
 
 

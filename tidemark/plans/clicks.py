@@ -149,7 +149,7 @@ def user_first_last_click(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _ASCII_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-URL_PATH_SQL = (
+URL_PATH_EXPRESSION = (
     "regexp_replace(lower(regexp_replace(regexp_replace(url, '^\\s+|\\s+$', '', 'g'), '\\?.*$', '')), '(.)/$', '\\1')"
 )
 
@@ -172,7 +172,7 @@ DEDUP_REDELIVERED_CLICKS_SQL = "WITH " + DEDUP_CLICKS_CTE + "SELECT * FROM dedup
 
 URL_CLICK_COUNTS_TUMBLE_SQL = "WITH " + DEDUP_CLICKS_CTE + f"""
 , p AS (
-  SELECT {URL_PATH_SQL} AS url_path, (epoch_ms(event_time) // 60000) * 60000 AS ws, user_id
+  SELECT {URL_PATH_EXPRESSION} AS url_path, (epoch_ms(event_time) // 60000) * 60000 AS ws, user_id
   FROM dedup WHERE url IS NOT NULL AND event_time IS NOT NULL
 )
 SELECT url_path, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end,
@@ -203,7 +203,7 @@ FROM h GROUP BY user_id, ws
 
 TOP_URLS_PER_HOUR_SQL = "WITH " + DEDUP_CLICKS_CTE + f"""
 , c AS (
-  SELECT (epoch_ms(event_time) // 3600000) * 3600000 AS hs, {URL_PATH_SQL} AS url_path, count(*) AS clicks
+  SELECT (epoch_ms(event_time) // 3600000) * 3600000 AS hs, {URL_PATH_EXPRESSION} AS url_path, count(*) AS clicks
   FROM dedup WHERE url IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
 ),
 r AS (SELECT *, row_number() OVER (PARTITION BY hs ORDER BY clicks DESC, encode(url_path)) AS url_rank FROM c)

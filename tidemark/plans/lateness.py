@@ -18,7 +18,7 @@ from tidemark.operators.prefix import running_count_before, running_max
 from tidemark.operators.watermarks import is_late, partition_states, release_ticks, tick_summary, tick_watermarks
 from tidemark.operators.windows import cumulate, tumble
 from tidemark.plans.common import ARRIVAL, TICK_MS
-from tidemark.session import materialize
+from tidemark.session import materialize, work_dir
 from tidemark.plans.ingest import CLICK_INGEST_SQL, ORDER_INGEST_SQL, click_ingest, order_ingest
 from tidemark.plans.orders import count_delta, price_changes
 from tidemark.sources.logs import CLICK_TOPIC, ORDER_TOPIC, declared_partitions
@@ -66,6 +66,28 @@ def on_time_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders_with_watermark(spark, tables_dir).where(F.col("event_time").isNotNull() & ~F.col("is_late"))
 
 
+def repair_order_counts(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Correct the insert-only 5-second order counts by the late orders they missed.
+
+    Writes the complete table of corrected counts to ``out_dir`` and returns the windows that
+    needed a correction. Everything comes from the orders themselves, never from an earlier
+    repair, so running it again writes the same table.
+    """
+    orders = orders_with_watermark(spark, tables_dir).where("event_time IS NOT NULL")
+    late = F.coalesce("is_late", F.lit(False))
+    counts = tumble(orders.select("event_time", late.alias("late")), "event_time", "5 seconds").groupBy("window_start", "window_end").agg(
+        F.count_if(~F.col("late")).alias("emitted_count"), F.count_if("late").alias("late_count"), F.count("*").alias("corrected_count")
+    )
+    counts = materialize(counts, "order-corrections")
+    counts.select("window_start", "window_end", F.col("corrected_count").alias("order_count")).write.mode("overwrite").parquet(out_dir)
+    return counts.where("late_count > 0")
+
+
+def order_count_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The windows whose emitted counts missed late orders, with their corrected counts."""
+    return repair_order_counts(spark, tables_dir, work_dir(spark, "corrected-order-counts"))
+
+
 def watermark_progress(rows: DataFrame, partitions: DataFrame) -> DataFrame:
     """A decoded table's watermark and number of active partitions per tick holding input."""
     summary = tick_summary(with_ticks(rows))
@@ -545,6 +567,12 @@ SELECT epoch_ms((ems // 5000) * 5000) AS window_start, epoch_ms((ems // 5000) *
 FROM ontime GROUP BY 1, 2
 """
 
+ORDER_COUNT_CORRECTIONS_SQL = "WITH " + _watermark_sql(ORDER_INGEST_SQL, "shop-orders", DELAY_MS, IDLE_TIMEOUT_MS // TICK_MS) + """
+SELECT epoch_ms((r.ems // 5000) * 5000) AS window_start, epoch_ms((r.ems // 5000) * 5000 + 5000) AS window_end,
+       count(*) FILTER (WHERE NOT coalesce(r.ems <= w.wm, FALSE)), count(*) FILTER (WHERE r.ems <= w.wm), count(*)
+FROM rows r LEFT JOIN wm w ON r.tick = w.tick WHERE r.ems IS NOT NULL GROUP BY 1, 2 HAVING count(*) FILTER (WHERE r.ems <= w.wm) > 0
+"""
+
 ORDER_CUMULATE_COUNTS_STREAM_SQL = _ORDER_WM + """
 , c AS (
   SELECT (ems // 60000) * 60000 AS ws, unnest(range((ems // 15000) * 15000 + 15000, (ems // 60000) * 60000 + 60001, 15000)) AS we

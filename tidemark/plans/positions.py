@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms
 from tidemark.plans.ingest import CLICK_INGEST_SQL, clicks_with_flag, decode_clicks
-from tidemark.session import work_dir
+from tidemark.session import folder_exists, materialize, work_dir
 from tidemark.sources.logs import CLICK_TOPIC, TOPIC_TABLES, declared_partitions, read_table, stored_records
 
 
@@ -47,6 +47,8 @@ def scan_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DEFAULT_GROUP = "late-monitor"
+#: Offsets that are counted together where a whole block is read.
+OFFSET_BLOCK = 1 << 16
 
 
 def committed_offsets(commits: DataFrame, group: str, topic: str) -> DataFrame:
@@ -95,6 +97,62 @@ def resume_and_commit(spark: SparkSession, tables_dir: str, out_dir: str, group:
     return spark.read.parquet(os.path.join(out_dir, "commits"))
 
 
+def _read_from(commits: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Where every group goes on in each declared partition of its topics."""
+    last = commits.groupBy("group_id", "topic", "log_partition").agg(
+        F.max_by("committed_offset", F.struct("commit_ts", "committed_offset")).alias("committed")
+    )
+    groups = commits.select("group_id", "topic").distinct().join(partitions, "topic")
+    return groups.join(last, ["group_id", "topic", "log_partition"], "left").select(
+        "group_id", "topic", "log_partition", F.coalesce("committed", "start_offset").alias("read_from")
+    )
+
+
+def unread_records(positions: DataFrame, stored: DataFrame) -> DataFrame:
+    """``positions`` with the number of stored ``records`` from ``read_from`` on, and the last one's offset.
+
+    The log is read once for all groups. It is summed in blocks of offsets, and single records are
+    compared only in the block where a group goes on, so groups don't multiply the log.
+    """
+    block = lambda column: F.floor(F.col(column) / OFFSET_BLOCK).cast("bigint")
+    records = materialize(stored.select("topic", "log_partition", "log_offset").distinct().withColumn("block", block("log_offset")), "stored-offsets")
+    blocks = records.groupBy("topic", "log_partition", F.col("block").alias("later")).agg(F.count("*").alias("n"), F.max("log_offset").alias("last"))
+    at = positions.withColumn("block", block("read_from"))
+    whole = at.join(blocks, ["topic", "log_partition"]).where(F.col("later") > F.col("block"))
+    single = at.join(records, ["topic", "log_partition", "block"]).where(F.col("log_offset") >= F.col("read_from"))
+    columns = ["group_id", "topic", "log_partition"]
+    read = whole.select(*columns, "n", "last").unionByName(single.select(*columns, F.lit(1).cast("bigint").alias("n"), F.col("log_offset").alias("last")))
+    read = read.groupBy(*columns).agg(F.sum("n").alias("records"), F.max("last").alias("last"))
+    return positions.join(read, columns, "left").fillna(0, ["records"])
+
+
+def catch_up(spark: SparkSession, tables_dir: str, commit_log: str) -> DataFrame:
+    """Let every consumer group read on to the end of the log, and commit where it goes on next.
+
+    Groups start from the newest of their commits in ``offset_commits`` and in ``commit_log``, a
+    folder to which each run adds its commits once its read is complete. A later run, in any
+    process, goes on from there. A run that fails before that leaves no commit.
+    """
+    columns = ["group_id", "topic", "log_partition", "committed_offset", "commit_ts"]
+    commits = read_table(spark, tables_dir, "offset_commits").select(*columns)
+    if folder_exists(spark, commit_log):
+        commits = commits.unionByName(spark.read.parquet(commit_log).select(*columns))
+    partitions = read_table(spark, tables_dir, "log_partitions").select("topic", "log_partition", "start_offset").distinct()
+    logs = [read_table(spark, tables_dir, table).select(F.lit(topic).alias("topic"), "log_partition", "log_offset") for topic, table in TOPIC_TABLES.items()]
+    positions = materialize(_read_from(commits.where(F.col("topic").isin(*TOPIC_TABLES)), partitions), "group-positions")
+    read = unread_records(positions, logs[0].unionByName(logs[1]))
+    done = materialize(read.withColumn("committed_offset", F.coalesce(F.col("last") + 1, "read_from")).drop("last"), "group-reads")
+    newest = commits.agg(F.max("commit_ts").alias("newest"))
+    stamped = done.join(F.broadcast(newest)).withColumn("commit_ts", F.greatest(F.current_timestamp(), F.col("newest") + F.expr("INTERVAL 1 MILLISECOND")))
+    stamped.select(*columns).write.mode("append").parquet(commit_log)
+    return done.select("group_id", "topic", "log_partition", "read_from", "records", "committed_offset")
+
+
+def consumer_group_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each group reads and commits on its first run over the archive."""
+    return catch_up(spark, tables_dir, work_dir(spark, "group-commits"))
+
+
 def consumer_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per consumer group and partition: last commit, log end, lag and whether offsets went back."""
     commits = read_table(spark, tables_dir, "offset_commits")
@@ -152,6 +210,26 @@ FROM rec r JOIN ro ON r.log_partition = ro.log_partition AND r.log_offset >= ro.
 LEFT JOIN clicks c ON c.log_partition = r.log_partition AND c.log_offset = r.log_offset
 """
 
+CONSUMER_GROUP_CATCH_UP_SQL = """
+WITH log AS (
+  SELECT DISTINCT 'web-clicks' AS topic, log_partition, log_offset FROM click_log
+  UNION ALL SELECT DISTINCT 'shop-orders', log_partition, log_offset FROM order_log
+),
+cm AS (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, log_partition ORDER BY commit_ts DESC, committed_offset DESC) AS nth
+  FROM offset_commits
+),
+r AS (
+  SELECT g.group_id, g.topic, p.log_partition, coalesce(cm.committed_offset, p.start_offset) AS read_from
+  FROM (SELECT DISTINCT group_id, topic FROM offset_commits) g
+  JOIN (SELECT DISTINCT topic, log_partition, start_offset FROM log_partitions) p ON p.topic = g.topic
+  LEFT JOIN cm ON cm.group_id = g.group_id AND cm.topic = g.topic AND cm.log_partition = p.log_partition AND cm.nth = 1
+)
+SELECT r.group_id, r.topic, r.log_partition, r.read_from, count(log.log_offset), coalesce(max(log.log_offset) + 1, r.read_from)
+FROM r LEFT JOIN log ON log.topic = r.topic AND log.log_partition = r.log_partition AND log.log_offset >= r.read_from
+GROUP BY r.group_id, r.topic, r.log_partition, r.read_from
+"""
+
 CONSUMER_LAG_REPORT_SQL = """
 WITH c AS (
   SELECT *, max(committed_offset) OVER (PARTITION BY group_id, topic, log_partition ORDER BY commit_ts, committed_offset

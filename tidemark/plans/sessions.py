@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms, from_epoch_ms
 from tidemark.functions.urls import url_path
-from tidemark.plans.clicks import DEDUP_CLICKS_CTE, URL_PATH_SQL, dedup_redelivered_clicks
+from tidemark.plans.clicks import DEDUP_CLICKS_CTE, URL_PATH_EXPRESSION, dedup_redelivered_clicks
 from tidemark.plans.common import EVENT_THEN_ARRIVAL, time_bucket
 from tidemark.session import materialize
 
@@ -78,7 +78,7 @@ def abandoned_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _SESSIONS = "WITH " + DEDUP_CLICKS_CTE + f"""
-, c AS (SELECT *, {URL_PATH_SQL} AS path FROM dedup WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+, c AS (SELECT *, {URL_PATH_EXPRESSION} AS path FROM dedup WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
 l AS (
   SELECT *, row_number() OVER w AS n, epoch_ms(event_time) - epoch_ms(lag(event_time) OVER w) AS pause
   FROM c WINDOW w AS (PARTITION BY user_id ORDER BY event_time, append_ts, log_partition, log_offset)

@@ -57,6 +57,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_folder(spark), "tidemark", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, on any file system that Spark reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def materialize(df, name: str = "table"):
     """Write ``df`` as Parquet under the checkpoint folder and continue from the written copy.
 
