@@ -10,6 +10,7 @@ log's tick watermark keep that watermark with :class:`TickWatermarkTracker` insi
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from tidemark.operators.ordering import global_position
 from tidemark.operators.sequence import first_by_key, lag_by_key, last_by_key
 from tidemark.operators.watermarks import is_late, release_ticks
 from tidemark.operators.windows import cumulate, tumble
-from tidemark.plans.common import EVENT_THEN_ARRIVAL, TICK_MS, time_bucket
+from tidemark.plans.common import EVENT_THEN_ARRIVAL, TICK_MS
 from tidemark.plans.copies import jittered_copy_write
 from tidemark.plans.lateness import CLICK_CURRENT_WATERMARK_SQL, ticks_with_newest, with_ticks
 from tidemark.plans.orders import (
@@ -34,6 +35,7 @@ from tidemark.plans.ingest import CLICK_COLUMNS, CLICK_INGEST_SQL, decode_clicks
 from tidemark.session import materialize, work_dir
 from tidemark.sources.logs import CLICK_TOPIC, ORDER_TOPIC, RECORD_ID, declared_partitions, read_table
 from tidemark.streaming.changes import ChangeTable
+from tidemark.streaming.previous import PreviousPrice
 from tidemark.streaming.replay import arrival_segments, read_segments
 from tidemark.streaming.state import VersionedTable, move_folder
 from tidemark.streaming.tracker import TickWatermarkTracker
@@ -49,6 +51,8 @@ POLLING = "200 milliseconds"
 DELAY_MS = 5_000
 IDLE_TICKS = 10_000 // TICK_MS
 FLUSH_AFTER_MS = 24 * 3_600_000
+FLUSH_PARTITION = -1
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass
@@ -186,13 +190,6 @@ def order_upsert_latest_stream(spark: SparkSession, tables_dir: str, segment_sec
 # ------------------------------------------------------ jobs on the log's tick watermark
 
 
-def _tracked_orders(batch: DataFrame, tracker: TickWatermarkTracker, batch_id: int):
-    orders = decode_orders(batch.dropDuplicates(RECORD_ID))
-    timed = orders.withColumn("tick", tick_of("append_ts", TICK_MS)).withColumn("event_ms", epoch_ms("event_time"))
-    marked, wm = tracker.step(timed, batch_id)
-    return marked, wm
-
-
 def _delta(emitted: DataFrame, last: DataFrame) -> DataFrame:
     """Previous count and difference for windows emitted in window order.
 
@@ -213,36 +210,46 @@ _COUNTS = "window_start timestamp, window_end timestamp, order_count bigint"
 _DELTAS = "window_time timestamp, order_count bigint, previous_count bigint, diff bigint, window_end timestamp"
 
 
-def _final_order_counts(spark: SparkSession, tables_dir: str, name: str, segment_seconds: int, size: str, write) -> str:
-    """Insert-only order counts per tumbling window, each final once the watermark has passed its end.
-
-    The log's watermark per arrival tick is a table, and a join with it removes late orders. What
-    is left is counted by Spark's windowed aggregate, which keeps the open windows in its state and
-    hands out each one once. That aggregate's watermark trails the newest event time by as much as
-    the log's own ever did, so it never drops an order that is on time. A last record without an
-    order, later than all others, flushes the windows still open.
+def _on_time_orders(spark: SparkSession, tables_dir: str, name: str, segment_seconds: int):
+    """A replay of the order log, and a function that turns its stream into on-time orders, each once.
 
-    ``write`` gets the finished windows (``window_start``, ``window_end``, ``order_count``) and the
-    job's work folder, and returns the stream's writer. Returns the work folder.
+    The log's watermark per arrival tick is a table, and a join with it removes late orders. The
+    stream's own watermark trails the newest event time by as much as the log's ever did, so Spark's
+    stateful operators never drop an order that is on time. A last record without an order, later
+    than all others, lets them hand out what they still hold.
     """
     replay = _replay(spark, tables_dir, "order_log", name, segment_seconds)
     ticks = materialize(ticks_with_newest(order_ingest(spark, tables_dir), declared_partitions(spark, tables_dir, ORDER_TOPIC)), "order-ticks")
     behind = F.col("newest_ms") - F.coalesce("watermark_ms", "min_ms")
-    lag_ms, newest = ticks.agg(F.greatest(F.max(behind), F.lit(0)), F.greatest(F.max("newest_ms"), F.max("max_ms"))).first()
+    lag_ms, newest = ticks.agg(F.greatest(F.max(behind), F.lit(0)) + 1, F.greatest(F.max("newest_ms"), F.max("max_ms"))).first()
     flush_at = F.timestamp_millis(F.lit((newest or 0) + lag_ms + FLUSH_AFTER_MS))
     flush = replay.records.agg(F.max("append_ts").alias("append_ts")).where("append_ts IS NOT NULL")
     flush = flush.select(
-        "append_ts", F.lit(-1).cast("bigint").alias("log_partition"), F.lit(0).cast("bigint").alias("log_offset"),
+        "append_ts", F.lit(FLUSH_PARTITION).cast("bigint").alias("log_partition"), F.lit(0).cast("bigint").alias("log_offset"),
         F.lit("{}").alias("payload"), flush_at.alias("create_ts"),
     )
     replay.records = replay.records.unionByName(flush, allowMissingColumns=True)
     watermarks = ticks.select("tick", "watermark_ms")
 
+    def on_time(stream: DataFrame) -> DataFrame:
+        orders = with_ticks(decode_orders(stream).where("event_time IS NOT NULL")).join(watermarks, "tick", "left")
+        kept = orders.where(~is_late(F.col("event_ms"), F.col("watermark_ms")))
+        return kept.withWatermark("event_time", f"{lag_ms} milliseconds").dropDuplicatesWithinWatermark(RECORD_ID)
+
+    return replay, on_time
+
+
+def _final_order_counts(spark: SparkSession, tables_dir: str, name: str, segment_seconds: int, size: str, write) -> str:
+    """Insert-only order counts per tumbling window, each final once the watermark has passed its end.
+
+    Spark's windowed aggregate keeps the open windows in its state and hands out each one once.
+    ``write`` gets the finished windows (``window_start``, ``window_end``, ``order_count``) and the
+    job's work folder, and returns the stream's writer. Returns the work folder.
+    """
+    replay, on_time = _on_time_orders(spark, tables_dir, name, segment_seconds)
+
     def build(stream: DataFrame):
-        orders = with_ticks(decode_orders(stream).where("event_time IS NOT NULL"))
-        late = is_late(F.col("event_ms"), F.col("watermark_ms"))
-        on_time = orders.join(watermarks, "tick", "left").where(~late).withWatermark("event_time", f"{lag_ms} milliseconds")
-        counts = on_time.dropDuplicatesWithinWatermark(RECORD_ID).groupBy(F.window("event_time", size)).agg(F.count("*").alias("order_count"))
+        counts = on_time(stream).groupBy(F.window("event_time", size)).agg(F.count("*").alias("order_count"))
         return write(counts.select("window.start", "window.end", "order_count").toDF("window_start", "window_end", "order_count"), replay.work)
 
     replay.run(build)
@@ -321,61 +328,39 @@ def late_vs_total_stream(spark: SparkSession, tables_dir: str, segment_seconds:
     )
 
 
-_PRICE_ROW = "log_partition bigint, log_offset bigint, event_time timestamp, append_ts timestamp, product_id string, price double"
-_PRICE_OUT = (
-    "log_partition bigint, log_offset bigint, event_time timestamp, product_id string, price double, "
-    "previous_price double, diff double"
-)
-
-
-def _release_prices(ready: DataFrame, carry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Previous price per product for rows released in event-time order, and the new carry."""
-    prior = carry.select("product_id", "event_time", "append_ts", "log_partition", "log_offset", "price", F.lit(True).alias("_prior"))
-    seq = ready.select("product_id", "event_time", "append_ts", "log_partition", "log_offset", "price", F.lit(False).alias("_prior"))
-    # The carried row is each product's previous release, earlier than everything released now.
-    both = lag_by_key(seq.unionByName(prior), ["product_id"], EVENT_THEN_ARRIVAL, {"price": "previous_price"},
-                      time_bucket("event_time"))
-    out = both.where(~F.col("_prior")).select(
-        "log_partition", "log_offset", "event_time", "product_id", "price", "previous_price",
-        (F.col("price") - F.col("previous_price")).alias("diff"),
-    )
-    newest = last_by_key(seq.unionByName(prior), ["product_id"], EVENT_THEN_ARRIVAL,
-                         ["product_id", "event_time", "append_ts", "log_partition", "log_offset", "price"])
-    return out, newest
+_PRICES = "log_partition bigint, log_offset bigint, event_ms bigint, product_id string, price double, previous_price double"
 
 
 def product_price_change_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
-    """Per-product previous price, released in event-time order as the order watermark passes.
+    """Each on-time order with its product's previous price, in event-time order as the watermark passes.
 
-    Late orders are dropped. Orders wait in a pending table until the watermark reaches
-    them; each product's last released order is carried to the next batch.
+    Every product's last price and its orders still waiting live in Spark's state store, which
+    the checkpoint carries over a restart. The result is a table that is only appended to.
     """
-    replay = _replay(spark, tables_dir, "order_log", "product-price-change", segment_seconds)
-    parts = declared_partitions(spark, tables_dir, ORDER_TOPIC)
-    tracker = TickWatermarkTracker(spark, f"{replay.work}/watermark", parts, delay_ms=DELAY_MS, idle_ticks=IDLE_TICKS)
-    pending = VersionedTable(spark, f"{replay.work}/pending", _PRICE_ROW)
-    carry = VersionedTable(spark, f"{replay.work}/carry", _PRICE_ROW)
-    released = VersionedTable(spark, f"{replay.work}/released", _PRICE_OUT, keep_history=True)
-
-    def release(candidates: DataFrame, ready_if, batch_id: int) -> None:
-        candidates = materialize(candidates)
-        out, newest = _release_prices(candidates.where(ready_if), carry.before(batch_id))
-        released.write(out, batch_id)
-        carry.write(newest, batch_id)
-        pending.write(candidates.where(~ready_if), batch_id)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        marked, _ = _tracked_orders(batch, tracker, batch_id)
-        fresh = marked.where(
-            F.col("product_id").isNotNull() & F.col("event_time").isNotNull() & ~F.col("is_late")
-        ).select("log_partition", "log_offset", "event_time", "append_ts", "product_id", "price")
-        reached = tracker.final_watermark()
-        ready = F.lit(False) if reached is None else (epoch_ms("event_time") <= F.lit(reached))
-        release(pending.before(batch_id).unionByName(fresh), ready, batch_id)
+    replay, on_time = _on_time_orders(spark, tables_dir, "product-price-change", segment_seconds)
+    out = f"{replay.work}/table"
 
-    replay.run(lambda s: s.writeStream.foreachBatch(step))
-    release(pending.latest(), F.lit(True), 1 << 40)
-    return released.all_versions()
+    def build(stream: DataFrame):
+        orders = on_time(stream).where(F.col("product_id").isNotNull() | (F.col("log_partition") == FLUSH_PARTITION))
+        rows = orders.select(F.coalesce("product_id", F.lit("")).alias("product_id"), "event_time", "event_ms", epoch_ms("append_ts").alias("append_ms"), *RECORD_ID, "price")
+        changes = rows.groupBy("product_id").transformWithStateInPandas(PreviousPrice(), _PRICES, "append", "eventTime")
+        return changes.writeStream.format("parquet").option("path", out).outputMode("append")
+
+    with _session_setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+        replay.run(build)
+    changes = spark.read.schema(_PRICES).parquet(out)
+    return changes.select(*RECORD_ID, from_epoch_ms("event_ms").alias("event_time"), "product_id", "price", "previous_price", (F.col("price") - F.col("previous_price")).alias("diff"))
+
+
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str):
+    """Set a session setting for a while."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
 
 
 _SORT_ROW = (
