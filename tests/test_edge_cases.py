@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import md5_bucket
 from tidemark.functions.urls import url_path
+from tidemark.operators.ordering import global_position
 from tidemark.operators.windows import cumulate, hop, tumble
 from tidemark.operators.watermarks import partition_states, release_ticks, tick_watermarks
 from tidemark.plans.orders import count_delta, customer_pick, price_changes
-from tidemark.sources.decode import Field, decode_records, decode_strict, quarantine_records
+from tidemark.sources.decode import Field, decode_records, decode_strict, quarantine_records, with_parsed_value
 
 BASE = datetime.datetime(2025, 11, 3, 8, 0, 0, tzinfo=datetime.timezone.utc)
 
@@ -219,3 +220,21 @@ def test_release_ticks_with_clocks_far_off(spark):
     rows = spark.createDataFrame([(t,) for t in times], "event_ms bigint")
     got = {r.event_ms: r.release_tick for r in release_ticks(rows, steps, time_ms_col="event_ms").collect()}
     assert got == dict(zip(times, [2, 2, 2, 3, 3, 9, 9, 9, None, None, None], strict=True))
+
+
+def test_positions_of_rows_that_share_one_second_are_dealt_to_several_tasks(spark):
+    """5,000 rows of one instant, in one key of two."""
+    rows = spark.range(5000).selectExpr("id", "id % 10 = 0 AS k", "timestamp_millis(1762156800000) AS t").repartition(6, "id")
+    found = global_position(rows, ["t", "id"], "n")
+    assert all(r["n"] == r["id"] for r in found.collect())
+    per_key = global_position(rows, ["t", "id"], "n", keys=["k"]).collect()
+    for key in (True, False):
+        ids = sorted((r["n"], r["id"]) for r in per_key if r["k"] == key)
+        assert [n for n, _ in ids] == list(range(len(ids))) and [i for _, i in ids] == sorted(i for _, i in ids)
+    ranged = rows.repartitionByRange(4, "t", "id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(ranged) == 4 and max(r["count"] for r in ranged) < 2500
+
+
+def test_text_that_imitates_the_end_mark_is_no_object(spark):
+    rows = spark.createDataFrame([('{"a":1}',), ('{"a":1},"end of record value"',), ('{"a":1},2',)], "payload string")
+    assert [r["_is_object"] for r in with_parsed_value(rows).collect()] == [True, False, False]

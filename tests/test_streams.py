@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import pytest
 
 from tidemark.plans import copies, ingest, lateness, orders
 from tidemark.streaming import jobs
 from tests.conftest import assert_same_rows
 from tidemark.session import work_dir
+from tidemark.sources.logs import read_table
 from tidemark.streaming.changes import ChangeTable
-from tidemark.streaming.replay import arrival_segments
+from tidemark.streaming.replay import arrival_segments, read_segments
 from tidemark.streaming.tracker import TickWatermarkTracker
 
 CASES = [
@@ -97,3 +102,28 @@ def test_segments_cover_a_fixed_span_and_keep_their_parallelism(spark):
     segments = list(arrival_segments(log, "append_ts", 60))
     assert [s.count() for s in segments] == [1200, 1200, 1200, 400]
     assert all(s.rdd.getNumPartitions() == 4 for s in segments)
+
+
+FIRST_PROCESS = """
+import sys
+from tidemark.session import build_session
+from tidemark.streaming import jobs
+from tidemark.streaming.replay import read_segments
+spark = build_session("local[2]", shuffle_partitions=4)
+stream = read_segments(spark, sys.argv[1], jobs.LOG_SCHEMA)
+jobs.write_latest_orders(stream, sys.argv[2]).trigger(availableNow=True).start().awaitTermination()
+print("orders", jobs.latest_order_table(spark, sys.argv[2]).read().count())
+"""
+
+
+def test_a_job_stopped_in_one_process_goes_on_in_another(spark, small_dir):
+    source, work = work_dir(spark, "live-source"), work_dir(spark, "live-job")
+    older, *newer = arrival_segments(read_table(spark, small_dir, "order_log"), "append_ts", 60)
+    older.write.parquet(f"{source}/segment=0")
+    paths = [os.path.abspath(p) for p in (source.removeprefix("file:"), work.removeprefix("file:"))]
+    ran = subprocess.run([sys.executable, "-c", FIRST_PROCESS, *paths], capture_output=True, text=True, check=True, timeout=300)
+    assert int(ran.stdout.split("orders")[1]) > 0
+    for i, segment in enumerate(newer, 1):
+        segment.write.parquet(f"{source}/segment={i}")
+    jobs.write_latest_orders(read_segments(spark, source, jobs.LOG_SCHEMA), work).trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(jobs.latest_order_table(spark, work).read(), orders.ORDER_UPSERT_LATEST_SQL, small_dir)

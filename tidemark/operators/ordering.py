@@ -1,32 +1,34 @@
 """Global positions (0-based ranks) without funnelling a table through one task.
 
-A ``row_number()`` over a window with no partition runs in a single task. Here rows are cut
-into buckets by a coarse key that is monotone in the sort order (for example the second of
-arrival): each bucket is numbered in its own task, and a prefix sum over per-bucket counts
-(one small row per bucket) gives every bucket its base position.
+A ``row_number()`` over a window with no partition runs in a single task. Here Spark samples
+ranges of the full sort order, so each task gets about as many rows as any other, whatever the
+sort keys hold: thousands of rows that share one second are split by the keys after it. Tasks
+number their rows, and one small row per task tells where each of them starts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.prefix import running_count_before
+from tidemark.session import materialize
 
+# monotonically_increasing_id() holds the row's number within its task in the lower 33 bits.
+_ROW_BITS = (1 << 33) - 1
 
-def global_position(df: DataFrame, order: list, bucket: Column, out_col: str = "position", keys=()) -> DataFrame:
+
+def global_position(df: DataFrame, order: list[str], out_col: str = "position", keys=()) -> DataFrame:
     """Add ``out_col``: 0-based rank by ``order`` (per ``keys``), with no gaps.
 
-    ``bucket`` must be a non-decreasing integer function of the leading sort key, so that
-    every row of a smaller bucket sorts before every row of a larger one.
+    ``order`` must be total for the ranks to be repeatable. The numbered rows are written once,
+    since other ranges could be sampled if they were computed again.
     """
     keys = list(keys)
-    with_bucket = df.withColumn("_bucket", bucket)
-    counts = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    bases = running_count_before(counts, "_bucket", "_n", "_base", keys).drop("_n")
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    return (
-        with_bucket.join(bases, on=[*keys, "_bucket"], how="inner")
-        .withColumn(out_col, (F.row_number().over(within) - F.lit(1) + F.col("_base")).cast("bigint"))
-        .drop("_bucket", "_base")
+    ranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    numbered = materialize(
+        ranged.withColumns({"_part": F.spark_partition_id(), "_nth": F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))}), "positions"
     )
+    parts = numbered.groupBy(*keys, "_part").agg(F.count("*").alias("_n"), F.min("_nth").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(*keys, "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_start"))
+    return numbered.join(starts, [*keys, "_part"]).withColumn(out_col, F.col("_nth") + F.col("_start")).drop("_part", "_nth", "_start")

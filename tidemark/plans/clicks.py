@@ -109,7 +109,7 @@ def user_click_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     with_prev = lag_by_key(
         clicks, ["user_id"], EVENT_THEN_ARRIVAL, {"event_time": "previous_event_time"}, time_bucket("event_time")
     )
-    with_seq = global_position(with_prev, EVENT_THEN_ARRIVAL, time_bucket("event_time"), "click_seq", keys=["user_id"])
+    with_seq = global_position(with_prev, EVENT_THEN_ARRIVAL, "click_seq", keys=["user_id"])
     return with_seq.select(
         "log_partition",
         "log_offset",

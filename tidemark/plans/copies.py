@@ -22,18 +22,13 @@ from tidemark.session import materialize, work_dir
 JITTER_CHOICES = 6  # 0..5 whole seconds
 
 
-def arrival_bucket() -> F.Column:
-    """Second of arrival: a coarse, order-preserving bucket of arrival order."""
-    return F.floor(epoch_ms("append_ts") / 1000).cast("bigint")
-
-
 def jittered_copy(clicks: DataFrame) -> DataFrame:
     """Every click with its event time moved forward 0-5 whole seconds, in arrival order.
 
     The jitter is a deterministic hash of the source position, so reruns give the same copy.
     """
     narrow = materialize(clicks.select("log_partition", "log_offset", "user_id", "url", "event_time", "append_ts"))
-    ordered = global_position(narrow, ARRIVAL, arrival_bucket(), "out_offset")
+    ordered = global_position(narrow, ARRIVAL, "out_offset")
     jitter = md5_bucket(F.concat_ws(":", F.col("log_partition").cast("string"), F.col("log_offset").cast("string")), JITTER_CHOICES)
     return ordered.select(
         "out_offset",
@@ -144,7 +139,7 @@ PINNED_RECORDS = 500
 def pinned_copy(clicks: DataFrame, n: int = PINNED_RECORDS) -> DataFrame:
     """The first ``n`` clicks in arrival order, keyed by a constant ``partition_key``."""
     first = clicks.orderBy(*ARRIVAL).limit(n)
-    ordered = global_position(first, ARRIVAL, arrival_bucket(), "out_offset")
+    ordered = global_position(first, ARRIVAL, "out_offset")
     key = F.lit(PINNED_KEY)
     return ordered.withColumn("partition_key", F.lit(1)).select(
         md5_bucket(key, PINNED_PARTITIONS).cast("int").alias("out_partition"),
@@ -208,22 +203,27 @@ def pinned_copy_idle_sort(spark: SparkSession, tables_dir: str, timeouts_s=(0, 1
     )
 
 
-def click_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded clicks as keyed JSON records with the event time as record timestamp."""
-    clicks = click_ingest(spark, tables_dir)
-    return clicks.select(
+def _json_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return click_ingest(spark, tables_dir).select(
         "log_partition",
         "log_offset",
         F.col("user_id").cast("string").alias("record_key"),
         json_object("click_id", "user_id", "url").alias("record_value"),
         F.col("event_time").alias("record_ts"),
+        "append_ts",
     )
 
 
+def click_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded clicks as keyed JSON records with the event time as record timestamp."""
+    return _json_clicks(spark, tables_dir).drop("append_ts")
+
+
 def write_click_json_export(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the exported records as a log that keeps the clicks' arrival times."""
     records = as_log_records(
-        click_json_export(spark, tables_dir), F.col("log_partition"), "log_offset", F.col("record_key"),
-        F.col("record_value"), "record_ts", "record_ts",
+        _json_clicks(spark, tables_dir), F.col("log_partition"), "log_offset", F.col("record_key"),
+        F.col("record_value"), "record_ts", "append_ts",
     )
     return write_log_as_json(records, out_dir)
 
@@ -240,7 +240,7 @@ def click_repartition_by_user(spark: SparkSession, tables_dir: str, n: int = REP
             "out_partition", F.coalesce(md5_bucket(F.col("record_key"), n), F.lit(0)).cast("int")
         )
     )
-    ordered = global_position(routed, ARRIVAL, arrival_bucket(), "out_offset", keys=["out_partition"])
+    ordered = global_position(routed, ARRIVAL, "out_offset", keys=["out_partition"])
     return ordered.select(
         "log_partition", "log_offset", "record_key", "out_partition", "out_offset", F.col("event_time").alias("record_ts")
     )

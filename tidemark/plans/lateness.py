@@ -329,9 +329,7 @@ def click_time_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = rows.select("tick", "watermark_ms").distinct()
     kept = rows.where(F.col("event_ms").isNotNull() & ~F.col("is_late"))
     released = release_ticks(kept, ticks, time_ms_col="event_ms")
-    positioned = global_position(
-        released, ["event_time", *ARRIVAL], F.floor(F.col("event_ms") / 1000).cast("bigint"), "position"
-    )
+    positioned = global_position(released, ["event_time", *ARRIVAL])
     return positioned.select("position", "log_partition", "log_offset", "user_id", "url", "event_time", "release_tick")
 
 

@@ -50,7 +50,7 @@ _VARIANT = "_value"
 _IS_OBJECT = "_is_object"
 
 # The parser ignores text after a complete value, so a value is parsed as the first element of an
-# array and this second element shows that nothing else stood between them.
+# array. This element must be the second and last, which shows that nothing else stood before it.
 _END = "end of record value"
 
 
@@ -89,7 +89,8 @@ def _decoded(field: Field, payload: str) -> Column:
 def _json_object_flag(payload: str) -> Column:
     """True when the whole value parsed and its first non-blank character opens an object."""
     first = F.regexp_extract(F.col(payload), r"^[ \t\r\n]*(.)", 1)
-    return (F.expr(f"try_variant_get({_VARIANT}, '$[1]', 'string')") == _END) & (first == F.lit("{"))
+    alone = F.expr(f"try_variant_get({_VARIANT}, '$[1]', 'string')") == _END
+    return alone & F.expr(f"variant_get({_VARIANT}, '$[2]') IS NULL") & (first == F.lit("{"))
 
 
 def with_parsed_value(df: DataFrame, payload: str = "payload") -> DataFrame:

@@ -1,11 +1,14 @@
 """Stream jobs over a replayed topic archive.
 
-Every job reads the archive as a stream in arrival order (see :mod:`tidemark.streaming.replay`),
-is stopped after part of the input and restarted from its checkpoint, and returns the final
-content of its output. Spark's own stateful operators serve where their semantics fit
-(deduplication, per-key first/latest rows, updating counts). Jobs whose lateness follows the
-log's tick watermark keep that watermark with :class:`TickWatermarkTracker` inside
-``foreachBatch``, with every output and state table versioned by batch id.
+The ``write_...`` functions take any stream with the columns of an archive, a live topic included
+(:mod:`tidemark.sources.kafka`), and a work folder. Start the writer they return; the folder
+holds all progress and the result, so a job stopped in one process goes on in another.
+
+The other jobs read an archive as a stream in arrival order (see :mod:`tidemark.streaming.replay`),
+are stopped after part of it and restarted from their checkpoint, and return the final content
+of their output. Spark's own stateful operators hold windows, latest rows and counts. Jobs that
+report the log's watermark itself, or sort by it, carry it from batch to batch with
+:class:`TickWatermarkTracker`.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.timecols import epoch_ms, from_epoch_ms, tick_of
 from tidemark.operators.ordering import global_position
@@ -94,18 +98,24 @@ def _replay(spark: SparkSession, tables_dir: str, table: str, name: str, seconds
 # ---------------------------------------------------------------- Spark-native stream jobs
 
 
+def write_click_copy(stream: DataFrame, work: str) -> DataStreamWriter:
+    """Copy decoded clicks into the Parquet folder ``work/table``, each stored record once."""
+    # Copies of a stored record share their arrival time, so a short watermark bounds the state.
+    once = stream.withWatermark("append_ts", "1 minute").dropDuplicatesWithinWatermark(RECORD_ID)
+    writer = decode_clicks(once).writeStream.format("parquet").option("path", f"{work}/table").outputMode("append")
+    return writer.option("checkpointLocation", f"{work}/checkpoint")
+
+
 def click_archive_stream_copy(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Copy decoded clicks into a Parquet folder exactly once, across a stop and restart."""
     replay = _replay(spark, tables_dir, "click_log", "click-archive-copy", segment_seconds)
-    out = f"{replay.work}/table"
+    replay.run(lambda stream: write_click_copy(stream, replay.work))
+    return spark.read.parquet(f"{replay.work}/table").select(*CLICK_COLUMNS)
 
-    def build(stream: DataFrame):
-        # Copies of a stored record share their arrival time, so a short watermark bounds the state.
-        once = stream.withWatermark("append_ts", "1 minute").dropDuplicatesWithinWatermark(RECORD_ID)
-        return decode_clicks(once).writeStream.format("parquet").option("path", out).outputMode("append")
 
-    replay.run(build)
-    return spark.read.parquet(out).select(*CLICK_COLUMNS)
+def _write_changes(changed: DataFrame, table: ChangeTable, work: str) -> DataStreamWriter:
+    """Keep a table in ``work`` up to date with the rows that each batch changed."""
+    return changed.writeStream.outputMode("update").foreachBatch(table.apply).option("checkpointLocation", f"{work}/checkpoint")
 
 
 _CUSTOMER_COLS = ["customer_id", "order_id", "product_id", "price", "event_time", "log_partition", "log_offset", "append_ts"]
@@ -115,20 +125,24 @@ _CUSTOMER_SCHEMA = (
 )
 
 
-def _customer_stream(spark: SparkSession, tables_dir: str, latest: bool, segment_seconds: int) -> DataFrame:
-    name = "latest-order-per-customer" if latest else "first-order-per-customer"
-    replay = _replay(spark, tables_dir, "order_log", name, segment_seconds)
-    target = ChangeTable(spark, f"{replay.work}/target", _CUSTOMER_SCHEMA, ["customer_id"])
+def customer_order_table(spark: SparkSession, work: str) -> ChangeTable:
+    """The table that :func:`write_customer_orders` keeps in ``work``: one order per customer."""
+    return ChangeTable(spark, f"{work}/target", _CUSTOMER_SCHEMA, ["customer_id"])
+
+
+def write_customer_orders(stream: DataFrame, work: str, latest: bool) -> DataStreamWriter:
+    """Keep each customer's latest (or first) order; Spark holds the best row so far in its state store."""
     pick = last_by_key if latest else first_by_key
+    orders = decode_orders(stream).where(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
+    best = pick(orders, ["customer_id"], EVENT_THEN_ARRIVAL, _CUSTOMER_COLS)
+    return _write_changes(best, customer_order_table(stream.sparkSession, work), work)
 
-    def build(stream: DataFrame):
-        orders = decode_orders(stream).where(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
-        # Streaming aggregate: Spark keeps the best row per customer in its state store.
-        best = pick(orders, ["customer_id"], EVENT_THEN_ARRIVAL, _CUSTOMER_COLS)
-        return best.writeStream.outputMode("update").foreachBatch(target.apply)
 
-    replay.run(build)
-    return target.read().select(
+def _customer_stream(spark: SparkSession, tables_dir: str, latest: bool, segment_seconds: int) -> DataFrame:
+    name = "latest-order-per-customer" if latest else "first-order-per-customer"
+    replay = _replay(spark, tables_dir, "order_log", name, segment_seconds)
+    replay.run(lambda stream: write_customer_orders(stream, replay.work, latest))
+    return customer_order_table(spark, replay.work).read().select(
         *_CUSTOMER_COLS, F.col("event_time").alias("order_time"), F.lit(1).cast("bigint").alias("row_num")
     )
 
@@ -141,21 +155,24 @@ def latest_order_per_customer_stream(spark: SparkSession, tables_dir: str, segme
     return _customer_stream(spark, tables_dir, latest=True, segment_seconds=segment_seconds)
 
 
-def order_counts_5s_updating_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
-    """Updating count per 5-second window start; every revision upserts the target table."""
-    replay = _replay(spark, tables_dir, "order_log", "order-counts-updating", segment_seconds)
-    target = ChangeTable(spark, f"{replay.work}/target", "window_start timestamp, order_count bigint", ["window_start"])
+def order_count_table(spark: SparkSession, work: str) -> ChangeTable:
+    """The table that :func:`write_order_counts` keeps in ``work``: orders per 5-second window."""
+    return ChangeTable(spark, f"{work}/target", "window_start timestamp, order_count bigint", ["window_start"])
 
-    def build(stream: DataFrame):
-        once = stream.withWatermark("append_ts", "1 minute").dropDuplicatesWithinWatermark(RECORD_ID)
-        orders = decode_orders(once).where(F.col("event_time").isNotNull())
-        counts = tumble(orders.select("event_time"), "event_time", "5 seconds").groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("order_count")
-        )
-        return counts.writeStream.outputMode("update").foreachBatch(target.apply)
 
-    replay.run(build)
-    return target.read()
+def write_order_counts(stream: DataFrame, work: str) -> DataStreamWriter:
+    """Keep the number of orders per 5-second window start, revised whenever late orders arrive."""
+    once = stream.withWatermark("append_ts", "1 minute").dropDuplicatesWithinWatermark(RECORD_ID)
+    orders = decode_orders(once).where(F.col("event_time").isNotNull())
+    counts = tumble(orders.select("event_time"), "event_time", "5 seconds").groupBy("window_start").agg(F.count("*").alias("order_count"))
+    return _write_changes(counts, order_count_table(stream.sparkSession, work), work)
+
+
+def order_counts_5s_updating_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    """Updating count per 5-second window start; every revision updates the target table."""
+    replay = _replay(spark, tables_dir, "order_log", "order-counts-updating", segment_seconds)
+    replay.run(lambda stream: write_order_counts(stream, replay.work))
+    return order_count_table(spark, replay.work).read()
 
 
 _UPSERT_SCHEMA = (
@@ -164,27 +181,30 @@ _UPSERT_SCHEMA = (
 )
 
 
-def order_upsert_latest_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
-    """Merge order records into a table keyed by order id, keeping each order's latest version.
+def latest_order_table(spark: SparkSession, work: str) -> ChangeTable:
+    """The table that :func:`write_latest_orders` keeps in ``work``: the latest version of each order."""
+    return ChangeTable(spark, f"{work}/target", _UPSERT_SCHEMA, ["order_id"])
 
-    Spark's state store keeps, per order id, the latest version (``max_by``) and the number of
-    stored records; each micro-batch adds the rows it updated to the target, so re-running a
-    batch leaves the table unchanged.
+
+def write_latest_orders(stream: DataFrame, work: str) -> DataStreamWriter:
+    """Keep each order's latest version and its number of stored records.
+
+    Both live in Spark's state store; each micro-batch adds the rows it updated to the table.
     """
-    replay = _replay(spark, tables_dir, "order_log", "order-upsert-latest", segment_seconds)
-    target = ChangeTable(spark, f"{replay.work}/target", _UPSERT_SCHEMA, ["order_id"])
+    once = stream.withWatermark("append_ts", "1 minute").dropDuplicatesWithinWatermark(RECORD_ID)
+    orders = decode_orders(once).where(F.col("order_id").isNotNull())
+    latest = orders.groupBy("order_id").agg(
+        F.max_by(F.struct(*UPSERT_COLUMNS), F.struct(*version_order())).alias("_row"), F.count("*").alias("versions")
+    )
+    latest = latest.select(*[F.col("_row").getField(c).alias(c) for c in UPSERT_COLUMNS], "versions")
+    return _write_changes(latest, latest_order_table(stream.sparkSession, work), work)
 
-    def build(stream: DataFrame):
-        once = stream.withWatermark("append_ts", "1 minute").dropDuplicatesWithinWatermark(RECORD_ID)
-        orders = decode_orders(once).where(F.col("order_id").isNotNull())
-        latest = orders.groupBy("order_id").agg(
-            F.max_by(F.struct(*UPSERT_COLUMNS), F.struct(*version_order())).alias("_row"),
-            F.count(F.lit(1)).alias("versions"),
-        ).select(*[F.col("_row").getField(c).alias(c) for c in UPSERT_COLUMNS], "versions")
-        return latest.writeStream.outputMode("update").foreachBatch(target.apply)
 
-    replay.run(build)
-    return target.read()
+def order_upsert_latest_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    """Merge order records into a table keyed by order id, keeping each order's latest version."""
+    replay = _replay(spark, tables_dir, "order_log", "order-upsert-latest", segment_seconds)
+    replay.run(lambda stream: write_latest_orders(stream, replay.work))
+    return latest_order_table(spark, replay.work).read()
 
 
 # ------------------------------------------------------ jobs on the log's tick watermark
@@ -390,10 +410,7 @@ def click_time_sort_stream(spark: SparkSession, tables_dir: str, segment_seconds
     def emit(rows: DataFrame, batch_id: int) -> None:
         before = count.before(batch_id).first()
         base = 0 if before is None else before["emitted"]
-        # The watermark never falls, so release ticks rise with event time. Event seconds thus
-        # follow the order as well, and split a backlog that one tick releases.
-        bucket = F.floor(F.col("event_ms") / 1000).cast("bigint")
-        out = global_position(rows, ["release_tick", *EVENT_THEN_ARRIVAL], bucket, "position")
+        out = global_position(rows, ["release_tick", *EVENT_THEN_ARRIVAL])
         out = out.withColumn("position", F.col("position") + F.lit(base))
         out = materialize(out.select(*[c.split()[0] for c in _SORT_OUT.split(", ")]))
         emitted.write(out, batch_id)
