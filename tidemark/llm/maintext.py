@@ -22,8 +22,16 @@ from tidemark.llm.texts import text_parts
 
 SAMPLE_PAGES = 300
 SAMPLE_CHARACTERS = 20_000
-INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins del kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-HIDDEN = frozenset("head script style noscript template svg math iframe object select textarea button title".split())
+INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins del kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()) | frozenset(
+    "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
+HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button title annotation annotation-xml".split())
+#: Hidden elements that may stand within a line of text without ending its block.
+HIDDEN_IN_LINE = frozenset("script style annotation annotation-xml".split())
+#: All that a head may hold: its end tag may be left out, and anything else ends it.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
+#: Parts of a text that never stand in a control, so they end one whose end tag is missing.
+ENDS_CONTROL = frozenset("article aside blockquote footer form h1 h2 h3 h4 h5 h6 header main nav p section table".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Block-level tags that end an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table ul".split())
@@ -60,14 +68,25 @@ class _Blocks(HTMLParser):
         if at is not None:
             del self.open[at:]
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_element("head")
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self.close_element("head")
+        elif tag not in HEAD_PARTS:
+            self.end_head()
+        if tag in ENDS_CONTROL:
+            self.close_element("button", "select")
         if tag == "br":
             self.text.append(" ")
         elif tag == "a":
             self.in_link = True
         if tag in INLINE:
             return
-        self.end_block()
+        if tag not in HIDDEN_IN_LINE:
+            self.end_block()
         if tag in ENDS_PARAGRAPH:
             self.close_element("p")
         elif tag in PEERS:
@@ -84,10 +103,13 @@ class _Blocks(HTMLParser):
         if tag == "a":
             self.in_link = False
         if tag not in INLINE:
-            self.end_block()
+            if tag not in HIDDEN_IN_LINE:
+                self.end_block()
             self.close_element(tag)
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if not any(t in HIDDEN for t, _, _ in self.open):
             self.text.append(data)
             self.linked += len(data.strip()) * self.in_link
