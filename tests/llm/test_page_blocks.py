@@ -1,8 +1,9 @@
 """Leaf blocks of pages that leave out end tags or hold hidden elements within a line."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.llm.maintext import leaf_blocks
+from tidemark.llm.maintext import leaf_blocks, sample_marked_up_pages
 
 
 @pytest.mark.parametrize(
@@ -24,3 +25,12 @@ from tidemark.llm.maintext import leaf_blocks
 )
 def test_blocks_of_pages_with_missing_end_tags(html, texts):
     assert [text for text, *_ in leaf_blocks(html)] == texts
+
+
+@pytest.mark.parametrize("n_pages", [0, 40, 5000])
+def test_sample_holds_the_marked_up_pages_with_the_smallest_hashes(spark, n_pages):
+    pages = spark.range(n_pages).select(F.concat(F.lit("<Article><p>"), F.col("id").cast("string")).alias("page"))
+    others = spark.createDataFrame([(None,), ("",), ("<p>no article",), ("<main>" + "x" * 200,)], "page string")
+    got = sample_marked_up_pages(pages.union(pages).union(others), "page", 100, 50).collect()
+    smallest = pages.select("page", F.xxhash64("page").alias("order")).orderBy("order").collect()[:100]
+    assert [tuple(r) for r in got] == [tuple(r) for r in smallest]

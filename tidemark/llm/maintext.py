@@ -206,6 +206,20 @@ def _marked_up(blocks: list[tuple]) -> np.ndarray | None:
     return np.array([int("article" in k and not k & {"page_part", "around"}) for k in kinds])
 
 
+def sample_marked_up_pages(pages: DataFrame, html: str, sample_pages: int, sample_characters: int) -> DataFrame:
+    """The ``sample_pages`` distinct pages with an article element whose hashes are smallest.
+
+    Hashes spread evenly, so a threshold that one and a half times as many pages are expected
+    to meet leaves out the rest before anything is sorted, however large the table is.
+    """
+    rows = pages.select(F.col(html).alias("html")).where((F.length("html") <= sample_characters) & F.col("html").rlike("(?i)<(article|main)"))
+    rows = rows.withColumn("order", F.xxhash64("html"))
+    found = rows.agg(F.count_distinct("order")).first()[0]
+    if found > 1.5 * sample_pages:
+        rows = rows.where(F.col("order") < int(1.5 * sample_pages / found * 2**64) - 2**63)
+    return rows.distinct().orderBy("order").limit(sample_pages)
+
+
 def train_content_field(pages: DataFrame, html: str = "html", sample_pages: int = SAMPLE_PAGES, sample_characters: int = SAMPLE_CHARACTERS) -> ContentField:
     """Train on the labelled layouts and at most ``sample_pages`` pages with an article element.
 
@@ -216,8 +230,7 @@ def train_content_field(pages: DataFrame, html: str = "html", sample_pages: int
     for page in labelled_pages():
         blocks = leaf_blocks(page)
         training.append((block_features(blocks), np.array([int(label == "content") for *_, label in blocks])))
-    rows = pages.select(F.col(html).alias("html")).where(F.length("html") <= sample_characters).withColumn("order", F.xxhash64("html"))
-    for i, row in enumerate(rows.where("html rlike '(?i)<(article|main)'").distinct().orderBy("order").limit(sample_pages).collect()):
+    for i, row in enumerate(sample_marked_up_pages(pages, html, sample_pages, sample_characters).collect()):
         blocks = leaf_blocks(row["html"])
         labels = _marked_up(blocks)
         if labels is not None:
