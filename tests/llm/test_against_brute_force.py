@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tidemark.llm import language, maintext, mixing, neardup, neighbours, packing, passages, perplexity, quality, tokenfiles
+from tidemark.llm import language, maintext, mixing, neardup, neighbours, packing, passages, perplexity, quality, setjoin, tokenfiles
 from tidemark.llm.components import connected_components
 from tidemark.llm.idfilter import only_likely
 from tidemark.llm.labelled_pages import labelled_pages
@@ -68,6 +68,25 @@ def test_near_duplicates_that_share_no_band_are_linked(spark):
     assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: i - i % 2 for i, _ in rows}
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8])
+def test_set_join_finds_every_similar_pair_of_different_groups(spark, similarity):
+    draw = np.random.default_rng(3)
+    # Few items, some in almost every set, so that many sets meet at each.
+    chance = np.concatenate([np.full(12, 0.9), np.full(40, 0.05), np.full(200, 0.003)])
+    values = np.sort(draw.choice(1 << 32, len(chance), replace=False).astype("<u4"))
+    sets = {i: values[draw.random(len(chance)) < chance] for i in range(300)}
+    component = {i: i % 7 if i % 3 else i for i in sets}
+    rows = [(i, s.tobytes(), setjoin.parities(s)) for i, s in sets.items()]
+    pairs = setjoin.possible_pairs(spark.createDataFrame(rows, "id bigint, items binary, parity binary"), spark.createDataFrame(list(component.items()), "id bigint, component bigint"), similarity)
+    similar = set()
+    for a in sets:
+        for b in range(a):
+            shared = len(np.intersect1d(sets[a], sets[b]))
+            if component[a] != component[b] and shared >= similarity * (len(sets[a]) + len(sets[b]) - shared):
+                similar.add((a, b))
+    assert similar and similar <= {tuple(r) for r in pairs.collect()}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 30)] + [(100, i) for i in range(101, 140)]
     got = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())

@@ -2,9 +2,10 @@
 
 Two sets can only reach a Jaccard similarity if they share one of their rarest items: of a set
 of n items, all but ``similarity * n`` and one more. Items are ranked by how many sets have them,
-rarest first, so few sets meet at an item. The counts are files of one byte per slot in the shared
-folder, which tasks map into memory. Nothing is sampled or capped: sets that meet and could be
-similar by their sizes and parities all become pairs.
+rarest first, so few sets meet at an item. The first item that two sets share also bounds how many
+they can share at all: that one and those ranked after it. The counts are files of one byte per
+slot in the shared folder, which tasks map into memory. Nothing is sampled or capped: sets that
+meet and could be similar by their sizes, that bound and their parities all become pairs.
 """
 
 from __future__ import annotations
@@ -73,7 +74,8 @@ def _stored_levels(sets: DataFrame, bits: int) -> dict[int, str]:
 
 
 def _rarest_items(sets: DataFrame, share: int) -> DataFrame:
-    """(``item``, ``id``, ``n``) of the items that a similar set must meet, if other sets have them."""
+    """(``item``, ``id``, ``n``, ``later``) of the items of which a similar set must share one, if other
+    sets have them; ``later`` is how many of the set's ``n`` items rank after it."""
     total = sets.agg(F.sum(F.octet_length("items"))).first()[0] or 0
     bits = min(32, max(16, (int(total) // 2).bit_length()))
     shard_bits, paths = min(bits, SHARD_BITS), _stored_levels(sets, bits)
@@ -81,7 +83,7 @@ def _rarest_items(sets: DataFrame, share: int) -> DataFrame:
     def select(batches):
         levels = {s: np.frombuffer(mapped_file(p).read_buffer(), dtype="u1") for s, p in paths.items()}
         for batch in batches:
-            sizes, found = [], []
+            sizes, found, later = [], [], []
             for items in _items(batch):
                 slots = items >> np.uint32(32 - bits)
                 shards = slots >> np.uint32(shard_bits)
@@ -89,14 +91,18 @@ def _rarest_items(sets: DataFrame, share: int) -> DataFrame:
                 starts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist()] if len(items) else []
                 level = [levels[int(shards[a])][slots[a:b] & np.uint32((1 << shard_bits) - 1)] for a, b in zip(starts, [*starts[1:], len(items)], strict=True)]
                 ranked = np.sort(np.concatenate([*level, np.zeros(0, "u1")]).astype(np.uint64) << np.uint64(32) | items)
-                ranked = np.unique(ranked[: len(items) + (-share * len(items)) // 100 + 1])
-                found.append((ranked[ranked >> np.uint64(32) > 0] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))
+                ranked = ranked[: len(items) + (-share * len(items)) // 100 + 1]
+                shared = np.flatnonzero(ranked >> np.uint64(32))
+                found.append((ranked[shared] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))
+                later.append(len(items) - 1 - shared)
                 sizes.append(len(items))
             counts = np.array([len(f) for f in found], dtype=np.int64)
             of = pa.array(np.repeat(np.arange(len(found)), counts))
-            yield pa.record_batch([pa.array(np.concatenate([*found, np.zeros(0, np.int32)])), batch.column("id").take(of), pa.array(np.repeat(np.array(sizes, dtype=np.int32), counts))], names=["item", "id", "n"])
+            columns = [np.concatenate([*found, np.zeros(0, np.int32)]), np.repeat(np.array(sizes, dtype=np.int32), counts), np.concatenate([*later, np.zeros(0, np.int64)]).astype(np.int32)]
+            item, n, after = map(pa.array, columns)
+            yield pa.record_batch([item, batch.column("id").take(of), n, after], names=["item", "id", "n", "later"])
 
-    return sets.select("id", "items").mapInArrow(select, f"item int, id {sets.schema['id'].dataType.simpleString()}, n int")
+    return sets.select("id", "items").mapInArrow(select, f"item int, id {sets.schema['id'].dataType.simpleString()}, n int, later int")
 
 
 def possible_pairs(sets: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
@@ -111,8 +117,10 @@ def possible_pairs(sets: DataFrame, groups: DataFrame, similarity: float) -> Dat
     sizes = met.groupBy("item", "component").agg(F.count("*").alias("size"))
     split = sizes.groupBy("item").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     met = materialize(met.join(split.select("item", "largest"), "item"), "split-items")
-    rest = met.where("component <> largest").select("item", F.col("id").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("n_x"))
-    fits = (F.col("component") != F.col("of_x")) & (100 * F.least("n", "n_x") >= share * F.greatest("n", "n_x"))
+    rest = met.where("component <> largest").select("item", F.col("id").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("n_x"), F.col("later").alias("later_x"))
+    total = F.col("n").cast("bigint") + F.col("n_x")
+    reachable = (100 + share) * (1 + F.least("later", "later_x").cast("bigint")) >= share * total
+    fits = (F.col("component") != F.col("of_x")) & (100 * F.least("n", "n_x") >= share * F.greatest("n", "n_x")) & reachable
     pairs = met.join(rest, "item").where(fits).select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b")).distinct()
     own = sets.join(groups.select("id"), "id", "left_semi").select("id", "parity", (F.octet_length("items") / 4).cast("bigint").alias("n"))
     both = pairs.join(own.toDF("a", "of_a", "n_a"), "a").join(own.toDF("b", "of_b", "n_b"), "b")
