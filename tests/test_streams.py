@@ -10,6 +10,7 @@ import pytest
 
 from tidemark.plans import copies, ingest, lateness, orders
 from tidemark.streaming import jobs
+from tidemark.streaming import replay as replaying
 from tests.conftest import assert_same_rows
 from tidemark.session import work_dir
 from tidemark.sources.logs import read_table
@@ -104,6 +105,21 @@ def test_segments_cover_a_fixed_span_and_keep_their_parallelism(spark):
     assert all(s.rdd.getNumPartitions() == 4 for s in segments)
 
 
+@pytest.mark.parametrize("gap_ms", [50, 3_600_000])
+def test_segments_grow_with_the_records_not_with_the_time_they_cover(spark, monkeypatch, gap_ms):
+    """The same 4,000 records within minutes and over months, most of them in the last tenth of the time."""
+    monkeypatch.setattr(replaying, "SEGMENT_RECORDS", 1000)
+    log = spark.range(4000).selectExpr("id", f"timestamp_millis(1762156800000 + if(id < 400, id * 9, 3600 + id - 400) * {gap_ms}) AS append_ts")
+    segments = [[r["id"] for r in s.orderBy("id").collect()] for s in arrival_segments(log, "append_ts")]
+    assert sum(segments, []) == list(range(4000))
+    assert len(segments) == 4 and all(900 <= len(s) <= 1100 for s in segments)
+
+
+def test_a_small_archive_still_stops_and_restarts(spark, small_dir):
+    assert len(list(arrival_segments(read_table(spark, small_dir, "order_log"), "append_ts"))) == 2
+    assert list(arrival_segments(read_table(spark, small_dir, "order_log").limit(0), "append_ts")) == []
+
+
 FIRST_PROCESS = """
 import sys
 from tidemark.session import build_session

@@ -48,8 +48,6 @@ LOG_SCHEMA = (
     "log_partition bigint, log_offset bigint, record_key string, payload string, create_ts timestamp, "
     "append_ts timestamp, headers array<struct<hkey:string,hvalue:string>>"
 )
-#: Arrival time that one micro-batch of a replay covers; batches do not grow with the archive.
-SEGMENT_SECONDS = 600
 #: How often a running stream looks for its next segment.
 POLLING = "200 milliseconds"
 DELAY_MS = 5_000
@@ -68,7 +66,7 @@ class Replay:
     schema: str
     work: str
     time_col: str
-    seconds: int
+    seconds: int | None
 
     def run(self, build_writer) -> None:
         """Run one stream over the archive's segments, stopped after the first and restarted once.
@@ -91,7 +89,7 @@ class Replay:
             query.stop()
 
 
-def _replay(spark: SparkSession, tables_dir: str, table: str, name: str, seconds: int) -> Replay:
+def _replay(spark: SparkSession, tables_dir: str, table: str, name: str, seconds: int | None) -> Replay:
     return Replay(spark, read_table(spark, tables_dir, table), LOG_SCHEMA, work_dir(spark, name), "append_ts", seconds)
 
 
@@ -106,7 +104,7 @@ def write_click_copy(stream: DataFrame, work: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", f"{work}/checkpoint")
 
 
-def click_archive_stream_copy(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def click_archive_stream_copy(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     """Copy decoded clicks into a Parquet folder exactly once, across a stop and restart."""
     replay = _replay(spark, tables_dir, "click_log", "click-archive-copy", segment_seconds)
     replay.run(lambda stream: write_click_copy(stream, replay.work))
@@ -138,7 +136,7 @@ def write_customer_orders(stream: DataFrame, work: str, latest: bool) -> DataStr
     return _write_changes(best, customer_order_table(stream.sparkSession, work), work)
 
 
-def _customer_stream(spark: SparkSession, tables_dir: str, latest: bool, segment_seconds: int) -> DataFrame:
+def _customer_stream(spark: SparkSession, tables_dir: str, latest: bool, segment_seconds: int | None) -> DataFrame:
     name = "latest-order-per-customer" if latest else "first-order-per-customer"
     replay = _replay(spark, tables_dir, "order_log", name, segment_seconds)
     replay.run(lambda stream: write_customer_orders(stream, replay.work, latest))
@@ -147,11 +145,11 @@ def _customer_stream(spark: SparkSession, tables_dir: str, latest: bool, segment
     )
 
 
-def first_order_per_customer_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def first_order_per_customer_stream(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     return _customer_stream(spark, tables_dir, latest=False, segment_seconds=segment_seconds)
 
 
-def latest_order_per_customer_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def latest_order_per_customer_stream(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     return _customer_stream(spark, tables_dir, latest=True, segment_seconds=segment_seconds)
 
 
@@ -168,7 +166,7 @@ def write_order_counts(stream: DataFrame, work: str) -> DataStreamWriter:
     return _write_changes(counts, order_count_table(stream.sparkSession, work), work)
 
 
-def order_counts_5s_updating_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def order_counts_5s_updating_stream(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     """Updating count per 5-second window start; every revision updates the target table."""
     replay = _replay(spark, tables_dir, "order_log", "order-counts-updating", segment_seconds)
     replay.run(lambda stream: write_order_counts(stream, replay.work))
@@ -200,7 +198,7 @@ def write_latest_orders(stream: DataFrame, work: str) -> DataStreamWriter:
     return _write_changes(latest, latest_order_table(stream.sparkSession, work), work)
 
 
-def order_upsert_latest_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def order_upsert_latest_stream(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     """Merge order records into a table keyed by order id, keeping each order's latest version."""
     replay = _replay(spark, tables_dir, "order_log", "order-upsert-latest", segment_seconds)
     replay.run(lambda stream: write_latest_orders(stream, replay.work))
@@ -230,7 +228,7 @@ _COUNTS = "window_start timestamp, window_end timestamp, order_count bigint"
 _DELTAS = "window_time timestamp, order_count bigint, previous_count bigint, diff bigint, window_end timestamp"
 
 
-def _on_time_orders(spark: SparkSession, tables_dir: str, name: str, segment_seconds: int):
+def _on_time_orders(spark: SparkSession, tables_dir: str, name: str, segment_seconds: int | None):
     """A replay of the order log, and a function that turns its stream into on-time orders, each once.
 
     The log's watermark per arrival tick is a table, and a join with it removes late orders. The
@@ -259,7 +257,7 @@ def _on_time_orders(spark: SparkSession, tables_dir: str, name: str, segment_sec
     return replay, on_time
 
 
-def _final_order_counts(spark: SparkSession, tables_dir: str, name: str, segment_seconds: int, size: str, write) -> str:
+def _final_order_counts(spark: SparkSession, tables_dir: str, name: str, segment_seconds: int | None, size: str, write) -> str:
     """Insert-only order counts per tumbling window, each final once the watermark has passed its end.
 
     Spark's windowed aggregate keeps the open windows in its state and hands out each one once.
@@ -276,7 +274,7 @@ def _final_order_counts(spark: SparkSession, tables_dir: str, name: str, segment
     return replay.work
 
 
-def _appended_order_counts(spark: SparkSession, tables_dir: str, name: str, segment_seconds: int, size: str) -> DataFrame:
+def _appended_order_counts(spark: SparkSession, tables_dir: str, name: str, segment_seconds: int | None, size: str) -> DataFrame:
     """The finished windows as a table that the stream only ever appends to."""
 
     def append(counts: DataFrame, work: str):
@@ -286,19 +284,19 @@ def _appended_order_counts(spark: SparkSession, tables_dir: str, name: str, segm
     return spark.read.schema(_COUNTS).parquet(f"{work}/table")
 
 
-def order_counts_5s_final(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def order_counts_5s_final(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     """Insert-only 5-second order counts; late orders dropped, each window emitted once."""
     return _appended_order_counts(spark, tables_dir, "order-counts-final", segment_seconds, "5 seconds")
 
 
-def order_cumulate_counts_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def order_cumulate_counts_stream(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     """Cumulating counts (60 s by 15 s), summed from the finished 15-second steps of the stream."""
     steps = _appended_order_counts(spark, tables_dir, "order-cumulate", segment_seconds, "15 seconds")
     within = cumulate(steps.select("order_count", F.col("window_start").alias("step")), "step", "60 seconds", "15 seconds")
     return within.groupBy("window_start", "window_end").agg(F.sum("order_count").alias("order_count"))
 
 
-def orders_per_second_delta_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def orders_per_second_delta_stream(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     """Final per-second counts, emitted in window order, each diffed against the previous one."""
 
     def compared(work: str) -> VersionedTable:
@@ -318,7 +316,7 @@ def orders_per_second_delta_stream(spark: SparkSession, tables_dir: str, segment
     return compared(work).all_versions().select("window_time", "order_count", "previous_count", "diff")
 
 
-def late_vs_total_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def late_vs_total_stream(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     """Running total and late count of the jittered copy as an updating stream.
 
     Each batch writes its own partial counts under its batch id, so a retried batch replaces
@@ -351,7 +349,7 @@ def late_vs_total_stream(spark: SparkSession, tables_dir: str, segment_seconds:
 _PRICES = "log_partition bigint, log_offset bigint, event_ms bigint, product_id string, price double, previous_price double"
 
 
-def product_price_change_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def product_price_change_stream(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     """Each on-time order with its product's previous price, in event-time order as the watermark passes.
 
     Every product's last price and its orders still waiting live in Spark's state store, which
@@ -393,7 +391,7 @@ _SORT_OUT = (
 )
 
 
-def click_time_sort_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def click_time_sort_stream(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     """Continuous event-time sort of clicks: buffer, release as the watermark passes, flush at the end.
 
     Only the time attribute can order a stream, so the sort key is fixed to event time (ties
@@ -445,7 +443,7 @@ _LATE_ROW = (
 
 
 def click_counts_with_late_quarantine_stream(
-    spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS
+    spark: SparkSession, tables_dir: str, segment_seconds: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Insert-only per-minute click counts; late clicks go to a quarantine table, once each.
 
@@ -491,7 +489,7 @@ def click_counts_with_late_quarantine_stream(
 
 
 
-def click_counts_with_late_quarantine(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def click_counts_with_late_quarantine(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     """Per-minute counts of on-time clicks from the stream (late clicks are in the quarantine)."""
     return click_counts_with_late_quarantine_stream(spark, tables_dir, segment_seconds)[0]
 
@@ -502,7 +500,7 @@ _MARKED = (
 )
 
 
-def click_current_watermark_stream(spark: SparkSession, tables_dir: str, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def click_current_watermark_stream(spark: SparkSession, tables_dir: str, segment_seconds: int | None = None) -> DataFrame:
     """Every click marked, as it streams in, with the watermark in force at its tick and its lateness."""
     replay = _replay(spark, tables_dir, "click_log", "click-current-watermark", segment_seconds)
     parts = declared_partitions(spark, tables_dir, CLICK_TOPIC)
