@@ -410,14 +410,14 @@ def click_time_sort_stream(spark: SparkSession, tables_dir: str, segment_seconds
         base = 0 if before is None else before["emitted"]
         out = global_position(rows, ["release_tick", *EVENT_THEN_ARRIVAL])
         out = out.withColumn("position", F.col("position") + F.lit(base))
-        out = materialize(out.select(*[c.split()[0] for c in _SORT_OUT.split(", ")]))
-        emitted.write(out, batch_id)
-        n = out.count()
+        emitted.write(out.select(*[c.split()[0] for c in _SORT_OUT.split(", ")]), batch_id)
+        n = emitted.latest().count()
         count.write(spark.createDataFrame([(base + n,)], "emitted bigint"), batch_id)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         clicks = decode_clicks(batch.dropDuplicates(RECORD_ID))
-        timed = clicks.withColumn("tick", tick_of("append_ts", TICK_MS)).withColumn("event_ms", epoch_ms("event_time"))
+        # Read for the watermark and again for the rows, so decoded once.
+        timed = materialize(clicks.withColumn("tick", tick_of("append_ts", TICK_MS)).withColumn("event_ms", epoch_ms("event_time")))
         marked, wm = tracker.step(timed, batch_id)
         fresh = marked.where(F.col("event_ms").isNotNull() & ~F.col("is_late")).select(*[c.split()[0] for c in _SORT_ROW.split(", ")])
         waiting = materialize(pending.before(batch_id).unionByName(fresh))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timecols import epoch_ms
 
 #: About how many records a segment holds at most; its state and shuffles fit a small cluster.
-SEGMENT_RECORDS = 2_000_000
+SEGMENT_RECORDS = 5_000_000
 
 
 def arrival_segments(records: DataFrame, time_col: str, seconds: int | None = None, tick_ms: int = 200) -> Iterator[DataFrame]:
