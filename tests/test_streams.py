@@ -85,6 +85,19 @@ def test_a_stream_starts_once_and_restarts_once(spark):
     assert {b: sorted(ids) for b, ids in batches.items()} == {b: list(range(10 * b, 10 * b + 10)) for b in range(12)}
 
 
+def test_state_is_split_by_the_records_not_by_the_session_setting(spark, monkeypatch):
+    """Few records need one part of state per core, also where the session's shuffles have fifty tasks."""
+    monkeypatch.setattr(jobs, "TASK_RECORDS", 40)
+    for n_records, parts in ((40, spark.sparkContext.defaultParallelism), (400, 10)):
+        records = spark.range(n_records).selectExpr("id", "timestamp_millis(1762156800000 + id * 1000) AS append_ts")
+        replay = jobs.Replay(spark, records, "id bigint, append_ts timestamp", work_dir(spark, "state-test"), "append_ts", None)
+        with jobs._session_setting(spark, "spark.sql.shuffle.partitions", "50"):
+            replay.run(lambda s: s.groupBy("id").count().writeStream.outputMode("update").foreachBatch(lambda rows, batch: rows.count()))
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+        state = os.listdir(f"{replay.work.removeprefix('file:')}/checkpoint/state/0")
+        assert len([name for name in state if name.isdigit()]) == parts
+
+
 @pytest.mark.parametrize("cuts", [(), (3,), (5,), (3, 400)])
 def test_watermark_after_a_silence_does_not_depend_on_the_batches(spark, cuts):
     """Partition 1 falls idle in the silence before tick 400, which lets partition 0 lead."""

@@ -40,7 +40,7 @@ from tidemark.session import materialize, work_dir
 from tidemark.sources.logs import CLICK_TOPIC, ORDER_TOPIC, RECORD_ID, declared_partitions, read_table
 from tidemark.streaming.changes import ChangeTable
 from tidemark.streaming.previous import PreviousPrice
-from tidemark.streaming.replay import arrival_segments, read_segments
+from tidemark.streaming.replay import SEGMENT_RECORDS, arrival_segments, read_segments
 from tidemark.streaming.state import VersionedTable, move_folder
 from tidemark.streaming.tracker import TickWatermarkTracker
 
@@ -50,6 +50,8 @@ LOG_SCHEMA = (
 )
 #: How often a running stream looks for its next segment.
 POLLING = "200 milliseconds"
+#: About how many records of a segment one stateful task takes.
+TASK_RECORDS = 250_000
 DELAY_MS = 5_000
 IDLE_TICKS = 10_000 // TICK_MS
 FLUSH_AFTER_MS = 24 * 3_600_000
@@ -74,7 +76,7 @@ class Replay:
         A segment is written elsewhere and then moved, so the running stream sees it whole and
         takes it as one micro-batch.
         """
-        replay_dir, query = f"{self.work}/replay", None
+        replay_dir, query, tasks = f"{self.work}/replay", None, str(self.state_tasks())
         for i, segment in enumerate(arrival_segments(self.records, self.time_col, self.seconds)):
             segment.write.parquet(f"{self.work}/staged/segment={i}")
             move_folder(self.spark, f"{self.work}/staged/segment={i}", f"{replay_dir}/segment={i}")
@@ -83,11 +85,22 @@ class Replay:
                     query.stop()
                 stream = read_segments(self.spark, replay_dir, self.schema)
                 writer = build_writer(stream).option("checkpointLocation", f"{self.work}/checkpoint")
-                query = writer.trigger(processingTime=POLLING).start()
+                with _session_setting(self.spark, "spark.sql.shuffle.partitions", tasks):
+                    query = writer.trigger(processingTime=POLLING).start()
             query.processAllAvailable()
         if query:
             query.stop()
 
+    def state_tasks(self) -> int:
+        """How many tasks a stateful step of the stream needs: one per core, and more for large segments.
+
+        A stream keeps this number for life, and adaptive execution cannot lower it. Every task opens
+        and commits its own part of the state in every micro-batch, even when it has no rows. There
+        are at most as many as the session's shuffles have.
+        """
+        needed = -(-min(self.records.count(), SEGMENT_RECORDS) // TASK_RECORDS)
+        return min(max(needed, self.spark.sparkContext.defaultParallelism), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
 
 def _replay(spark: SparkSession, tables_dir: str, table: str, name: str, seconds: int | None) -> Replay:
     return Replay(spark, read_table(spark, tables_dir, table), LOG_SCHEMA, work_dir(spark, name), "append_ts", seconds)
