@@ -99,6 +99,16 @@ def test_id_filter_loses_no_match(spark):
     assert set(range(0, 2000, 7)) <= kept and len(kept) < 400
 
 
+def test_stretches_of_shared_runs_unfold_to_every_pair_of_positions():
+    """Two stretches on one diagonal, one that crosses them, and a single pair."""
+    pairs = [(i, i + 5) for i in (0, 1, 2, 7, 8)] + [(i, i - 1) for i in range(2, 9)] + [(3, 40)]
+    packed = {(a << 32) + b for a, b in pairs}
+    first = [s for s in packed if s - passages.BOTH_NEXT not in packed]
+    last = [s for s in packed if s + passages.BOTH_NEXT not in packed]
+    assert len(first) == len(last) == 4
+    assert sorted(passages.all_starts(first, last)) == sorted(pairs)
+
+
 def test_repeated_passages_against_all_windows(docs, texts):
     first, expected = {}, defaultdict(set)
     for i, text in texts.items():

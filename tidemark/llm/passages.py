@@ -14,7 +14,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.idfilter import only_likely
@@ -24,6 +24,8 @@ from tidemark.session import materialize
 MIN_WORDS = 50
 RADIX = np.uint64(0xD1342543DE82EF95)
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: Two positions are packed into one integer, the second in its lower 32 bits; this moves both by one word.
+BOTH_NEXT = (1 << 32) + 1
 
 
 def minimiser_suffixes(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,6 +82,16 @@ def _single_runs(suffixes: DataFrame) -> DataFrame:
     return suffixes.select("id", "position", "runs").mapInArrow(unfold, f"id {suffixes.schema['id'].dataType.simpleString()}, position int, run bigint")
 
 
+def all_starts(first: list[int], last: list[int]) -> list[tuple[int, int]]:
+    """All pairs of positions in the stretches with the given first and last packed pairs."""
+
+    def along(packed: int) -> tuple[int, int]:
+        return (packed & 0xFFFFFFFF) - (packed >> 32), packed
+
+    stretches = zip(sorted(first, key=along), sorted(last, key=along), strict=True)
+    return [(s >> 32, s & 0xFFFFFFFF) for a, b in stretches for s in range(a, b + 1, BOTH_NEXT)]
+
+
 def extended_matches(own: list[bytes], other: list[bytes], starts: list[tuple[int, int]], prefix: int, min_words: int) -> list[tuple[int, int, int]]:
     """Maximal common runs of at least ``min_words`` words around the given pairs of positions.
 
@@ -118,10 +130,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str =
     suffixes = materialize(kept_suffixes(texts, min_words), "suffixes")
     common = suffixes.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("key")
     common = materialize(common, "common-keys")
-    runs = materialize(_single_runs(only_likely(suffixes, common, "key", "key").join(common, "key")), "common-runs")
-    sources = runs.groupBy("run").agg(F.min(F.struct("id", "position")).alias("first"), F.max("id").alias("last")).where("first.id <> last")
-    shared = runs.join(sources.select("run", F.col("first.id").alias("source"), F.col("first.position").alias("at")), "run").where("id <> source")
-    pairs = materialize(shared.groupBy("id", "source").agg(F.collect_list(F.struct("position", "at")).alias("starts")), "suffix-pairs")
+    runs = _single_runs(only_likely(suffixes, common, "key", "key").join(common, "key"))
+    # A window shuffles the runs, which are many, only once.
+    by_id = Window.partitionBy("run").orderBy("id", "position")
+    shared = runs.select("id", "position", F.first("id").over(by_id).alias("source"), F.first("position").over(by_id).alias("at")).where("id <> source")
+    starts = F.collect_list(F.shiftleft(F.col("position").cast("bigint"), 32) + F.col("at")).alias("starts")
+    # Runs that follow one another in both documents are kept as the first and the last of them.
+    ends = [F.array_except("starts", F.transform("starts", lambda s, by=by: s + by)).alias(name) for name, by in (("first", BOTH_NEXT), ("last", -BOTH_NEXT))]
+    pairs = materialize(shared.groupBy("id", "source").agg(starts).select("id", "source", *ends), "suffix-pairs")
     sources = only_likely(texts, pairs, "id", "source").select(F.col("id").alias("source"), F.col("text").alias("of_source"))
     both = pairs.join(only_likely(texts, pairs, "id", "id"), "id").join(sources, "source")
 
@@ -130,7 +146,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str =
             for rows, own in text_parts([batch], "text"):
                 found = []
                 for i, t in enumerate(own):
-                    starts = [(s["position"], s["at"]) for s in rows.column("starts")[i].as_py()]
+                    starts = all_starts(rows.column("first")[i].as_py(), rows.column("last")[i].as_py())
                     other = rows.column("of_source")[i].as_py().encode().split()
                     found += [(i, *m) for m in extended_matches(t.split(), other, starts, min_words, min_words)]
                 at, start, end, source = (np.array(found, dtype=np.int64).reshape(-1, 4)).T
