@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-PART_BYTES = 2 << 20
-KNOWN_WORDS = 500_000
+PART_BYTES = 512 << 10
+KNOWN_WORDS = 200_000
 _WORD_HASHES: dict[bytes, int] = {}
 _in_use: list[Callable[[], None]] = []
 
