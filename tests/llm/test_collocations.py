@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.collocations import collocations, frequent_phrases
+from tidemark.llm.collocations import SLOT_BITS, PhraseSet, _counted, collocations, frequent_phrases
 
 
 def counted(rows: list[tuple]) -> dict[str, Counter]:
@@ -63,6 +64,14 @@ def test_equals_a_count_of_all_phrases(spark, rows, sample_least):
     assert {lang: sorted(found) for lang, found in got.items()} == {lang: found for lang, of in counts.items() if (found := strongest(of, 30, 25))}
 
 
+def test_rare_phrases_are_not_counted_by_their_words(spark, rows):
+    """Only phrases that may be frequent are shuffled as text, even where all are proposed."""
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    every = PhraseSet(np.full((1 << SLOT_BITS) // 8, 255, dtype=np.uint8))
+    found = {(r["lang"], r["phrase"]): r["f"] for r in _counted(docs.repartition(3), every, None, 4, 30).collect()}
+    counts = {(lang, p): n for lang, of in counted(rows).items() for p, n in of.items()}
+    assert {k: n for k, n in found.items() if n >= 30} == {k: n for k, n in counts.items() if n >= 30}
+    assert sum(n < 30 for n in found.values()) < sum(n < 30 for n in counts.values()) / 100
 
 
 def test_no_documents(spark):

@@ -10,6 +10,10 @@ never what the result is.
 
 Proposed phrases reach the tasks as a bit set of fixed size. Where more phrases are proposed than
 it can tell apart, more phrases are counted, with the same result.
+
+Most of what the first pass would count is rare. Phrases are therefore counted by a hash before
+that, in arrays of numbers: together, those that share a hash occur at least as often as each
+of them, so only phrases with a frequent hash are counted by their words.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ SAMPLE_ONE_IN = 8
 SAMPLE_LEAST = 2
 SLOT_BITS = 26
 PART_BYTES = 512 << 10
+HELD_HASHES = 1_000_000
+SHARD_TEXT_BYTES = 4 << 20
 
 # A-Z become a-z, tabs become spaces, and the marks and line ends that no phrase spans become \n.
 _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * b"\n")
@@ -107,21 +113,6 @@ def _by_language(part: pa.RecordBatch, texts: list[bytes | None]) -> dict[str, l
     return groups
 
 
-def _proposed(sample: DataFrame, least: int, longest: int) -> PhraseSet:
-    """The phrases that can be extended and occur ``least`` times in the sample."""
-
-    def hashes(batches):
-        for part, texts in text_parts(batches, "text", PART_BYTES):
-            for language, some in _by_language(part, texts).items():
-                windows = WordWindows(some, language, longest - 1)
-                for n, values in windows.hashes.items():
-                    found, counts = np.unique(values[windows.whole[n]], return_counts=True)
-                    yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "n"])
-
-    counted = sample.mapInArrow(hashes, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    return _phrase_set(counted.where(F.col("n") >= least))
-
-
 def _hashes(phrases: DataFrame) -> DataFrame:
     """The hashes of the phrases, as :class:`WordWindows` computes them."""
 
@@ -137,16 +128,69 @@ def _hashes(phrases: DataFrame) -> DataFrame:
     return phrases.select("lang", F.col("phrase").alias("text")).mapInArrow(hashes, "hash bigint")
 
 
-def _counted(docs: DataFrame, known: PhraseSet, before: PhraseSet | None, longest: int) -> DataFrame:
+def _packed_counts(values: np.ndarray, counts: np.ndarray | None, least: int) -> np.ndarray:
+    """Every different hash once, sorted, with its count up to ``least`` in place of its lowest bits.
+
+    ``values`` are sorted hashes. Where ``counts`` is missing, each of them counts once.
+    """
+    low = np.uint64(least.bit_length())
+    keys = values >> low
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    totals = np.diff(np.append(starts, len(keys))) if counts is None else np.add.reduceat(counts, starts)
+    return keys[starts] << low | np.minimum(totals, least).astype(np.uint64)
+
+
+def _frequent_hashes(docs: DataFrame, least: int, longest: int, known: PhraseSet | None = None) -> PhraseSet:
+    """The phrases of 1 to ``longest`` words whose hash occurs ``least`` times in the documents.
+
+    With ``known``, phrases of several words are only counted where it reaches them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard_bits = min(max(int(text_bytes) // SHARD_TEXT_BYTES, 1).bit_length(), 32)
+    mask = np.uint64((1 << least.bit_length()) - 1)
+
+    def shards(held):
+        packed = _packed_counts(np.sort(np.concatenate(held)), None, least)
+        of = packed >> np.uint64(64 - shard_bits)
+        starts = np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1])))
+        data = [part.tobytes() for part in np.split(packed, starts[1:])]
+        return pa.record_batch([pa.array(of[starts].astype(np.int64)), pa.array(data, pa.binary())], names=["shard", "packed"])
+
+    def gather(batches):
+        known, held, count = shared.value, [], 0
+        for part, texts in text_parts(batches, "text", PART_BYTES):
+            for language, some in _by_language(part, texts).items():
+                windows = WordWindows(some, language, longest)
+                for n, values in windows.hashes.items():
+                    held.append(values[windows.whole[n] if n == 1 or known is None else known.reaches(windows, n)])
+                    count += len(held[-1])
+            if count > HELD_HASHES:
+                yield shards(held)
+                held, count = [], 0
+        if count:
+            yield shards(held)
+
+    def frequent(table: pa.Table) -> pa.Table:
+        packed = np.sort(np.frombuffer(b"".join(table.column("packed").to_pylist()), dtype=np.uint64))
+        totals = _packed_counts(packed, (packed & mask).astype(np.int64), least)
+        return pa.table({"hash": totals[totals & mask == least].view(np.int64)})
+
+    parts = docs.mapInArrow(gather, "shard bigint, packed binary")
+    return _phrase_set(parts.groupBy("shard").applyInArrow(frequent, "hash bigint"))
+
+
+def _counted(docs: DataFrame, known: PhraseSet, before: PhraseSet | None, longest: int, least: int) -> DataFrame:
     """Exact counts of the phrases that ``known`` reaches and ``before`` did not.
 
     Without ``before``, single words are counted too, and their total under the empty phrase.
+    Phrases that occur less than ``least`` times may then be missing.
     """
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((known, before))
+    shared = context.broadcast((known, before, _frequent_hashes(docs, least, longest, known) if before is None else None))
 
     def count(batches):
-        known, before = shared.value
+        known, before, frequent = shared.value
         for part, texts in text_parts(batches, "text", PART_BYTES):
             for language, some in _by_language(part, texts).items():
                 windows = WordWindows(some, language, longest)
@@ -157,7 +201,9 @@ def _counted(docs: DataFrame, known: PhraseSet, before: PhraseSet | None, longes
                         chosen = known.reaches(windows, n)
                         if before is not None:
                             chosen &= ~before.reaches(windows, n)
-                    if chosen is None or not chosen.any():
+                    if chosen is not None and frequent is not None:
+                        chosen = chosen & frequent.has(windows.hashes[n])
+                    if chosen is None or not (n == 1 or chosen.any()):
                         continue
                     phrases, counts = pa.array(windows.phrases(n, chosen), pa.binary()).value_counts().flatten()
                     if n == 1:
@@ -178,10 +224,10 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sample_one_in)) == 0)
-    known = _proposed(sample.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), sample_least, longest)
+    known = _frequent_hashes(sample.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), sample_least, longest - 1)
     before, found = None, None
     while True:
-        counted = _counted(texts, known, before, longest)
+        counted = _counted(texts, known, before, longest, least)
         new = materialize(counted.where((F.col("f") >= least) | (F.col("phrase") == "")), "frequent-phrases")
         found = new if found is None else found.unionByName(new)
         extendable = new.where((F.col("phrase") != "") & (_words("phrase") < longest))
